@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasklane.operators import backlog
+from tasklane.operators import backlog, intake
 from tasklane.sources import tables as tb
 
 
@@ -99,3 +99,34 @@ def run_load_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_load_templates(spark: SparkSession, base_dir: str) -> DataFrame:
     return _templates(spark, base_dir)
+
+
+# -- intake ------------------------------------------------------------------
+
+
+def run_dedupe_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return intake.dedupe_requests(_requests(spark, base_dir))
+
+
+def run_resolve_due_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return intake.resolve_due_dates(_requests(spark, base_dir))
+
+
+def run_validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return intake.validate_requests(_requests(spark, base_dir))
+
+
+def run_build_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return intake.build_tasks(_requests(spark, base_dir))
+
+
+def run_append_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return intake.append_tasks(_tasks(spark, base_dir), _requests(spark, base_dir))
+
+
+def run_register_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return intake.register_templates(_templates(spark, base_dir), _requests(spark, base_dir))
+
+
+def run_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return intake.reject_summary(_requests(spark, base_dir))
