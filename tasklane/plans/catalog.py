@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasklane.operators import backlog, intake
+from tasklane.operators import backlog, intake, lifecycle
 from tasklane.sources import tables as tb
 
 
@@ -130,3 +130,46 @@ def run_register_templates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return intake.reject_summary(_requests(spark, base_dir))
+
+
+# -- time tracking -----------------------------------------------------------
+
+
+def run_dedupe_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lifecycle.dedupe_actions(_actions(spark, base_dir))
+
+
+def run_start_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lifecycle.start_tasks(_tasks(spark, base_dir), _actions(spark, base_dir))
+
+
+def run_pause_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lifecycle.pause_tasks(_tasks(spark, base_dir), _actions(spark, base_dir))
+
+
+def run_complete_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lifecycle.complete_tasks(_tasks(spark, base_dir), _actions(spark, base_dir))
+
+
+def run_replay_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lifecycle.replay_actions(_tasks(spark, base_dir), _actions(spark, base_dir))
+
+
+def run_work_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lifecycle.work_sessions(_tasks(spark, base_dir), _actions(spark, base_dir))
+
+
+def run_daily_timesheet(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lifecycle.daily_timesheet(_tasks(spark, base_dir), _actions(spark, base_dir))
+
+
+def run_unmatched_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lifecycle.unmatched_actions(_tasks(spark, base_dir), _actions(spark, base_dir))
+
+
+def run_validate_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lifecycle.validate_actions(_actions(spark, base_dir))
+
+
+def run_changed_task_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lifecycle.changed_task_rows(_tasks(spark, base_dir), _actions(spark, base_dir))
