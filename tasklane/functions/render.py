@@ -32,7 +32,8 @@ def when_text(c: Column) -> Column:
 
 
 def hours(c: Column) -> Column:
-    return F.coalesce(F.format_string("%.3f", c), F.lit(NONE))
+    # format_string renders a null argument as the text "null", so test first.
+    return F.when(c.isNull(), F.lit(NONE)).otherwise(F.format_string("%.3f", c))
 
 
 def link_line(c: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasklane.operators import backlog, intake, lifecycle
+from tasklane.operators import backlog, intake, lifecycle, recurrence, reports
 from tasklane.sources import tables as tb
 
 
@@ -173,3 +173,79 @@ def run_validate_actions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_changed_task_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return lifecycle.changed_task_rows(_tasks(spark, base_dir), _actions(spark, base_dir))
+
+
+# -- recurrence ----------------------------------------------------------------
+
+CATCH_UP_FIRST_DAY = "2024-07-01"
+CATCH_UP_LAST_DAY = "2024-07-31"
+RECURRENCE_DAY = "2024-07-01"
+BACKFILL_FIRST_DAY = "2024-06-01"
+BACKFILL_LAST_DAY = "2024-07-01"
+
+
+def run_idle_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recurrence.idle_templates(_templates(spark, base_dir), _tasks(spark, base_dir))
+
+
+def run_due_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recurrence.due_templates(_templates(spark, base_dir), _tasks(spark, base_dir))
+
+
+def run_respawn_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recurrence.respawn_tasks(_tasks(spark, base_dir), _templates(spark, base_dir))
+
+
+def run_template_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recurrence.template_schedule(_templates(spark, base_dir), _tasks(spark, base_dir))
+
+
+def run_template_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recurrence.template_anomalies(_templates(spark, base_dir), _tasks(spark, base_dir))
+
+
+def run_recurrence_catch_up(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recurrence.recurrence_catch_up(
+        _tasks(spark, base_dir), _templates(spark, base_dir), CATCH_UP_FIRST_DAY, CATCH_UP_LAST_DAY
+    )
+
+
+# -- reports -------------------------------------------------------------------
+
+
+def run_summary_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.summary_lines(_tasks(spark, base_dir))
+
+
+def run_morning_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.morning_digest(_tasks(spark, base_dir))
+
+
+def run_evening_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.evening_digest(_tasks(spark, base_dir))
+
+
+def run_evening_digest_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.evening_digest_backfill(
+        _tasks(spark, base_dir), BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY
+    )
+
+
+def run_detail_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.detail_cards(_tasks(spark, base_dir))
+
+
+def run_pick_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.pick_details(_tasks(spark, base_dir), _picks(spark, base_dir))
+
+
+def run_completion_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.completion_receipts(_tasks(spark, base_dir), _actions(spark, base_dir))
+
+
+def run_extract_task_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.extract_task_names(_messages(spark, base_dir))
+
+
+def run_resolve_message_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.resolve_message_tasks(_messages(spark, base_dir), _tasks(spark, base_dir))
