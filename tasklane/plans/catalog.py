@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasklane.operators import backlog, intake, lifecycle, recurrence, reports
+from tasklane.operators import backlog, insights, intake, learning, lifecycle, recurrence, reports
 from tasklane.sources import tables as tb
 
 
@@ -249,3 +249,42 @@ def run_extract_task_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_resolve_message_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.resolve_message_tasks(_messages(spark, base_dir), _tasks(spark, base_dir))
+
+
+# -- analytics and learning ----------------------------------------------------
+
+
+def run_hours_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.hours_by_category(_tasks(spark, base_dir))
+
+
+def run_stale_timers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.stale_timers(_tasks(spark, base_dir))
+
+
+def run_estimate_vs_logged(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.estimate_vs_logged(_tasks(spark, base_dir))
+
+
+def run_owner_backlog_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.owner_backlog_stats(_tasks(spark, base_dir))
+
+
+def run_approx_distinct_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.approx_distinct_names(_actions(spark, base_dir))
+
+
+def run_approx_hours_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.approx_hours_quantiles(_tasks(spark, base_dir))
+
+
+def run_heavy_click_owners(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.heavy_click_owners(_actions(spark, base_dir))
+
+
+def run_predict_task_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.predict_task_hours(_tasks(spark, base_dir))
+
+
+def run_suggest_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.suggest_category(_requests(spark, base_dir), _tasks(spark, base_dir))
