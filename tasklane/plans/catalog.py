@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tasklane.operators import backlog, insights, intake, learning, lifecycle, recurrence, reports
+from tasklane.plans import jobs
+from tasklane.sources import fs, versioned
 from tasklane.sources import tables as tb
 
 
@@ -288,3 +290,104 @@ def run_predict_task_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_suggest_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return learning.suggest_category(_requests(spark, base_dir), _tasks(spark, base_dir))
+
+
+# -- jobs that write tables ------------------------------------------------------
+
+MORNING_DAY = "2024-07-01"
+EVENING_DAY = "2024-06-30"
+REBUILD_FIRST_DAY = "2024-07-01"
+REBUILD_LAST_DAY = "2024-07-31"
+
+
+def run_save_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = fs.fresh_location(spark, "saved_tasks")
+    return jobs.save_table_job(spark, tb.table_path(base_dir, tb.TASKS), out)
+
+
+def run_intake_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.intake_job(
+        spark,
+        tb.table_path(base_dir, tb.TASKS),
+        tb.table_path(base_dir, tb.TEMPLATES),
+        tb.table_path(base_dir, tb.REQUESTS),
+        fs.fresh_location(spark, "intake"),
+    )
+
+
+def run_apply_actions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.apply_actions_job(
+        spark,
+        tb.table_path(base_dir, tb.TASKS),
+        tb.table_path(base_dir, tb.ACTIONS),
+        fs.fresh_location(spark, "time_tracking"),
+    )
+
+
+def run_task_list_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.task_list_job(
+        spark, tb.table_path(base_dir, tb.TASKS), fs.fresh_location(spark, "task_list")
+    )
+
+
+def run_morning_digest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.morning_digest_job(
+        spark, tb.table_path(base_dir, tb.TASKS), fs.fresh_location(spark, "morning_digest"), MORNING_DAY
+    )
+
+
+def run_evening_digest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.evening_digest_job(
+        spark, tb.table_path(base_dir, tb.TASKS), fs.fresh_location(spark, "evening_digest"), EVENING_DAY
+    )
+
+
+def run_daily_recurrence_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.daily_recurrence_job(
+        spark,
+        tb.table_path(base_dir, tb.TASKS),
+        tb.table_path(base_dir, tb.TEMPLATES),
+        fs.fresh_location(spark, "recurrence"),
+        RECURRENCE_DAY,
+    )
+
+
+def run_daily_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.daily_cycle_job(
+        spark,
+        tb.table_path(base_dir, tb.TASKS),
+        tb.table_path(base_dir, tb.TEMPLATES),
+        fs.fresh_location(spark, "daily_cycle"),
+        RECURRENCE_DAY,
+    )
+
+
+def run_validate_task_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.snapshot_check_job(
+        spark, tb.table_path(base_dir, tb.TASKS), fs.fresh_location(spark, "snapshot_check")
+    )
+
+
+def run_validate_actions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.click_check_job(
+        spark, tb.table_path(base_dir, tb.ACTIONS), fs.fresh_location(spark, "click_check")
+    )
+
+
+def run_upsert_task_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = fs.fresh_location(spark, "task_state")
+    versioned.publish(spark, root, _tasks(spark, base_dir))
+    return jobs.upsert_task_state(spark, root, tb.table_path(base_dir, tb.ACTIONS))
+
+
+def run_history_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.history_rebuild(
+        spark,
+        tb.table_path(base_dir, tb.TASKS),
+        tb.table_path(base_dir, tb.TEMPLATES),
+        tb.table_path(base_dir, tb.REQUESTS),
+        tb.table_path(base_dir, tb.ACTIONS),
+        fs.fresh_location(spark, "history"),
+        REBUILD_FIRST_DAY,
+        REBUILD_LAST_DAY,
+    )

@@ -7,6 +7,8 @@ overwrites the table it is reading.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,8 +74,7 @@ def load_messages(spark: SparkSession, path: str) -> DataFrame:
 
 def _same_location(a: str, b: str) -> bool:
     def norm(p: str) -> str:
-        p = p.rstrip("/")
-        return p[len("file:") :] if p.startswith("file:") else p
+        return re.sub(r"^file:/*", "/", p.rstrip("/"))
 
     na, nb = norm(a), norm(b)
     return na == nb or na.startswith(nb + "/") or nb.startswith(na + "/")
