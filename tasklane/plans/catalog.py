@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tasklane.operators import backlog, insights, intake, learning, lifecycle, recurrence, reports
 from tasklane.plans import jobs
+from tasklane.schema import ACTION_SCHEMA
+from tasklane.streaming import clicks, common, completions, picks
+from tasklane.streaming import intake as stream_intake
 from tasklane.sources import fs, versioned
 from tasklane.sources import tables as tb
 
@@ -391,3 +394,56 @@ def run_history_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
         REBUILD_FIRST_DAY,
         REBUILD_LAST_DAY,
     )
+
+
+# -- streams, run over the stored tables until they are consumed -----------------
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = fs.fresh_location(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def run_stream_action_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "action_dedup")
+    common.run_until_done(clicks.start_action_dedup(spark, tb.table_path(base_dir, tb.ACTIONS), out, ck))
+    return spark.read.schema(ACTION_SCHEMA).parquet(out).select(*lifecycle.CLICK_COLUMNS)
+
+
+def run_stream_owner_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "owner_activity")
+    common.run_until_done(clicks.start_owner_activity(spark, tb.table_path(base_dir, tb.ACTIONS), out, ck))
+    return clicks.owner_activity(spark, out)
+
+
+def run_stream_task_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "task_state_stream")
+    snapshot = tb.table_path(base_dir, tb.TASKS)
+    common.run_until_done(
+        clicks.start_task_state(spark, snapshot, tb.table_path(base_dir, tb.ACTIONS), out, ck)
+    )
+    return clicks.task_state(spark, snapshot, out)
+
+
+def run_stream_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "intake_stream")
+    common.run_until_done(stream_intake.start_intake(spark, tb.table_path(base_dir, tb.REQUESTS), out, ck))
+    return stream_intake.intake_tasks(spark, out)
+
+
+def run_stream_pick_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "pick_stream")
+    common.run_until_done(
+        picks.start_pick_resolution(
+            spark, tb.table_path(base_dir, tb.TASKS), tb.table_path(base_dir, tb.PICKS), out, ck
+        )
+    )
+    return picks.resolved_picks(spark, out)
+
+
+def run_stream_daily_completions(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "completions_stream")
+    common.run_until_done(completions.start_daily_completions(spark, tb.table_path(base_dir, tb.TASKS), out, ck))
+    # The stored table is the whole input: close the windows still open.
+    completions.flush_open_windows(spark, out)
+    return completions.daily_completions(spark, out)
