@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space trimmed around user-typed values.
@@ -27,28 +27,35 @@ def trim_ws(c: Column) -> Column:
     return F.regexp_replace(c, rf"^{_WS}+|{_WS}+$", "")
 
 
-def resolve_due(due_text: Column, requested_at: Column) -> tuple[Column, Column]:
-    """Return ``(due_at, due_ok)`` for a due text typed with a request.
+def with_due_date(df: DataFrame, due_text: str = "due_text", requested_at: str = "requested_at") -> DataFrame:
+    """Add ``due_at`` and ``due_ok`` for the due text typed with each request.
 
-    Null or blank text means no due date and is fine. Otherwise, ignoring case
-    and surrounding white space, an alias adds 0, 1 or 7 days to the calendar
-    date of the request; anything else must be a real date written
-    ``yyyyMMdd`` or ``yyyy-MM-dd``. The due time is midnight.
+    Null or blank text means no due date and is fine. Otherwise, ignoring
+    case and surrounding white space, an alias adds 0, 1 or 7 days to the
+    calendar date of the request; anything else must be a real date written
+    ``yyyyMMdd`` or ``yyyy-MM-dd``, else ``due_ok`` is false. The due time is
+    midnight. The trimmed text is computed once, as its own column, so the
+    alias and date tests all read it instead of re-deriving it.
     """
-    t = trim_ws(due_text)
-    key = F.lower(t)
-    base = requested_at.cast("date")
+    t = F.col("_due_trimmed")
     alias_days = F.lit(None).cast("int")
-    for alias, days in reversed(list(DUE_ALIASES.items())):
-        alias_days = F.when(key == F.lit(alias), F.lit(days)).otherwise(alias_days)
-    parsed = F.when(
-        t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd")
-    ).when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
-    day = F.when(alias_days.isNotNull(), F.date_add(base, alias_days)).otherwise(parsed)
-    blank = due_text.isNull() | (t == F.lit(""))
-    due_at = F.when(blank, F.lit(None)).otherwise(day.cast("timestamp_ntz"))
-    due_ok = blank | day.isNotNull()
-    return due_at.cast("timestamp_ntz"), due_ok
+    for days in sorted(set(DUE_ALIASES.values()), reverse=True):
+        words = "|".join(a for a, d in DUE_ALIASES.items() if d == days)
+        # Case-insensitive regex rather than lower(): the aliases are ASCII.
+        alias_days = F.when(t.rlike(f"(?i)^({words})$"), F.lit(days)).otherwise(alias_days)
+    parsed = F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd")).when(
+        t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd")
+    )
+    blank = F.col(due_text).isNull() | (t == F.lit(""))
+    return (
+        df.withColumn("_due_trimmed", trim_ws(F.col(due_text)))
+        .withColumn(
+            "_due_day", F.coalesce(F.date_add(F.col(requested_at).cast("date"), alias_days), parsed)
+        )
+        .withColumn("due_at", F.when(~blank, F.col("_due_day")).cast("timestamp_ntz"))
+        .withColumn("due_ok", blank | F.col("_due_day").isNotNull())
+        .drop("_due_trimmed", "_due_day")
+    )
 
 
 def parse_int_text(text: Column) -> Column:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasklane.functions.text import parse_int_text, resolve_due
+from tasklane.functions.text import parse_int_text, with_due_date
 from tasklane.functions.time import cut_to_seconds, epoch_seconds
 from tasklane.schema import NOT_STARTED, TASK_COLUMNS, TASK_SCHEMA
 
@@ -29,8 +29,12 @@ REJECT_REASONS = ["bad_due_date", "missing_interval", "unexpected_interval", "ba
 
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``: a command delivered twice is an identical row."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per ``request_id``.
+
+    A command delivered twice is an identical row, so whole-row ``distinct``
+    gives one row per id, as a hash aggregate with a map-side partial step.
+    """
+    return requests.distinct()
 
 
 DEDUPE_REQUESTS_SQL = "SELECT DISTINCT * FROM task_requests"
@@ -40,39 +44,34 @@ def _non_empty(c: Column) -> Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
+def _with_due(requests: DataFrame) -> DataFrame:
+    """Deduplicated commands with ``due_at`` and ``due_ok``."""
+    return with_due_date(dedupe_requests(requests))
+
+
 def check_requests(requests: DataFrame) -> DataFrame:
     """Deduplicated commands with ``due_at``, ``due_ok``, ``interval_days`` and ``reject_reason``."""
-    due_at, due_ok = resolve_due(F.col("due_text"), F.col("requested_at"))
-    parsed = parse_int_text(F.col("interval_text"))
     recurring = F.coalesce(F.col("recurring"), F.lit(False))
+    staged = _with_due(requests).withColumn("_interval", parse_int_text(F.col("interval_text")))
     reason = (
-        F.when(~due_ok, F.lit("bad_due_date"))
+        F.when(~F.col("due_ok"), F.lit("bad_due_date"))
         .when(recurring & ~_non_empty(F.col("interval_text")), F.lit("missing_interval"))
         .when(~recurring & _non_empty(F.col("interval_text")), F.lit("unexpected_interval"))
-        .when(recurring & parsed.isNull(), F.lit("bad_interval"))
+        .when(recurring & F.col("_interval").isNull(), F.lit("bad_interval"))
     )
     return (
-        dedupe_requests(requests)
-        .withColumn("due_at", F.when(due_ok, due_at))
-        .withColumn("due_ok", due_ok)
-        .withColumn("reject_reason", reason)
+        staged.withColumn("reject_reason", reason)
         .withColumn(
             "interval_days",
-            F.when(F.col("reject_reason").isNull() & recurring, parsed).cast("int"),
+            F.when(F.col("reject_reason").isNull() & recurring, F.col("_interval")).cast("int"),
         )
+        .drop("_interval")
     )
 
 
 def resolve_due_dates(requests: DataFrame) -> DataFrame:
     """The due timestamp each command asks for; ``due_ok`` is false for unreadable text."""
-    due_at, due_ok = resolve_due(F.col("due_text"), F.col("requested_at"))
-    return dedupe_requests(requests).select(
-        "request_id",
-        "owner_id",
-        "due_text",
-        F.when(due_ok, due_at).cast("timestamp_ntz").alias("due_at"),
-        due_ok.alias("due_ok"),
-    )
+    return _with_due(requests).select("request_id", "owner_id", "due_text", "due_at", "due_ok")
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:

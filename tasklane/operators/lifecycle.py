@@ -8,8 +8,8 @@ an hour, to every active row of the pair. A start resets the timer, losing
 any running time. Nothing after a pair's first complete applies.
 
 The replay of a whole click log never sends a whole pair to one task: clicks
-are numbered per pair with a range-partitioned sort, each pause or complete
-finds the click before it by an equi-join on (pair, number - 1), and the
+are numbered per pair with a range-partitioned sort that also hands each
+click the one before it (see :mod:`tasklane.operators.sequence`), and the
 per-pair results are plain aggregates.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tasklane.functions.order import click_order, click_order_key, file_order_key, is_active
 from tasklane.functions.time import add_milli_hours, cut_to_seconds, milli_hours
 from tasklane.operators.backlog import ACTIVE_SQL, FILE_ORDER_SQL
-from tasklane.operators.sequence import number_within, previous_within
+from tasklane.operators.sequence import number_within
 from tasklane.schema import (
     ACTIONS,
     COMPLETE,
@@ -39,8 +39,14 @@ CLICK_COLUMNS = ["action_id", "owner_id", "ts", "task", "action", "received_at"]
 
 
 def dedupe_actions(actions: DataFrame) -> DataFrame:
-    """One row per ``action_id``: a click delivered twice is an identical row."""
-    return actions.dropDuplicates(["action_id"]).select(*CLICK_COLUMNS)
+    """One row per ``action_id``.
+
+    A click delivered twice is an identical row, so whole-row ``distinct``
+    gives one row per id; it plans as a hash aggregate with a map-side
+    partial step, where ``dropDuplicates`` on the id would sort the wide
+    rows to pick a first value per column.
+    """
+    return actions.select(*CLICK_COLUMNS).distinct()
 
 
 DEDUPE_ACTIONS_SQL = (
@@ -170,28 +176,24 @@ def applied_clicks(tasks: DataFrame, actions: DataFrame, accrue: bool = True) ->
     """
     clicks = dedupe_actions(actions).join(pair_cutoffs(tasks, actions), PAIR, "inner")
     clicks = clicks.where(F.col("cutoff").isNull() | (click_order_key() <= F.col("cutoff")))
-    numbered = number_within(
+    with_prev = number_within(
         clicks.select("owner_id", "task", "action_id", "ts", "action", "seed_running", "seed_started_at"),
         PAIR,
         click_order(),
         "n",
+        previous=["action", "ts"],
     )
-    with_prev = previous_within(numbered, PAIR, "n", ["action", "ts"])
     closes = F.col("action").isin(PAUSE, COMPLETE)
+    counts = closes & (F.lit(accrue) | (F.col("action") == F.lit(PAUSE)))
     timer = (
         F.when((F.col("n") == 1) & F.col("seed_running"), F.col("seed_started_at"))
         .when(F.col("prev_action") == F.lit(START), cut_to_seconds(F.col("prev_ts")))
     )
-    counts = closes & (F.lit(accrue) | (F.col("action") == F.lit(PAUSE)))
-    return with_prev.select(
-        "owner_id",
-        "task",
-        "action_id",
-        "ts",
-        "action",
-        "n",
-        F.when(counts, timer).alias("timer"),
-        F.when(counts & timer.isNotNull(), milli_hours(timer, F.col("ts"))).alias("milli"),
+    return (
+        with_prev.select(
+            "owner_id", "task", "action_id", "ts", "action", "n", F.when(counts, timer).alias("timer")
+        )
+        .withColumn("milli", F.when(F.col("timer").isNotNull(), milli_hours(F.col("timer"), F.col("ts"))))
     )
 
 

@@ -9,12 +9,14 @@ use a range-partitioned sort instead:
 2. ``monotonically_increasing_id`` after ``sortWithinPartitions`` gives each
    row its partition index (high bits) and position in it (low bits);
 3. a hash exchange on (group, partition) materialises those ids once, so
-   every consumer sees the same values even if a task is re-run;
-4. a small table of per-(group, partition) counts gives each run the number
-   of rows of its group in earlier partitions; it has at most one row per
-   group per partition, so the hot group contributes only one row per
-   partition there;
-5. rank = rows before + position within the run + 1.
+   every consumer sees the same values even if a task is re-run; from here
+   on a *run* - the rows of one group inside one range partition - is the
+   unit of work, and a run is never larger than a partition;
+4. a small table with one row per run gives each run the number of rows of
+   its group in earlier partitions, and the last row of the previous run;
+5. rank = rows before + position within the run + 1; the previous row is
+   the previous row of the run, or for a run's first row the previous
+   run's last row.
 
 The order must be total (end in a unique key), so re-running a task
 reproduces the same positions.
@@ -31,6 +33,8 @@ _POS = "_seq_pos"
 _PART = "_seq_part"
 _FIRST = "_seq_first"
 _BEFORE = "_seq_before"
+_LAST = "_seq_last"
+_PREV_LAST = "_seq_prev_last"
 
 
 def number_within(
@@ -38,8 +42,14 @@ def number_within(
     group_cols: Sequence[str],
     order: Sequence[Column],
     name: str = "rank",
+    previous: Sequence[str] = (),
+    prefix: str = "prev_",
 ) -> DataFrame:
-    """Add ``name``: 1..n within each group, following ``order``."""
+    """Add ``name`` (1..n within each group, following ``order``).
+
+    For each column in ``previous``, also add ``prefix + column``: its value
+    on the previous row of the same group (null on the first row).
+    """
     keys = [F.col(c).asc_nulls_first() for c in group_cols]
     ordered = (
         df.repartitionByRange(*keys, *order)
@@ -48,24 +58,40 @@ def number_within(
         .withColumn(_PART, F.shiftright(F.col(_POS), 33))
         .repartition(*[F.col(c) for c in group_cols], F.col(_PART))
     )
-    runs = ordered.groupBy(*group_cols, _PART).agg(
-        F.min(_POS).alias(_FIRST), F.count(F.lit(1)).alias("_seq_n")
-    )
-    earlier = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    runs = runs.select(
+    if previous:
+        run = Window.partitionBy(*group_cols, _PART).orderBy(_POS)
+        ordered = ordered.select(
+            "*", *[F.lag(c).over(run).alias(f"_seq_lag_{c}") for c in previous]
+        )
+    aggs = [F.min(_POS).alias(_FIRST), F.count(F.lit(1)).alias("_seq_n")]
+    if previous:
+        aggs.append(F.max_by(F.struct(*[F.col(c) for c in previous]), F.col(_POS)).alias(_LAST))
+    runs = ordered.groupBy(*group_cols, _PART).agg(*aggs)
+    earlier = Window.partitionBy(*group_cols).orderBy(_PART)
+    run_cols = [
         *[F.col(c).alias(f"_seq_g_{i}") for i, c in enumerate(group_cols)],
         F.col(_PART).alias("_seq_run_part"),
         F.col(_FIRST),
-        F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).cast("bigint").alias(_BEFORE),
-    )
+        F.coalesce(
+            F.sum("_seq_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).cast("bigint").alias(_BEFORE),
+    ]
+    if previous:
+        run_cols.append(F.lag(_LAST).over(earlier).alias(_PREV_LAST))
+    runs = runs.select(*run_cols)
     cond = [F.col(c).eqNullSafe(F.col(f"_seq_g_{i}")) for i, c in enumerate(group_cols)] + [
         F.col(_PART) == F.col("_seq_run_part")
     ]
     joined = ordered.join(runs, cond, "inner")
     rank = (F.col(_BEFORE) + F.col(_POS) - F.col(_FIRST) + F.lit(1)).cast("int")
-    return joined.select(*[F.col(c) for c in df.columns], rank.alias(name))
+    first_of_run = F.col(_POS) == F.col(_FIRST)
+    prev_cols = [
+        F.when(first_of_run, F.col(_PREV_LAST).getField(c))
+        .otherwise(F.col(f"_seq_lag_{c}"))
+        .alias(prefix + c)
+        for c in previous
+    ]
+    return joined.select(*[F.col(c) for c in df.columns], rank.alias(name), *prev_cols)
 
 
 def top_within(
@@ -83,29 +109,3 @@ def top_within(
     """
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= F.lit(k))
-
-
-def previous_within(
-    numbered: DataFrame,
-    group_cols: Sequence[str],
-    rank_col: str,
-    value_cols: Sequence[str],
-    prefix: str = "prev_",
-) -> DataFrame:
-    """Attach the values of the previous row of the same group (rank - 1).
-
-    An equi-join on (group, rank): the rank spreads a huge group over many
-    join keys, so no task receives a whole group.
-    """
-    prev = numbered.select(
-        *[F.col(c).alias(f"_p_{c}") for c in group_cols],
-        (F.col(rank_col) + F.lit(1)).alias("_p_next"),
-        *[F.col(c).alias(prefix + c) for c in value_cols],
-    )
-    cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in group_cols] + [
-        F.col(rank_col) == F.col("_p_next")
-    ]
-    joined = numbered.join(prev, cond, "left")
-    return joined.select(
-        *[F.col(c) for c in numbered.columns], *[F.col(prefix + c) for c in value_cols]
-    )

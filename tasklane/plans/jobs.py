@@ -243,3 +243,16 @@ def _span(df: DataFrame, col: str, start, end) -> DataFrame:
     if end is not None:
         cond = cond & (F.col(col) < ntz(end))
     return df.where(cond)
+
+
+# Reference SQL (DuckDB) for the results the jobs return with their default days.
+MORNING_DIGEST_JOB_SQL = (
+    "SELECT *, DATE '2024-07-01' AS digest_date FROM (" + reports.MORNING_DIGEST_SQL + ")"
+)
+EVENING_DIGEST_JOB_SQL = (
+    "SELECT *, DATE '2024-06-30' AS digest_date FROM (" + reports.EVENING_DIGEST_SQL + ")"
+)
+DAILY_CYCLE_SQL = (
+    "WITH todo_tasks AS (" + recurrence.DAILY_RECURRENCE_SQL + ")\n"
+    + "SELECT * FROM (" + reports.MORNING_DIGEST_SQL + ")"
+)
