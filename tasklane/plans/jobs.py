@@ -204,17 +204,24 @@ def history_rebuild(
 ) -> DataFrame:
     """Rebuild the task table by applying commands, clicks and daily runs in time order.
 
-    Time is cut at each 07:45 run of the range. Between two runs the
-    commands of that span are taken in first, then its clicks are replayed,
-    then the run at the end of the span re-creates due templates. After the
-    last run the remaining commands and clicks are applied. Each step's
-    tables are checkpointed to the shared checkpoint folder, which keeps the
-    plan small and lets a lost executor's work be read back, not recomputed.
+    Time is cut at each 07:45 run of the range. Within a span, the tasks
+    created by that span's accepted commands are appended first, then the
+    span's clicks are replayed, then the run at the end of the span
+    re-creates due templates (templates from commands of earlier spans
+    included). After the last run the remaining commands and clicks are
+    applied.
+
+    Work that does not depend on the day is done once: every command is
+    validated and built in one job, and clicks are deduplicated once; both
+    are checkpointed. Each day's task table is checkpointed to the shared
+    checkpoint folder, which keeps each step's plan small and lets a lost
+    executor's work be read back instead of recomputed.
     """
     tasks = tb.load_tasks(spark, tasks_path)
     templates = tb.load_templates(spark, templates_path)
-    requests = intake.dedupe_requests(spark.read.schema(REQUEST_SCHEMA).parquet(requests_path))
-    actions = lifecycle.dedupe_actions(spark.read.schema(ACTION_SCHEMA).parquet(actions_path))
+    requests = spark.read.schema(REQUEST_SCHEMA).parquet(requests_path)
+    built = intake.build_tasks(requests).checkpoint()
+    actions = lifecycle.dedupe_actions(spark.read.schema(ACTION_SCHEMA).parquet(actions_path)).checkpoint()
     first, last = parse_day(first_day), parse_day(last_day)
     runs = [
         _dt.datetime.combine(first + _dt.timedelta(days=i), recurrence.RUN_TIME)
@@ -222,15 +229,14 @@ def history_rebuild(
     ]
     start = None
     for end in [*runs, None]:
-        req_span = _span(requests, "requested_at", start, end)
-        act_span = _span(actions, "ts", start, end)
-        tasks = intake.append_tasks(tasks, req_span)
-        templates = intake.register_templates(templates, req_span)
-        tasks = lifecycle.replay_actions(tasks, act_span)
+        tasks = tasks.unionByName(_span(built, "created_at", start, end))
+        tasks = lifecycle.replay_actions(tasks, _span(actions, "ts", start, end))
         if end is not None:
-            tasks = recurrence.respawn_tasks(tasks, templates, end)
+            known = templates.unionByName(
+                _span(built, "created_at", None, end).where(F.col("recurring"))
+            )
+            tasks = recurrence.respawn_tasks(tasks, known, end)
         tasks = tasks.checkpoint()
-        templates = templates.checkpoint()
         start = end
     write_table(tasks, out_path)
     return spark.read.schema(TASK_SCHEMA).parquet(out_path)
