@@ -8,13 +8,17 @@ use a range-partitioned sort instead:
    many partitions, each holding a contiguous run of the global order;
 2. ``monotonically_increasing_id`` after ``sortWithinPartitions`` gives each
    row its partition index (high bits) and position in it (low bits);
-3. a hash exchange on (group, partition) materialises those ids once, so
-   every consumer sees the same values even if a task is re-run; from here
-   on a *run* - the rows of one group inside one range partition - is the
-   unit of work, and a run is never larger than a partition;
-4. a small table with one row per run gives each run the number of rows of
+3. the range repartition has an explicit partition count, which adaptive
+   execution never coalesces, and its bounds come from deterministic
+   sampling; so every branch of the plan that reads it - also a re-run task
+   or a branch Spark prunes to fewer columns - sees the same partitions and
+   positions;
+4. a hash exchange on (group, partition) co-locates each *run* - the rows
+   of one group inside one range partition - for the steps below; a run is
+   never larger than a partition;
+5. a small table with one row per run gives each run the number of rows of
    its group in earlier partitions, and the last row of the previous run;
-5. rank = rows before + position within the run + 1; the previous row is
+6. rank = rows before + position within the run + 1; the previous row is
    the previous row of the run, or for a run's first row the previous
    run's last row.
 
@@ -51,8 +55,9 @@ def number_within(
     on the previous row of the same group (null on the first row).
     """
     keys = [F.col(c).asc_nulls_first() for c in group_cols]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        df.repartitionByRange(*keys, *order)
+        df.repartitionByRange(parts, *keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumn(_POS, F.monotonically_increasing_id())
         .withColumn(_PART, F.shiftright(F.col(_POS), 33))
