@@ -146,8 +146,12 @@ def pick_details(tasks: DataFrame, picks: DataFrame) -> DataFrame:
     )
 
 
-def completion_receipts(tasks: DataFrame, actions: DataFrame) -> DataFrame:
-    """One receipt per name a complete click names: its newest completed row."""
+def completion_receipts(tasks: DataFrame, actions: DataFrame, pick: str = "newest") -> DataFrame:
+    """One receipt per name a complete click names: its newest completed row.
+
+    ``pick="oldest"`` takes the other end of the same newest-first list
+    instead: the last row shown when the whole history is listed.
+    """
     names = actions.where(F.col("action") == F.lit(COMPLETE)).select(*PAIR).distinct()
     done = tasks.where(F.col("status") == F.lit("Completed")).join(names, PAIR, "left_semi")
     # Newest completion first, undated last; then seq and request_id ascending.
@@ -157,7 +161,8 @@ def completion_receipts(tasks: DataFrame, actions: DataFrame) -> DataFrame:
         -F.col("seq"),
         F.bitwise_not(F.col("request_id")),
     )
-    row = F.max_by(F.struct(*[F.col(c) for c in done.columns]), order)
+    whole = F.struct(*[F.col(c) for c in done.columns])
+    row = F.max_by(whole, order) if pick == "newest" else F.min_by(whole, order)
     best = done.groupBy(*PAIR).agg(row.alias("_r")).select("_r.*")
     return best.select(
         "owner_id",

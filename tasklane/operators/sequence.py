@@ -8,14 +8,14 @@ use a range-partitioned sort instead:
    many partitions, each holding a contiguous run of the global order;
 2. ``monotonically_increasing_id`` after ``sortWithinPartitions`` gives each
    row its partition index (high bits) and position in it (low bits);
-3. the range repartition has an explicit partition count, which adaptive
-   execution never coalesces, and its bounds come from deterministic
-   sampling; so every branch of the plan that reads it - also a re-run task
-   or a branch Spark prunes to fewer columns - sees the same partitions and
-   positions;
-4. a hash exchange on (group, partition) co-locates each *run* - the rows
-   of one group inside one range partition - for the steps below; a run is
-   never larger than a partition;
+3. a hash exchange on (group, partition) co-locates each *run* - the rows
+   of one group inside one range partition; a run is never larger than a
+   partition - and the rows with their positions are checkpointed to the
+   shared checkpoint folder. Range bounds come from sampling seeded per
+   plan, so two branches that each recomputed the sort could disagree on
+   positions; reading one materialised copy keeps every consumer (and any
+   re-run task) consistent, and the checkpoint keeps the hash partitioning,
+   so the steps below need no exchange of the rows;
 5. a small table with one row per run gives each run the number of rows of
    its group in earlier partitions, and the last row of the previous run;
 6. rank = rows before + position within the run + 1; the previous row is
@@ -33,6 +33,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tasklane.sources.fs import checkpoint_root
+
 _POS = "_seq_pos"
 _PART = "_seq_part"
 _FIRST = "_seq_first"
@@ -55,13 +57,14 @@ def number_within(
     on the previous row of the same group (null on the first row).
     """
     keys = [F.col(c).asc_nulls_first() for c in group_cols]
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
     ordered = (
-        df.repartitionByRange(parts, *keys, *order)
+        df.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumn(_POS, F.monotonically_increasing_id())
         .withColumn(_PART, F.shiftright(F.col(_POS), 33))
         .repartition(*[F.col(c) for c in group_cols], F.col(_PART))
+        .checkpoint()
     )
     if previous:
         run = Window.partitionBy(*group_cols, _PART).orderBy(_POS)

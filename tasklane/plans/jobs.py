@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tasklane.functions.time import ntz, parse_day
 from tasklane.operators import insights, intake, lifecycle, recurrence, reports
 from tasklane.schema import ACTION_SCHEMA, REQUEST_SCHEMA, TASK_SCHEMA
+from tasklane.sources import fs, versioned
 from tasklane.sources import tables as tb
-from tasklane.sources import versioned
 
 
 def _guard(df: DataFrame, path: str) -> None:
@@ -212,23 +212,28 @@ def history_rebuild(
     applied.
 
     Work that does not depend on the day is done once: every command is
-    validated and built in one job, and clicks are deduplicated once; both
-    are checkpointed. Each day's task table is checkpointed to the shared
-    checkpoint folder, which keeps each step's plan small and lets a lost
-    executor's work be read back instead of recomputed.
+    validated and built in one job, and clicks are deduplicated once. These
+    and each day's task table are written to a folder under the shared
+    checkpoint folder and read back, which keeps each step's plan small and
+    lets a lost executor's work be read back instead of recomputed.
     """
     tasks = tb.load_tasks(spark, tasks_path)
     templates = tb.load_templates(spark, templates_path)
+    work = fs.fresh_location(spark, "history-steps")
     requests = spark.read.schema(REQUEST_SCHEMA).parquet(requests_path)
-    built = intake.build_tasks(requests).checkpoint()
-    actions = lifecycle.dedupe_actions(spark.read.schema(ACTION_SCHEMA).parquet(actions_path)).checkpoint()
+    built = _materialize(spark, intake.build_tasks(requests), f"{work}/built")
+    actions = _materialize(
+        spark,
+        lifecycle.dedupe_actions(spark.read.schema(ACTION_SCHEMA).parquet(actions_path)),
+        f"{work}/clicks",
+    )
     first, last = parse_day(first_day), parse_day(last_day)
     runs = [
         _dt.datetime.combine(first + _dt.timedelta(days=i), recurrence.RUN_TIME)
         for i in range((last - first).days + 1)
     ]
     start = None
-    for end in [*runs, None]:
+    for step, end in enumerate([*runs, None]):
         tasks = tasks.unionByName(_span(built, "created_at", start, end))
         tasks = lifecycle.replay_actions(tasks, _span(actions, "ts", start, end))
         if end is not None:
@@ -236,12 +241,22 @@ def history_rebuild(
                 _span(built, "created_at", None, end).where(F.col("recurring"))
             )
             tasks = recurrence.respawn_tasks(tasks, known, end)
-        tasks = tasks.checkpoint()
+        tasks = _materialize(spark, tasks, f"{work}/step-{step:04d}")
         start = end
     write_table(tasks, out_path)
     return spark.read.schema(TASK_SCHEMA).parquet(out_path)
 
 
+def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back.
+
+    Unlike ``checkpoint()``, the table read back is sized from its files, so
+    size estimates do not compound from one step to the next.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _span(df: DataFrame, col: str, start, end) -> DataFrame:
     cond = F.lit(True)
     if start is not None:

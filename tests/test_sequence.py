@@ -36,6 +36,8 @@ def test_numbering_matches_window_under_skew_and_coalescing(spark):
         )
         assert got.count() == 20000
         assert sorted(got.collect()) == sorted(want.collect())
+        # A caller keeping only some columns prunes the plan differently.
+        assert sorted(got.select("id", "n").collect()) == sorted(want.select("id", "n").collect())
     finally:
         for k, v in saved.items():
             conf.set(k, v)
