@@ -235,3 +235,63 @@ APPROX_DISTINCT_NAMES_SQL = """
 SELECT owner_id, CAST(count(DISTINCT task) AS DOUBLE) AS distinct_names
 FROM task_actions GROUP BY owner_id
 """
+
+
+def week_start(d):
+    """Monday of the week holding date ``d`` (no time zone involved)."""
+    return F.date_sub(d, (F.dayofweek(d) + F.lit(5)) % F.lit(7))
+
+
+def weekly_review(tasks: DataFrame) -> DataFrame:
+    """Per owner and Monday-start week: rows created, completed, hours on completions, rows due.
+
+    Each row contributes up to three events (the weeks of its creation,
+    completion and due date); they are exploded and summed in one
+    aggregation, which combines map-side before the single shuffle.
+    """
+    done = F.col("status") == F.lit(COMPLETED)
+    events = F.array(
+        F.struct(
+            week_start(F.col("created_at").cast("date")).alias("week"),
+            F.lit(1).alias("created"), F.lit(0).alias("completed"),
+            F.lit(None).cast("double").alias("hours"), F.lit(0).alias("due"),
+        ),
+        F.struct(
+            F.when(done, week_start(F.col("completed_at").cast("date"))).alias("week"),
+            F.lit(0).alias("created"), F.lit(1).alias("completed"),
+            F.col("logged_hours").alias("hours"), F.lit(0).alias("due"),
+        ),
+        F.struct(
+            week_start(F.col("due_at").cast("date")).alias("week"),
+            F.lit(0).alias("created"), F.lit(0).alias("completed"),
+            F.lit(None).cast("double").alias("hours"), F.lit(1).alias("due"),
+        ),
+    )
+    return (
+        tasks.select("owner_id", F.explode(events).alias("e"))
+        .where(F.col("e.week").isNotNull())
+        .groupBy("owner_id", F.col("e.week").alias("week_start"))
+        .agg(
+            F.sum("e.created").cast("bigint").alias("n_created"),
+            F.sum("e.completed").cast("bigint").alias("n_completed"),
+            F.coalesce(F.sum("e.hours"), F.lit(0.0)).alias("completed_hours"),
+            F.sum("e.due").cast("bigint").alias("n_due"),
+        )
+    )
+
+
+WEEKLY_REVIEW_SQL = """
+WITH e AS (
+  SELECT owner_id, CAST(date_trunc('week', created_at) AS DATE) AS week, 1 AS created, 0 AS completed,
+         CAST(NULL AS DOUBLE) AS hours, 0 AS due FROM todo_tasks
+  UNION ALL
+  SELECT owner_id, CAST(date_trunc('week', completed_at) AS DATE), 0, 1, logged_hours, 0
+  FROM todo_tasks WHERE status = 'Completed' AND completed_at IS NOT NULL
+  UNION ALL
+  SELECT owner_id, CAST(date_trunc('week', due_at) AS DATE), 0, 0, NULL, 1
+  FROM todo_tasks WHERE due_at IS NOT NULL)
+SELECT owner_id, week AS week_start, CAST(sum(created) AS BIGINT) AS n_created,
+       CAST(sum(completed) AS BIGINT) AS n_completed, coalesce(sum(hours), 0.0) AS completed_hours,
+       CAST(sum(due) AS BIGINT) AS n_due
+FROM e WHERE week IS NOT NULL GROUP BY owner_id, week
+"""

@@ -15,7 +15,7 @@ per-pair results are plain aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasklane.functions.order import click_order, click_order_key, file_order_key, is_active
@@ -72,12 +72,18 @@ def pair_seeds(tasks: DataFrame) -> DataFrame:
     )
 
 
-def _apply_to_pairs(tasks: DataFrame, updates: DataFrame) -> DataFrame:
+# The columns a click can change; every other column passes through.
+MUTABLE = ["status", "started_at", "logged_hours", "completed", "completed_at"]
+
+
+def _apply_to_pairs(tasks: DataFrame, updates: DataFrame, flag_changes: bool = False) -> DataFrame:
     """Apply per-pair updates to the active rows of each pair; other rows pass unchanged.
 
     ``updates`` holds one row per pair with ``new_status``, ``new_started_at``
     (null keeps the row's own), ``set_completed``, ``new_completed_at``,
     ``add_hours`` (whether to recompute hours) and ``added`` thousandths.
+    With ``flag_changes``, a boolean ``changed`` tells whether any column of
+    the row differs from its stored value (nulls equal to nulls).
     """
     u = updates.select(
         F.col("owner_id").alias("_u_owner"),
@@ -104,7 +110,14 @@ def _apply_to_pairs(tasks: DataFrame, updates: DataFrame) -> DataFrame:
     out["logged_hours"] = F.when(
         hit & F.col("add_hours"), add_milli_hours(F.col("logged_hours"), F.col("added"))
     ).otherwise(F.col("logged_hours"))
-    return j.select(*[out[c].alias(c) for c in TASK_COLUMNS])
+    cols = [out[c].alias(c) for c in TASK_COLUMNS]
+    if not flag_changes:
+        return j.select(*cols)
+    staged = j.select(*cols, *[F.col(c).alias(f"_old_{c}") for c in MUTABLE])
+    changed = F.lit(False)
+    for c in MUTABLE:
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    return staged.select(*TASK_COLUMNS, changed.alias("changed"))
 
 
 def _first_click(actions: DataFrame, kind: str) -> DataFrame:
@@ -291,23 +304,10 @@ def valid_actions(actions: DataFrame) -> DataFrame:
     return dedupe_actions(actions).join(bad, "action_id", "left_anti").select(*CLICK_COLUMNS)
 
 
-def _differs(new: Column, old: Column) -> Column:
-    return ~new.eqNullSafe(old)
-
-
 def changed_task_rows(tasks: DataFrame, actions: DataFrame) -> DataFrame:
     """Rows whose replayed form differs from the stored one: the change set of an upsert."""
-    old = tasks.select(*[F.col(c).alias(f"_old_{c}") for c in TASK_COLUMNS])
-    new = replay_actions(tasks, actions)
-    both = new.join(
-        old,
-        [new[k].eqNullSafe(old[f"_old_{k}"]) for k in ROW_KEY],
-        "inner",
-    )
-    changed = F.lit(False)
-    for c in TASK_COLUMNS:
-        changed = changed | _differs(F.col(c), F.col(f"_old_{c}"))
-    return both.where(changed).select(*TASK_COLUMNS)
+    flagged = _apply_to_pairs(tasks, replay_updates(tasks, actions), flag_changes=True)
+    return flagged.where(F.col("changed")).select(*TASK_COLUMNS)
 
 
 def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -447,3 +447,7 @@ def run_stream_daily_completions(spark: SparkSession, base_dir: str) -> DataFram
     # The stored table is the whole input: close the windows still open.
     completions.flush_open_windows(spark, out)
     return completions.daily_completions(spark, out)
+
+
+def run_weekly_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.weekly_review(_tasks(spark, base_dir))

@@ -17,6 +17,7 @@ CASES = [
     ("owner_backlog_stats", catalog.run_owner_backlog_stats, insights.OWNER_BACKLOG_STATS_SQL),
     ("approx_distinct_names", catalog.run_approx_distinct_names, insights.APPROX_DISTINCT_NAMES_SQL),
     ("heavy_click_owners", catalog.run_heavy_click_owners, insights.HEAVY_CLICK_OWNERS_SQL),
+    ("weekly_review", catalog.run_weekly_review, insights.WEEKLY_REVIEW_SQL),
 ]
 
 
