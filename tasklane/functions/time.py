@@ -4,8 +4,8 @@ Stored times are ``TIMESTAMP_NTZ``. Spark's ``timestampdiff``, ``date_trunc``,
 ``date_format`` and ``unix_*`` functions cast such values to a zoned
 ``TIMESTAMP`` first, so a session in a daylight-saving zone would move 02:30
 on a spring-forward day. Subtracting two NTZ values, adding a day-time
-interval to one, and casting one to a date are zone-free; everything here is
-built from those.
+interval to one, extracting a field and casting one to a date are zone-free;
+everything here is built from those.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_HOUR = 3_600_000_000
 HALF_MILLI_HOUR_MICROS = 1_800_000
 MILLI_HOUR_MICROS = 3_600_000
 
@@ -113,22 +112,6 @@ def day_start(t: Column) -> Column:
     return t.cast("date").cast("timestamp_ntz")
 
 
-def event_time(t: Column) -> Column:
-    """A zoned TIMESTAMP whose UTC instant spells the same wall-clock digits.
-
-    Watermarks and ``window`` need a zoned timestamp; built this way the
-    value, and every window boundary derived from it, is independent of the
-    session time zone.
-    """
-    return F.timestamp_micros(epoch_micros(t))
-
-
-def wall_clock(event: Column) -> Column:
-    """Inverse of :func:`event_time`."""
-    secs = (F.unix_micros(event).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
-    return epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
-
-
 def date_label(d: Column) -> Column:
     """``MM/dd/yyyy`` of a date, without going through a zoned timestamp."""
     return F.concat_ws(

@@ -158,7 +158,7 @@ def completion_receipts(tasks: DataFrame, actions: DataFrame, pick: str = "newes
     order = F.struct(
         F.col("completed_at").isNotNull(),
         F.col("completed_at"),
-        -F.col("seq"),
+        F.bitwise_not(F.col("seq")),
         F.bitwise_not(F.col("request_id")),
     )
     whole = F.struct(*[F.col(c) for c in done.columns])
@@ -348,3 +348,30 @@ counts AS (SELECT owner_id, task, count(*) AS n FROM todo_tasks WHERE {ACTIVE_SQ
 SELECT n.message_id, n.owner_id, n.task_name, coalesce(c.n, 0) AS n_active
 FROM names n LEFT JOIN counts c ON c.owner_id = n.owner_id AND c.task = n.task_name
 """
+
+
+def overdue_digest(tasks: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each owner's overdue active tasks, most overdue first, then in list order, rendered."""
+    today = ntz(parse_wall_clock(as_of)).cast("date")
+    late = (
+        tasks.where(is_active())
+        .where(F.col("due_at").cast("date") < today)
+        .select(*_LIST_FIELDS, F.datediff(today, F.col("due_at").cast("date")).alias("days_overdue"))
+    )
+    ranked = number_within(late, ["owner_id"], [F.col("days_overdue").desc(), *list_order()], "rank")
+    return _rendered(ranked).select(
+        "owner_id", "rank", "request_id", "seq", "days_overdue", "heading", "body"
+    )
+
+
+OVERDUE_DIGEST_SQL = f"""
+WITH late AS (
+  SELECT *, CAST(date_diff('day', CAST(due_at AS DATE), DATE '2024-06-30') AS INTEGER) AS days_overdue
+  FROM todo_tasks WHERE {ACTIVE_SQL} AND CAST(due_at AS DATE) < DATE '2024-06-30'),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY owner_id ORDER BY days_overdue DESC, {LIST_ORDER_SQL}) AS INTEGER) AS rank
+  FROM late)
+SELECT owner_id, rank, request_id, seq, days_overdue,
+       CAST(rank AS VARCHAR) || '. ' || {_text_sql('task')} AS heading, {SUMMARY_BODY_SQL} AS body
+FROM ranked
+"""

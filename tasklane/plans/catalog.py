@@ -451,3 +451,7 @@ def run_stream_daily_completions(spark: SparkSession, base_dir: str) -> DataFram
 
 def run_weekly_review(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.weekly_review(_tasks(spark, base_dir))
+
+
+def run_overdue_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.overdue_digest(_tasks(spark, base_dir))

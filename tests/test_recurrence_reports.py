@@ -27,6 +27,7 @@ CASES = [
     ("completion_receipts", catalog.run_completion_receipts, reports.COMPLETION_RECEIPTS_SQL),
     ("extract_task_names", catalog.run_extract_task_names, reports.EXTRACT_TASK_NAMES_SQL),
     ("resolve_message_tasks", catalog.run_resolve_message_tasks, reports.RESOLVE_MESSAGE_TASKS_SQL),
+    ("overdue_digest", catalog.run_overdue_digest, reports.OVERDUE_DIGEST_SQL),
 ]
 
 
