@@ -112,6 +112,15 @@ def day_start(t: Column) -> Column:
     return t.cast("date").cast("timestamp_ntz")
 
 
+def event_time(t: Column) -> Column:
+    """A zoned TIMESTAMP whose UTC instant spells the same wall-clock digits.
+
+    Watermarks need a zoned timestamp; built this way the value is
+    independent of the session time zone.
+    """
+    return F.timestamp_micros(epoch_micros(t))
+
+
 def date_label(d: Column) -> Column:
     """``MM/dd/yyyy`` of a date, without going through a zoned timestamp."""
     return F.concat_ws(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tasklane.functions.time import event_time
 from tasklane.operators import lifecycle
 from tasklane.schema import ACTION_SCHEMA, COMPLETE, PAIR, PAUSE, START, TASK_COLUMNS
 from tasklane.sources import fs
@@ -21,18 +22,24 @@ from tasklane.streaming.common import (
 CLICK_COLUMNS = lifecycle.CLICK_COLUMNS
 
 
-def first_deliveries(clicks: DataFrame, delay: str = "2 days") -> DataFrame:
-    """Drop repeated deliveries of a click from a click file stream.
+def first_deliveries(clicks: DataFrame, delay: str | None = None) -> DataFrame:
+    """Drop repeated deliveries of a click from a click stream.
 
-    The watermark follows the arrival time of each click's file. Files are
-    consumed in arrival order, so no first delivery is ever behind the
-    watermark however late its own stamps are; a repeat within ``delay`` of
-    its first copy is caught by the dedup state and a later one is dropped
-    as late. Each id is remembered for ``delay`` after arrival.
+    By default every ``action_id`` seen is kept in the dedup state, so a
+    repeat is dropped however late it comes and in whatever order the
+    clicks arrive; the state grows with the number of distinct clicks (use
+    the RocksDB state store at scale). With ``delay`` set, the watermark
+    follows ``received_at`` - identical in every copy of a click - and state
+    lives only ``delay`` past each click: a repeat more than ``delay`` late
+    is dropped as late, but so is a first delivery arriving more than
+    ``delay`` behind clicks already seen, so use it only for feeds that
+    arrive in ``received_at`` order.
     """
+    if delay is None:
+        return clicks.dropDuplicates(["action_id"]).select(*CLICK_COLUMNS)
     return (
-        clicks.withColumn("_arrived", F.col("_metadata.file_modification_time"))
-        .withWatermark("_arrived", delay)
+        clicks.withColumn("_arrival", event_time(F.col("received_at")))
+        .withWatermark("_arrival", delay)
         .dropDuplicatesWithinWatermark(["action_id"])
         .select(*CLICK_COLUMNS)
     )
@@ -45,7 +52,7 @@ def start_action_dedup(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    delay: str = "2 days",
+    delay: str | None = None,
 ) -> StreamingQuery:
     """Stream first deliveries of clicks into an append-only Parquet sink."""
     clicks = read_file_stream(spark, source, ACTION_SCHEMA, max_files_per_trigger)
@@ -74,7 +81,7 @@ def start_owner_activity(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    delay: str = "2 days",
+    delay: str | None = None,
 ) -> StreamingQuery:
     """Hourly click counts per owner, kept as per-batch increments.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tasklane.functions.time import event_time
 from tasklane.operators import intake
 from tasklane.schema import REQUEST_SCHEMA, TASK_COLUMNS, TASK_SCHEMA
 from tasklane.streaming.common import read_batches, read_file_stream, start, write_batch
@@ -18,25 +19,28 @@ def start_intake(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    delay: str = "1 day",
+    delay: str | None = None,
 ) -> StreamingQuery:
     """Validate and build arriving commands; accepted rows to ``tasks``, rejects to ``rejected``.
 
-    Repeated deliveries are dropped across micro-batches by
-    ``dropDuplicatesWithinWatermark`` on ``request_id``. The watermark
-    follows the arrival time of each command's file, not ``requested_at``:
-    files are consumed in arrival order, so a command stamped hours or days
-    earlier is never behind the watermark, while a repeat delivered more
-    than ``delay`` after its first copy is dropped as late. Ids are
-    remembered for ``delay`` after arrival.
+    Repeated deliveries are dropped across micro-batches. By default every
+    ``request_id`` seen stays in the dedup state, so late commands and late
+    repeats are both handled whatever the arrival order. With ``delay``
+    set, the watermark follows ``requested_at`` (identical in every copy)
+    and ids are forgotten ``delay`` after it; commands arriving more than
+    ``delay`` behind the newest one seen are then dropped as late, so use it
+    only for feeds that arrive roughly in ``requested_at`` order.
     """
-    reqs = (
-        read_file_stream(spark, source, REQUEST_SCHEMA, max_files_per_trigger)
-        .withColumn("_arrived", F.col("_metadata.file_modification_time"))
-        .withWatermark("_arrived", delay)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .drop("_arrived")
-    )
+    reqs = read_file_stream(spark, source, REQUEST_SCHEMA, max_files_per_trigger)
+    if delay is None:
+        reqs = reqs.dropDuplicates(["request_id"])
+    else:
+        reqs = (
+            reqs.withColumn("_requested", event_time(F.col("requested_at")))
+            .withWatermark("_requested", delay)
+            .dropDuplicatesWithinWatermark(["request_id"])
+            .drop("_requested")
+        )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -124,3 +124,20 @@ def test_pick_stream_in_batches(spark, data_root, scratch_dir):
         )
     )
     assert_same_rows(picks.resolved_picks(spark, out), duck(base), backlog.TASK_AT_RANK_SQL)
+
+
+def test_bounded_dedup_on_an_arrival_ordered_feed(spark, data_root, scratch_dir):
+    base = data_root / "odd"
+    ordered = scratch_dir / "ordered.parquet"
+    pq.write_table(pq.read_table(base / "task_actions.parquet").sort_by("received_at"), ordered)
+    parts, landing = scratch_dir / "parts", scratch_dir / "landing"
+    parts.mkdir()
+    landing.mkdir()
+    files = _landing(ordered, parts, 4)
+    _stage(files, landing, 4)
+    out, ck = str(scratch_dir / "out"), str(scratch_dir / "ck")
+    common.run_until_done(
+        clicks.start_action_dedup(spark, str(landing), out, ck, max_files_per_trigger=1, delay="2 days")
+    )
+    result = spark.read.parquet(out).select(*lifecycle.CLICK_COLUMNS)
+    assert_same_rows(result, duck(base), lifecycle.DEDUPE_ACTIONS_SQL)
