@@ -183,11 +183,15 @@ def pair_cutoffs(tasks: DataFrame, actions: DataFrame) -> DataFrame:
 def applied_clicks(tasks: DataFrame, actions: DataFrame, accrue: bool = True) -> DataFrame:
     """Every click that takes effect, numbered per pair, with the time it logs.
 
+    Only start, pause and complete clicks take part; any other action is
+    not a step of the sequence and is skipped.
+
     Columns: the click, ``n`` (1.. per pair in (ts, action_id) order),
     ``timer`` (start of the interval a pause or complete closes, else null)
     and ``milli`` (thousandths of an hour it adds, else null).
     """
-    clicks = dedupe_actions(actions).join(pair_cutoffs(tasks, actions), PAIR, "inner")
+    known = dedupe_actions(actions).where(F.col("action").isin(*ACTIONS))
+    clicks = known.join(pair_cutoffs(tasks, actions), PAIR, "inner")
     clicks = clicks.where(F.col("cutoff").isNull() | (click_order_key() <= F.col("cutoff")))
     with_prev = number_within(
         clicks.select("owner_id", "task", "action_id", "ts", "action", "seed_running", "seed_started_at"),
@@ -340,7 +344,8 @@ WITH {_SEEDS_SQL},
 c1 AS (
   SELECT c.*, s.seed_running, s.seed_started_at,
          row_number() OVER (PARTITION BY c.owner_id, c.task ORDER BY c.ts, c.action_id) AS n
-  FROM clicks c JOIN seeds s ON s.owner_id = c.owner_id AND s.task = c.task),
+  FROM clicks c JOIN seeds s ON s.owner_id = c.owner_id AND s.task = c.task
+  WHERE c.action IN ('start', 'pause', 'complete')),
 c2 AS (
   SELECT *, min(CASE WHEN action = 'complete' THEN n END)
               OVER (PARTITION BY owner_id, task) AS first_complete

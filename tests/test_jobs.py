@@ -101,3 +101,36 @@ def test_snapshot_check_splits_rows(spark, data_root, scratch_dir):
     quarantined = spark.read.parquet(str(scratch_dir / "quarantine"))
     assert clean.count() + quarantined.count() == catalog._tasks(spark, str(base)).count()
     assert bad.count() >= quarantined.count()
+
+
+def test_history_rebuild_interleaves_commands_clicks_and_runs(spark, scratch_dir):
+    import datetime as dt
+
+    from tasklane.schema import ACTION_SCHEMA, REQUEST_SCHEMA, TASK_SCHEMA
+
+    d = dt.datetime
+    paths = {name: str(scratch_dir / f"{name}.parquet") for name in ["tasks", "templates", "requests", "actions"]}
+    spark.createDataFrame([], TASK_SCHEMA).write.parquet(paths["tasks"])
+    spark.createDataFrame(
+        [(1, 100, d(2024, 7, 1, 9, 0), "Water", "home", None, None, None, True, "1", None, None, None)],
+        REQUEST_SCHEMA,
+    ).write.parquet(paths["requests"])
+    spark.createDataFrame(
+        [(1, 7, d(2024, 7, 1, 10, 0), "Water", "complete", d(2024, 7, 1, 10, 0))], ACTION_SCHEMA
+    ).write.parquet(paths["actions"])
+    out = jobs.history_rebuild(
+        spark,
+        paths["tasks"],
+        str(scratch_dir / "no_templates"),
+        paths["requests"],
+        paths["actions"],
+        str(scratch_dir / "out"),
+        "2024-07-01",
+        "2024-07-03",
+    )
+    rows = sorted(out.collect(), key=lambda r: r.created_at)
+    assert [(r.status, r.created_at) for r in rows] == [
+        ("Completed", d(2024, 7, 1, 9, 0)),
+        ("Not Started", d(2024, 7, 3, 7, 45)),
+    ]
+    assert rows[0].completed_at == d(2024, 7, 1, 10, 0)
