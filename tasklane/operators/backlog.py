@@ -24,6 +24,9 @@ from tasklane.schema import LIST_SIZE, PAIR, TASK_COLUMNS
 
 DEFAULT_AS_OF = "2024-06-30 23:00:00"
 
+# Columns that decide list order, plus the task name.
+_PICK_FIELDS = ["owner_id", "request_id", "seq", "task", "priority", "due_at", "status"]
+
 # Reference SQL pieces (DuckDB dialect) shared by the statements below.
 ACTIVE_SQL = "status IS DISTINCT FROM 'Completed'"
 LIST_ORDER_SQL = (
@@ -143,6 +146,26 @@ WHERE rank <= 9
 """
 
 
+# Largest list depth served by the per-map-task top-k path; deeper picks use
+# the full numbering, so every position stays exact.
+TOP_K_LIMIT = 10_000
+
+
+def ranked_for_picks(tasks: DataFrame, picks: DataFrame) -> DataFrame:
+    """Active rows ranked deep enough to answer every pick.
+
+    One aggregate finds the deepest position picked. Up to ``TOP_K_LIMIT``
+    the ranks come from ``row_number() <= k``, which keeps at most ``k`` rows
+    per owner in each map task before the shuffle; beyond it, from the full
+    skew-safe numbering. Either way the ranks that exist are exact.
+    """
+    deepest = picks.agg(F.max("idx")).first()[0]
+    active = active_tasks(tasks)
+    if deepest is not None and deepest + 1 <= TOP_K_LIMIT:
+        return top_within(active, ["owner_id"], list_order(), max(int(deepest) + 1, 1), "rank")
+    return number_within(active, ["owner_id"], list_order(), "rank")
+
+
 def task_at_rank(tasks: DataFrame, picks: DataFrame) -> DataFrame:
     """Resolve each pick (zero-based ``idx``) to the owner's active task at rank idx + 1.
 
@@ -150,9 +173,9 @@ def task_at_rank(tasks: DataFrame, picks: DataFrame) -> DataFrame:
     ``found`` is false and the task columns are null. The nine-row cap of the
     list does not apply.
     """
-    ranked = rank_tasks(tasks).select(
+    ranked = ranked_for_picks(tasks.select(*_PICK_FIELDS), picks).select(
         F.col("owner_id").alias("_owner"),
-        F.col("rank").alias("_rank"),
+        F.col("rank").cast("int").alias("_rank"),
         "request_id",
         "seq",
         "task",

@@ -23,7 +23,7 @@ from tasklane.operators.backlog import (
     ACTIVE_SQL,
     DEFAULT_AS_OF,
     LIST_ORDER_SQL,
-    rank_tasks,
+    ranked_for_picks,
     recently_completed,
     top_tasks,
 )
@@ -122,10 +122,10 @@ def detail_cards(tasks: DataFrame) -> DataFrame:
 
 def pick_details(tasks: DataFrame, picks: DataFrame) -> DataFrame:
     """For each pick, the card of the active task at that position, or a not-found row."""
-    ranked = rank_tasks(tasks)
+    ranked = ranked_for_picks(tasks, picks)
     cards = ranked.select(
         F.col("owner_id").alias("_owner"),
-        F.col("rank").alias("_rank"),
+        F.col("rank").cast("int").alias("_rank"),
         F.col("task").alias("title"),
         F.col("status").alias("status"),
         render.detail_body().alias("body"),
