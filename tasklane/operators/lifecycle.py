@@ -76,7 +76,7 @@ def pair_seeds(tasks: DataFrame) -> DataFrame:
 MUTABLE = ["status", "started_at", "logged_hours", "completed", "completed_at"]
 
 
-def _apply_to_pairs(tasks: DataFrame, updates: DataFrame, flag_changes: bool = False) -> DataFrame:
+def apply_pair_updates(tasks: DataFrame, updates: DataFrame, flag_changes: bool = False) -> DataFrame:
     """Apply per-pair updates to the active rows of each pair; other rows pass unchanged.
 
     ``updates`` holds one row per pair with ``new_status``, ``new_started_at``
@@ -142,7 +142,7 @@ def start_tasks(tasks: DataFrame, actions: DataFrame) -> DataFrame:
         F.lit(False).alias("add_hours"),
         F.lit(0).cast("bigint").alias("added"),
     )
-    return _apply_to_pairs(tasks, updates)
+    return apply_pair_updates(tasks, updates)
 
 
 def _stop_tasks(tasks: DataFrame, actions: DataFrame, kind: str, accrue: bool) -> DataFrame:
@@ -157,7 +157,7 @@ def _stop_tasks(tasks: DataFrame, actions: DataFrame, kind: str, accrue: bool) -
         counts.alias("add_hours"),
         F.when(counts, milli_hours(F.col("seed_started_at"), F.col("click_ts"))).alias("added"),
     )
-    return _apply_to_pairs(tasks, updates)
+    return apply_pair_updates(tasks, updates)
 
 
 def pause_tasks(tasks: DataFrame, actions: DataFrame) -> DataFrame:
@@ -243,7 +243,7 @@ def replay_updates(tasks: DataFrame, actions: DataFrame, accrue: bool = True) ->
 
 def replay_actions(tasks: DataFrame, actions: DataFrame, accrue: bool = True) -> DataFrame:
     """The task table after applying a whole click log in time order."""
-    return _apply_to_pairs(tasks, replay_updates(tasks, actions, accrue))
+    return apply_pair_updates(tasks, replay_updates(tasks, actions, accrue))
 
 
 def work_sessions(tasks: DataFrame, actions: DataFrame, accrue: bool = True) -> DataFrame:
@@ -310,7 +310,7 @@ def valid_actions(actions: DataFrame) -> DataFrame:
 
 def changed_task_rows(tasks: DataFrame, actions: DataFrame) -> DataFrame:
     """Rows whose replayed form differs from the stored one: the change set of an upsert."""
-    flagged = _apply_to_pairs(tasks, replay_updates(tasks, actions), flag_changes=True)
+    flagged = apply_pair_updates(tasks, replay_updates(tasks, actions), flag_changes=True)
     return flagged.where(F.col("changed")).select(*TASK_COLUMNS)
 
 

@@ -141,7 +141,7 @@ def start_task_state(
         history = read_batches(spark, log_root, upto=batch_id).drop(BATCH).join(touched, PAIR, "left_semi")
         updates = lifecycle.replay_updates(snapshot, history)
         write_batch(updates, state_root, batch_id)
-        rows = lifecycle._apply_to_pairs(snapshot.join(touched, PAIR, "left_semi"), updates)
+        rows = lifecycle.apply_pair_updates(snapshot.join(touched, PAIR, "left_semi"), updates)
         write_batch(rows, rows_root, batch_id)
 
     return start(clicks, checkpoint, trigger, foreach_batch=write)
@@ -159,7 +159,7 @@ def task_state(spark: SparkSession, snapshot_path: str, out_root: str) -> DataFr
         .agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_s"))
         .select("_s.*")
     )
-    return lifecycle._apply_to_pairs(snapshot, latest)
+    return lifecycle.apply_pair_updates(snapshot, latest)
 
 
 # Reference SQL (DuckDB) for the final results of the click streams.
