@@ -116,6 +116,7 @@ def start_task_state(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ) -> StreamingQuery:
     """Keep task state current as clicks stream in against a fixed snapshot.
 
@@ -123,7 +124,9 @@ def start_task_state(
     whole logged history of just the pairs it touched - so a click that
     arrives after later-stamped clicks of its pair still takes its place in
     (ts, action_id) order, and repeats collapse by ``action_id``. The new
-    per-pair state and the updated task rows are written per batch.
+    per-pair state and the updated task rows are written per batch. The log
+    is partitioned into ``buckets`` by a hash of the pair, so a batch reads
+    back only the buckets its pairs fall in.
     The state belongs to one snapshot: a new snapshot needs a new checkpoint.
     """
     marker = f"{out_root}/_snapshot"
@@ -136,9 +139,17 @@ def start_task_state(
     log_root, state_root, rows_root = f"{out_root}/clicks", f"{out_root}/pair_state", f"{out_root}/rows"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log_root, batch_id)
+        bucket = F.pmod(F.xxhash64(*PAIR), F.lit(buckets))
+        keyed = batch.withColumn("bucket", bucket)
+        keyed.write.mode("overwrite").partitionBy("bucket").parquet(f"{log_root}/{BATCH}={batch_id}")
         touched = batch.select(*PAIR).distinct()
-        history = read_batches(spark, log_root, upto=batch_id).drop(BATCH).join(touched, PAIR, "left_semi")
+        hit = [r[0] for r in keyed.select("bucket").distinct().collect()]
+        logged = read_batches(spark, log_root, upto=batch_id)
+        history = (
+            logged.where(F.col("bucket").isin(*hit))
+            .drop(BATCH, "bucket")
+            .join(touched, PAIR, "left_semi")
+        )
         updates = lifecycle.replay_updates(snapshot, history)
         write_batch(updates, state_root, batch_id)
         rows = lifecycle.apply_pair_updates(snapshot.join(touched, PAIR, "left_semi"), updates)
