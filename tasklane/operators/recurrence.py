@@ -277,3 +277,43 @@ chosen AS (
 SELECT * FROM todo_tasks UNION ALL"""
     + _respawn_select("chosen", "t")
 )
+
+
+def stale_templates(
+    templates: DataFrame,
+    tasks: DataFrame,
+    as_of: str | _dt.datetime = DEFAULT_AS_OF,
+    days: int = 7,
+) -> DataFrame:
+    """Idle templates that have been due for at least ``days`` days without a new task.
+
+    A template became due at its name's last completion plus its interval,
+    or at its own creation when the name was never completed. One that is
+    still idle long after that points to a daily run that has stopped.
+    """
+    t = ntz(parse_wall_clock(as_of))
+    idle = _with_last(idle_templates(templates, tasks), tasks)
+    since = F.coalesce(_next_due(F.col("interval_days")), F.col("created_at"))
+    return (
+        idle.withColumn("due_since", since)
+        .where(F.col("due_since") <= add_days(t, -days))
+        .select(
+            "owner_id",
+            "request_id",
+            "seq",
+            "task",
+            "due_since",
+            F.datediff(t.cast("date"), F.col("due_since").cast("date")).cast("int").alias("days_waiting"),
+        )
+    )
+
+
+STALE_TEMPLATES_SQL = (
+    _RECURRENCE_BASE_SQL
+    + """
+SELECT owner_id, request_id, seq, task, due_since,
+       CAST(date_diff('day', CAST(due_since AS DATE), DATE '2024-06-30') AS INTEGER) AS days_waiting
+FROM (SELECT *, coalesce(last_completed_at + to_days(interval_days), created_at) AS due_since FROM idle_last)
+WHERE due_since <= TIMESTAMP '2024-06-30 23:00:00' - INTERVAL 7 DAY
+"""
+)

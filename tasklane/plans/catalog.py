@@ -455,3 +455,7 @@ def run_weekly_review(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_overdue_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.overdue_digest(_tasks(spark, base_dir))
+
+
+def run_stale_template_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recurrence.stale_templates(_templates(spark, base_dir), _tasks(spark, base_dir))

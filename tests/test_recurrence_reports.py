@@ -18,6 +18,7 @@ CASES = [
     ("template_schedule", catalog.run_template_schedule, recurrence.TEMPLATE_SCHEDULE_SQL),
     ("template_anomalies", catalog.run_template_anomalies, recurrence.TEMPLATE_ANOMALIES_SQL),
     ("recurrence_catch_up", catalog.run_recurrence_catch_up, recurrence.RECURRENCE_CATCH_UP_SQL),
+    ("stale_template_report", catalog.run_stale_template_report, recurrence.STALE_TEMPLATES_SQL),
     ("summary_lines", catalog.run_summary_lines, reports.SUMMARY_LINES_SQL),
     ("morning_digest", catalog.run_morning_digest, reports.MORNING_DIGEST_SQL),
     ("evening_digest", catalog.run_evening_digest, reports.EVENING_DIGEST_SQL),
