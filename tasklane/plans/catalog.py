@@ -182,6 +182,8 @@ def run_changed_task_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- recurrence ----------------------------------------------------------------
 
+# Default days: the stored snapshot is as of 2024-06-30 23:00, and the
+# commands and clicks that follow it cover July 2024.
 CATCH_UP_FIRST_DAY = "2024-07-01"
 CATCH_UP_LAST_DAY = "2024-07-31"
 RECURRENCE_DAY = "2024-07-01"
