@@ -111,3 +111,24 @@ def test_summary_renders_missing_values(spark):
     rows = [r[:8] + (links[i],) + r[9:] for i, r in enumerate(rows)]
     out = reports.summary_lines(spark.createDataFrame(rows, TASK_SCHEMA)).collect()
     assert all(r.body == "Priority: 1\nStatus: Not Started\nDue: No due date\nNo link\n" for r in out)
+
+
+def test_stale_templates_report_long_idle_names(spark):
+    as_of = dt.datetime(2024, 6, 30, 23, 0)
+    old = dt.datetime(2024, 5, 1)
+    tasks = spark.createDataFrame(
+        [
+            _row(1, "weekly", "Completed", as_of - dt.timedelta(days=9)),
+            _row(2, "busy", "In Progress"),
+        ],
+        TASK_SCHEMA,
+    )
+    templates = [_row(11, "never", interval=1), _row(12, "weekly", interval=7), _row(13, "busy", interval=1)]
+    templates = [r[:4] + (old,) + r[5:] for r in templates]
+    out = {
+        r.request_id: r
+        for r in recurrence.stale_templates(spark.createDataFrame(templates, TASK_SCHEMA), tasks, as_of).collect()
+    }
+    # "never" has waited since its creation; "weekly" became due only 2 days ago; "busy" is active.
+    assert set(out) == {11}
+    assert out[11].days_waiting == (as_of.date() - old.date()).days
