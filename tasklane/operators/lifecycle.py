@@ -219,13 +219,20 @@ def replay_updates(tasks: DataFrame, actions: DataFrame, accrue: bool = True) ->
     applied = applied_clicks(tasks, actions, accrue)
     is_start = F.col("action") == F.lit(START)
     is_complete = F.col("action") == F.lit(COMPLETE)
+    # Fixed-width values only, so Spark can aggregate with a hash table.
+    code = F.when(is_start, F.lit(0)).when(F.col("action") == F.lit(PAUSE), F.lit(1)).otherwise(F.lit(2))
     agg = applied.groupBy(*PAIR).agg(
-        F.max(F.struct("n", "action")).getField("action").alias("last_action"),
-        F.max(F.when(is_start, F.struct("n", cut_to_seconds(F.col("ts")).alias("t")))).getField("t").alias(
+        F.max_by(code, F.col("n")).alias("_last_code"),
+        F.max_by(F.when(is_start, cut_to_seconds(F.col("ts"))), F.when(is_start, F.col("n"))).alias(
             "new_started_at"
         ),
         F.max(F.when(is_complete, cut_to_seconds(F.col("ts")))).alias("new_completed_at"),
         F.coalesce(F.sum("milli"), F.lit(0)).cast("bigint").alias("added"),
+    ).withColumn(
+        "last_action",
+        F.when(F.col("_last_code") == 0, F.lit(START))
+        .when(F.col("_last_code") == 1, F.lit(PAUSE))
+        .otherwise(F.lit(COMPLETE)),
     )
     return agg.select(
         *PAIR,
