@@ -25,8 +25,13 @@ from tasklane.llm.tables import stored, text_of, without
 from tasklane.sources import fs
 from tasklane.streaming.common import run_until_done
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State on disk; without preallocation, since many partitions hold little each.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256_hex(content: Column) -> Column:
@@ -48,8 +53,9 @@ def _best() -> Column:
 def digest_state(spark: SparkSession, feed: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """Stream stored digests through the keyed state and return what it retains."""
     checkpoint = fs.fresh_location(spark, "dedup-state")
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         reader = spark.readStream.schema(schema)
         if files_per_batch:
@@ -64,7 +70,8 @@ def digest_state(spark: SparkSession, feed: str, schema, files_per_batch: int |
         )
         run_until_done(query)
     finally:
-        spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     state = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
     return state.toDF("digest", "group_size", "best")
 
