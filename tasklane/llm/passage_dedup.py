@@ -1,4 +1,4 @@
-"""Passages that repeat within or across documents, by content-defined chunking.
+"""Passages that repeat across documents, by content-defined chunking.
 
 A gear hash rolls over the bytes of a text and cuts it wherever the hash of
 the last 16 bytes falls under a threshold, so an insertion moves the cuts
@@ -7,8 +7,9 @@ stand. Chunks with equal digests are copies of each other. Neighbouring
 chunks that are all repeated form a span, and spans too short to be more than
 common phrases are dropped.
 
-The first occurrence of a chunk (smallest id, then position) is the original;
-``redundant_bytes`` counts what could be deleted without losing any passage.
+The document with the smallest id has the original of a chunk;
+``redundant_bytes`` counts what the others could lose without losing any
+passage. What one document alone repeats is left to it.
 Null and empty texts have no chunks; the rows repeated under one id count as
 one document; an empty table gives an empty result.
 """
@@ -26,10 +27,13 @@ from pyspark.sql import functions as F
 from tasklane.llm.encoding import byte_groups
 from tasklane.llm.tables import text_of
 
-# Mean and greatest bytes of a chunk, and the least bytes of a repeated span.
-CHUNK_BYTES = 24
+# Mean bytes between cuts; a cut too soon after another is skipped, and chunks
+# without a cut end at the greatest size.
+CHUNK_BYTES = 18
+SHORTEST_CHUNK = 8
 LONGEST_CHUNK = 256
-LEAST_SPAN = 96
+# The least bytes of a repeated span; about 13 words.
+LEAST_SPAN = 80
 _GEAR = np.random.default_rng(16).integers(0, 2**16, 256, dtype="u2")
 
 
@@ -40,12 +44,13 @@ def cut_points(data: bytes, mean: int = CHUNK_BYTES) -> np.ndarray:
         shifted = rolled.copy()
         shifted[step:] += rolled[:-step] << np.uint16(step)
         rolled = shifted
-    ends = np.append(np.flatnonzero(rolled < 65536 // mean) + 1, len(data))
+    cuts = np.flatnonzero(rolled < 65536 // mean) + 1
+    ends = np.append(cuts[np.diff(cuts, prepend=-SHORTEST_CHUNK) >= SHORTEST_CHUNK], len(data))
     ends = ends[: len(ends) - (len(ends) > 1 and ends[-1] == ends[-2])]
     long = np.diff(ends, prepend=0)
-    if long.max(initial=0) > LONGEST_CHUNK:  # cut evenly from the last cut on
-        starts = ends - long
-        ends = np.unique(np.concatenate([ends, *(np.arange(a, b, LONGEST_CHUNK)[1:] for a, b in zip(starts, ends) if b - a > LONGEST_CHUNK)]))
+    if (late := np.flatnonzero(long > LONGEST_CHUNK)).size:
+        more = [np.arange(ends[k] - long[k], ends[k], LONGEST_CHUNK)[1:] for k in late]
+        ends = np.unique(np.concatenate([ends, *more]))
     return ends
 
 
@@ -91,29 +96,39 @@ def repeated_passages(docs: DataFrame, least_span: int = LEAST_SPAN) -> DataFram
     passage first), repeated_bytes and redundant_bytes.
     """
     pieces = chunks(docs)
-    place = F.struct("doc_id", "start")
-    # Counting first, with partial sums in every task, leaves only repeated
-    # digests for the join; a very common chunk is one row on that side.
-    repeated = (
-        pieces.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
+    # Taking extremes first, with partial results in every task, leaves only
+    # repeated digests for the join; a very common chunk is one row there.
+    shared = (
+        pieces.groupBy("digest")
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        .where("first_id <> last_id")
+        .drop("last_id")
     )
-    found = pieces.join(repeated, "digest").select(
-        "doc_id", "start", "stop", "first", (place != F.col("first")).alias("redundant")
-    )
-    found = found.distinct()
     in_order = Window.partitionBy("doc_id").orderBy("start")
-    opens = F.coalesce(F.col("start") != F.lag("stop").over(in_order), F.lit(True)).cast("int")
+    found = (
+        pieces.join(shared, "digest")
+        .select(
+            "doc_id",
+            "start",
+            "stop",
+            "first_id",
+            F.lag("start").over(in_order).alias("start_before"),
+            F.lag("stop").over(in_order).alias("stop_before"),
+        )
+        .where("start_before IS NULL OR start_before <> start")
+    )
+    opens = F.coalesce(F.col("start") != F.col("stop_before"), F.lit(True)).cast("int")
+    size = F.col("stop") - F.col("start")
     spans = (
-        found.withColumn("opens", opens)
-        .withColumn("span", F.sum("opens").over(in_order))
+        found.withColumn("span", F.sum(opens).over(in_order))
         .groupBy("doc_id", "span")
         .agg(
             F.min("start").alias("start"),
             F.max("stop").alias("stop"),
-            F.min("first.doc_id").alias("first_id"),
-            F.sum(F.when(F.col("redundant"), F.col("stop") - F.col("start")).otherwise(0)).alias("redundant"),
+            F.min("first_id").alias("first_id"),
+            F.sum(F.when(F.col("first_id") != F.col("doc_id"), size).otherwise(0)).alias("redundant"),
         )
-        .where(F.col("stop") - F.col("start") >= least_span)
+        .where(size >= least_span)
     )
     return spans.groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct("start", "stop", "first_id"))).alias("spans"),
