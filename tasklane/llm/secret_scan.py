@@ -73,17 +73,22 @@ def _transitions(text: Column) -> Column:
 
 
 def train(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratio of every character pair, from rows (text, is_random)."""
+    """Log-likelihood ratio of every character pair, from rows (text, is_random).
+
+    A transition seldom seen falls back on how common its second character is.
+    """
     size = len(ALPHABET)
     known = samples.where(F.length("text") > 1).where(~F.regexp_like("text", F.lit(r"[^A-Za-z0-9+/_=-]")))
     pairs = known.select("is_random", F.explode(_transitions(F.col("text"))).alias("pair"))
-    counts: dict[bool, list[float]] = {True: [0.5] * size**2, False: [0.5] * size**2}
+    counts: dict[bool, list[float]] = {True: [0.0] * size**2, False: [0.0] * size**2}
     for r in pairs.groupBy("is_random", "pair").count().collect():  # two rows per pair of characters at most
         counts[r["is_random"]][r["pair"]] += r["count"]
 
     def logs(c: Sequence[float]) -> list[float]:
-        totals = [sum(c[k * size : (k + 1) * size]) for k in range(size)]
-        return [math.log(x / totals[k // size]) for k, x in enumerate(c)]
+        known = sum(c) + size / 2
+        common = [(sum(c[k::size]) + 0.5) / known for k in range(size)]
+        after = [sum(c[k * size : (k + 1) * size]) for k in range(size)]
+        return [math.log((x + 2 * common[k % size]) / (after[k // size] + 2)) for k, x in enumerate(c)]
 
     return [round(a - b, 3) for a, b in zip(logs(counts[True]), logs(counts[False]))]
 
