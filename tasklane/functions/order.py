@@ -52,6 +52,18 @@ def list_order() -> list[Column]:
     ]
 
 
+def day_number(t: Column) -> Column:
+    """Days from 1970-01-01 to a wall-clock time; a time never given comes last."""
+    return F.coalesce(F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")), F.lit(2**31 - 1))
+
+
+def list_buckets() -> list[Column]:
+    """Values that cut a list into runs of its order: priority, due day, and creation day if undated."""
+    priority = F.coalesce(-F.col("priority").cast("bigint"), F.lit(2**40))
+    undated = F.when(F.col("due_at").isNull(), F.floor(F.col("seq") / 86400)).otherwise(F.lit(0))
+    return [priority, day_number(F.col("due_at")), F.coalesce(undated, F.lit(2**40))]
+
+
 def click_order() -> list[Column]:
     return [F.col("ts").asc(), F.col("action_id").asc()]
 

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasklane.functions.order import (
+    day_number,
     file_order,
     is_active,
     is_completed,
+    list_buckets,
     list_order,
 )
 from tasklane.functions.time import add_hours, ntz, parse_wall_clock
@@ -119,7 +121,7 @@ FROM (SELECT owner_id, count(*) FILTER (WHERE {ACTIVE_SQL}) AS n_active
 
 def rank_tasks(tasks: DataFrame) -> DataFrame:
     """Every active row with its position 1..n in its owner's list."""
-    return number_within(active_tasks(tasks), ["owner_id"], list_order(), "rank")
+    return number_within(active_tasks(tasks), ["owner_id"], list_order(), list_buckets())
 
 
 RANK_TASKS_SQL = f"""
@@ -146,24 +148,10 @@ WHERE rank <= 9
 """
 
 
-# Largest list depth served by the per-map-task top-k path; deeper picks use
-# the full numbering, so every position stays exact.
-TOP_K_LIMIT = 10_000
-
-
 def ranked_for_picks(tasks: DataFrame, picks: DataFrame) -> DataFrame:
-    """Active rows ranked deep enough to answer every pick.
-
-    One aggregate finds the deepest position picked. Up to ``TOP_K_LIMIT``
-    the ranks come from ``row_number() <= k``, which keeps at most ``k`` rows
-    per owner in each map task before the shuffle; beyond it, from the full
-    skew-safe numbering. Either way the ranks that exist are exact.
-    """
-    deepest = picks.agg(F.max("idx")).first()[0]
-    active = active_tasks(tasks)
-    if deepest is not None and deepest + 1 <= TOP_K_LIMIT:
-        return top_within(active, ["owner_id"], list_order(), max(int(deepest) + 1, 1), "rank")
-    return number_within(active, ["owner_id"], list_order(), "rank")
+    """The ranked lists of the owners that picked something."""
+    pickers = picks.select("owner_id").distinct()
+    return rank_tasks(tasks.join(pickers, "owner_id", "left_semi"))
 
 
 def task_at_rank(tasks: DataFrame, picks: DataFrame) -> DataFrame:
@@ -212,8 +200,10 @@ def completion_history(tasks: DataFrame, actions: DataFrame) -> DataFrame:
     rows = tasks.join(names, PAIR, "left_semi").select(
         "owner_id", "task", "request_id", "seq", "status", "completed_at"
     )
+    # Newest first: days count down, rows without a completion time come last.
+    day = F.when(F.col("completed_at").isNull(), F.lit(2**31 - 1)).otherwise(-day_number(F.col("completed_at")))
     numbered = number_within(
-        rows, PAIR, [F.col("completed_at").desc_nulls_last(), *file_order()], "position"
+        rows, PAIR, [F.col("completed_at").desc_nulls_last(), *file_order()], [day], "position"
     )
     return numbered.select(
         "owner_id", "task", "position", "request_id", "seq", "status", "completed_at"

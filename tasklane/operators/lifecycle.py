@@ -8,8 +8,7 @@ an hour, to every active row of the pair. A start resets the timer, losing
 any running time. Nothing after a pair's first complete applies.
 
 The replay of a whole click log never sends a whole pair to one task: clicks
-are numbered per pair with a range-partitioned sort that also hands each
-click the one before it (see :mod:`tasklane.operators.sequence`), and the
+are numbered per pair and day, and each is handed the one before it (see :mod:`tasklane.operators.sequence`), and the
 per-pair results are plain aggregates.
 """
 
@@ -18,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasklane.functions.order import click_order, click_order_key, file_order_key, is_active
+from tasklane.functions.order import click_order, click_order_key, day_number, file_order_key, is_active
 from tasklane.functions.time import add_milli_hours, cut_to_seconds, milli_hours
 from tasklane.operators.backlog import ACTIVE_SQL, FILE_ORDER_SQL
 from tasklane.operators.sequence import number_within
@@ -197,8 +196,10 @@ def applied_clicks(tasks: DataFrame, actions: DataFrame, accrue: bool = True) ->
         clicks.select("owner_id", "task", "action_id", "ts", "action", "seed_running", "seed_started_at"),
         PAIR,
         click_order(),
+        [day_number(F.col("ts"))],
         "n",
         previous=["action", "ts"],
+        order_key=click_order_key(),
     )
     closes = F.col("action").isin(PAUSE, COMPLETE)
     counts = closes & (F.lit(accrue) | (F.col("action") == F.lit(PAUSE)))

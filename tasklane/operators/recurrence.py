@@ -46,8 +46,14 @@ def _with_last(templates: DataFrame, tasks: DataFrame) -> DataFrame:
     return templates.join(last, PAIR, "left").select(*templates.columns, "last_completed_at")
 
 
+# Longer intervals are compared as if they were this long: no two times in use
+# are so far apart, and adding them cannot leave the range of timestamps.
+LONGEST_INTERVAL = 2_900_000
+
+
 def _next_due(interval_days: Column) -> Column:
-    return add_days(F.col("last_completed_at"), interval_days)
+    within = F.greatest(F.least(interval_days, F.lit(LONGEST_INTERVAL)), F.lit(-LONGEST_INTERVAL))
+    return add_days(F.col("last_completed_at"), within)
 
 
 def due_templates(
@@ -109,6 +115,10 @@ def template_schedule(
     )
     withlast = flagged.join(last_completion(tasks), PAIR, "left")
     next_due = _next_due(F.col("interval_days"))
+    # A due time outside the years 1 to 9999 cannot be written as a date.
+    writable = (F.abs(F.col("interval_days").cast("bigint")) < LONGEST_INTERVAL) & (
+        next_due >= ntz("0001-01-01 00:00:00")
+    )
     idle = F.col("_busy").isNull()
     return withlast.select(
         "owner_id",
@@ -118,7 +128,7 @@ def template_schedule(
         "interval_days",
         idle.alias("is_idle"),
         "last_completed_at",
-        next_due.alias("next_due_at"),
+        F.when(writable, next_due).alias("next_due_at"),
         (idle & (next_due.isNull() | (next_due <= t))).alias("due_now"),
     )
 

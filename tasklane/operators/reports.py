@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasklane.functions import render
-from tasklane.functions.order import is_active, list_order
+from tasklane.functions.order import is_active, list_buckets, list_order
 from tasklane.functions.text import task_name_from_message
 from tasklane.functions.time import add_hours, date_label, ntz, parse_day, parse_wall_clock
 from tasklane.operators.backlog import (
@@ -42,7 +42,7 @@ def _rendered(ranked: DataFrame) -> DataFrame:
 def summary_lines(tasks: DataFrame) -> DataFrame:
     """Every active row as a numbered heading and a four-line body."""
     ranked = number_within(
-        tasks.where(is_active()).select(*_LIST_FIELDS), ["owner_id"], list_order(), "rank"
+        tasks.where(is_active()).select(*_LIST_FIELDS), ["owner_id"], list_order(), list_buckets()
     )
     return _rendered(ranked).select("owner_id", "request_id", "seq", "rank", "heading", "body")
 
@@ -50,7 +50,7 @@ def summary_lines(tasks: DataFrame) -> DataFrame:
 def morning_digest(tasks: DataFrame) -> DataFrame:
     """Each owner's full active list, ranked and rendered, without the nine-row cap."""
     ranked = number_within(
-        tasks.where(is_active()).select(*_LIST_FIELDS), ["owner_id"], list_order(), "rank"
+        tasks.where(is_active()).select(*_LIST_FIELDS), ["owner_id"], list_order(), list_buckets()
     )
     return _rendered(ranked).select("owner_id", "rank", "request_id", "seq", "heading", "body")
 
@@ -66,7 +66,7 @@ def evening_digest(tasks: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF)
     """Rows completed in the 24 hours before ``as_of``, ranked like the list, with the day's label."""
     t = parse_wall_clock(as_of)
     done = recently_completed(tasks, t).select(*_LIST_FIELDS)
-    ranked = number_within(done, ["owner_id"], list_order(), "rank")
+    ranked = number_within(done, ["owner_id"], list_order(), list_buckets())
     return _rendered(ranked).select(
         "owner_id",
         "rank",
@@ -95,7 +95,7 @@ def evening_digest_backfill(
         .where(F.col("digest_date").between(F.lit(first), F.lit(last)))
         .select(*_LIST_FIELDS, "digest_date")
     )
-    ranked = number_within(done, ["owner_id", "digest_date"], list_order(), "rank")
+    ranked = number_within(done, ["owner_id", "digest_date"], list_order(), list_buckets())
     return _rendered(ranked).select(
         "owner_id",
         "rank",
@@ -358,7 +358,8 @@ def overdue_digest(tasks: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF)
         .where(F.col("due_at").cast("date") < today)
         .select(*_LIST_FIELDS, F.datediff(today, F.col("due_at").cast("date")).alias("days_overdue"))
     )
-    ranked = number_within(late, ["owner_id"], [F.col("days_overdue").desc(), *list_order()], "rank")
+    order = [F.col("days_overdue").desc(), *list_order()]
+    ranked = number_within(late, ["owner_id"], order, [-F.col("days_overdue"), *list_buckets()])
     return _rendered(ranked).select(
         "owner_id", "rank", "request_id", "seq", "days_overdue", "heading", "body"
     )

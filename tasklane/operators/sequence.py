@@ -1,29 +1,19 @@
 """Numbering rows within groups without putting a whole group in one task.
 
 ``row_number().over(Window.partitionBy(g))`` sends every row of a group to
-one task. One owner may hold a large share of all rows, so full-list ranks
-use a range-partitioned sort instead:
+one task, and one owner may hold a large share of all rows. Here each group is
+cut into buckets by values its sort order starts with - a priority, a day - so
+that buckets follow one another in that order:
 
-1. ``repartitionByRange`` over (group, order) splits even a huge group across
-   many partitions, each holding a contiguous run of the global order;
-2. ``monotonically_increasing_id`` after ``sortWithinPartitions`` gives each
-   row its partition index (high bits) and position in it (low bits);
-3. a hash exchange on (group, partition) co-locates each *run* - the rows
-   of one group inside one range partition; a run is never larger than a
-   partition - and the rows with their positions are checkpointed to the
-   shared checkpoint folder. Range bounds come from sampling seeded per
-   plan, so two branches that each recomputed the sort could disagree on
-   positions; reading one materialised copy keeps every consumer (and any
-   re-run task) consistent, and the checkpoint keeps the hash partitioning,
-   so the steps below need no exchange of the rows;
-5. a small table with one row per run gives each run the number of rows of
-   its group in earlier partitions, and the last row of the previous run;
-6. rank = rows before + position within the run + 1; the previous row is
-   the previous row of the run, or for a run's first row the previous
-   run's last row.
+1. rows are counted per bucket, with partial counts in every task;
+2. a running total over each group's buckets says how many rows come before;
+3. a row's number is that total plus its place within its bucket.
 
-The order must be total (end in a unique key), so re-running a task
-reproduces the same positions.
+Buckets are values, not samples, so every re-run and every branch of a plan
+agrees on them and nothing needs a checkpoint. Numbering within a bucket and
+the join with the totals use the same keys: the rows are shuffled once. A
+group has as many buckets as it has distinct days and priorities, however many
+rows it holds.
 """
 
 from __future__ import annotations
@@ -33,73 +23,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasklane.sources.fs import checkpoint_root
-
-_POS = "_seq_pos"
-_PART = "_seq_part"
-_FIRST = "_seq_first"
-_BEFORE = "_seq_before"
-_LAST = "_seq_last"
-_PREV_LAST = "_seq_prev_last"
-
 
 def number_within(
     df: DataFrame,
     group_cols: Sequence[str],
     order: Sequence[Column],
+    buckets: Sequence[Column],
     name: str = "rank",
     previous: Sequence[str] = (),
+    order_key: Column | None = None,
     prefix: str = "prev_",
 ) -> DataFrame:
     """Add ``name`` (1..n within each group, following ``order``).
 
-    For each column in ``previous``, also add ``prefix + column``: its value
-    on the previous row of the same group (null on the first row).
+    ``buckets`` are non-null values that, ascending, sort rows the way
+    ``order`` does, leaving ties. Group columns are never null. For each
+    column in ``previous``, also add ``prefix + column``: its value on the
+    previous row of the group (null on the first row); ``order_key`` is then
+    the order as one ascending value.
     """
-    keys = [F.col(c).asc_nulls_first() for c in group_cols]
-    checkpoint_root(df.sparkSession)
-    ordered = (
-        df.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumn(_POS, F.monotonically_increasing_id())
-        .withColumn(_PART, F.shiftright(F.col(_POS), 33))
-        .repartition(*[F.col(c) for c in group_cols], F.col(_PART))
-        .checkpoint()
-    )
-    if previous:
-        run = Window.partitionBy(*group_cols, _PART).orderBy(_POS)
-        ordered = ordered.select(
-            "*", *[F.lag(c).over(run).alias(f"_seq_lag_{c}") for c in previous]
-        )
-    aggs = [F.min(_POS).alias(_FIRST), F.count(F.lit(1)).alias("_seq_n")]
+    names = [f"_bucket_{k}" for k in range(len(buckets))]
+    keys = [*group_cols, *names]
+    dealt = df.select("*", *[b.alias(n) for b, n in zip(buckets, names)])
+    totals = [F.count(F.lit(1)).alias("_n")]
     if previous:
-        aggs.append(F.max_by(F.struct(*[F.col(c) for c in previous]), F.col(_POS)).alias(_LAST))
-    runs = ordered.groupBy(*group_cols, _PART).agg(*aggs)
-    earlier = Window.partitionBy(*group_cols).orderBy(_PART)
-    run_cols = [
-        *[F.col(c).alias(f"_seq_g_{i}") for i, c in enumerate(group_cols)],
-        F.col(_PART).alias("_seq_run_part"),
-        F.col(_FIRST),
-        F.coalesce(
-            F.sum("_seq_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).cast("bigint").alias(_BEFORE),
-    ]
-    if previous:
-        run_cols.append(F.lag(_LAST).over(earlier).alias(_PREV_LAST))
-    runs = runs.select(*run_cols)
-    cond = [F.col(c).eqNullSafe(F.col(f"_seq_g_{i}")) for i, c in enumerate(group_cols)] + [
-        F.col(_PART) == F.col("_seq_run_part")
-    ]
-    joined = ordered.join(runs, cond, "inner")
-    rank = (F.col(_BEFORE) + F.col(_POS) - F.col(_FIRST) + F.lit(1)).cast("int")
-    first_of_run = F.col(_POS) == F.col(_FIRST)
-    prev_cols = [
-        F.when(first_of_run, F.col(_PREV_LAST).getField(c))
-        .otherwise(F.col(f"_seq_lag_{c}"))
-        .alias(prefix + c)
-        for c in previous
-    ]
-    return joined.select(*[F.col(c) for c in df.columns], rank.alias(name), *prev_cols)
+        totals.append(F.max_by(F.struct(*previous), order_key).alias("_last"))
+    in_group = Window.partitionBy(*group_cols).orderBy(*names)
+    sums = dealt.groupBy(*keys).agg(*totals)
+    before = F.coalesce(F.sum("_n").over(in_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sums = sums.select(
+        *keys, before.alias("_before"), *([F.lag("_last").over(in_group).alias("_last_before")] if previous else [])
+    )
+    in_bucket = Window.partitionBy(*keys).orderBy(*order)
+    numbered = dealt.select(
+        "*",
+        F.row_number().over(in_bucket).alias("_place"),
+        *[F.lag(c).over(in_bucket).alias(f"_lag_{c}") for c in previous],
+    )
+    return numbered.join(sums, keys).select(
+        *df.columns,
+        (F.col("_before") + F.col("_place")).cast("int").alias(name),
+        *[
+            F.when(F.col("_place") == 1, F.col("_last_before").getField(c)).otherwise(F.col(f"_lag_{c}")).alias(prefix + c)
+            for c in previous
+        ],
+    )
 
 
 def top_within(
@@ -109,7 +77,7 @@ def top_within(
     k: int,
     name: str = "rank",
 ) -> DataFrame:
-    """The first ``k`` rows of each group, numbered 1..k.
+    """The first ``k`` rows of each group, numbered 1..k, for a small fixed ``k``.
 
     A filter on ``row_number() <= k`` plans as a ``WindowGroupLimit`` that
     keeps at most ``k`` rows per group in every map task before the shuffle,

@@ -12,30 +12,23 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasklane.functions.time import ntz, parse_day
-from tasklane.operators import insights, intake, lifecycle, recurrence, reports
+from tasklane.functions.time import parse_day
+from tasklane.operators import history, insights, intake, lifecycle, recurrence, reports
 from tasklane.schema import ACTION_SCHEMA, REQUEST_SCHEMA, TASK_SCHEMA
-from tasklane.sources import fs, versioned
+from tasklane.sources import versioned
 from tasklane.sources import tables as tb
 
 
-def _guard(df: DataFrame, path: str) -> None:
-    for f in df.inputFiles():
-        if tb._same_location(f, path):
-            raise ValueError(f"refusing to write {path}: the job reads from it")
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, *inputs: str) -> None:
     """Write a whole output table, replacing a previous run's output at ``path``.
 
-    With ``partition_by``, only the partitions present in ``df`` are replaced,
-    so a re-run for one day leaves the other days alone.
+    ``inputs`` are the locations the job reads; writing into one of them is
+    refused, since Spark would delete the input before reading it.
     """
-    _guard(df, path)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    for source in inputs:
+        if tb.same_location(source, path):
+            raise ValueError(f"refusing to write {path}: the job reads {source}")
+    df.write.mode("overwrite").parquet(path)
 
 
 def save_table_job(spark: SparkSession, tasks_path: str, out_path: str) -> DataFrame:
@@ -53,25 +46,24 @@ def intake_job(
     """Whole intake: dedupe commands, quarantine rejects, append tasks and templates.
 
     Writes ``rejected_requests``, ``tasks`` and ``templates`` under
-    ``out_root``; the task write does not depend on the template write.
-    Returns the new task table.
+    ``out_root``. No write depends on another: all are tried, then what failed
+    is raised. Returns the new task table.
     """
     requests = tb.load_requests(spark, requests_path)
-    checked = intake.check_requests(requests).persist()
-    try:
-        write_table(intake.rejected_requests(requests), f"{out_root}/rejected_requests")
-        tasks = tb.load_tasks(spark, tasks_path)
-        write_table(intake.append_tasks(tasks, requests), f"{out_root}/tasks")
-        error = None
+    inputs = (tasks_path, templates_path, requests_path)
+    outputs = {
+        "rejected_requests": lambda: intake.rejected_requests(requests),
+        "tasks": lambda: intake.append_tasks(tb.load_tasks(spark, tasks_path), requests),
+        "templates": lambda: intake.register_templates(tb.load_templates(spark, templates_path), requests),
+    }
+    failed = []
+    for name, build in outputs.items():
         try:
-            templates = tb.load_templates(spark, templates_path)
-            write_table(intake.register_templates(templates, requests), f"{out_root}/templates")
-        except Exception as exc:  # the task table is already written; report afterwards
-            error = exc
-    finally:
-        checked.unpersist()
-    if error is not None:
-        raise error
+            write_table(build(), f"{out_root}/{name}", *inputs)
+        except Exception as exc:
+            failed.append(exc)
+    if failed:
+        raise failed[0] if len(failed) == 1 else ExceptionGroup("intake writes failed", failed)
     return spark.read.schema(TASK_SCHEMA).parquet(f"{out_root}/tasks")
 
 
@@ -85,48 +77,39 @@ def apply_actions_job(
     """
     tasks = tb.load_tasks(spark, tasks_path)
     actions = spark.read.schema(ACTION_SCHEMA).parquet(actions_path)
-    write_table(lifecycle.unmatched_actions(tasks, actions), f"{out_root}/unmatched_actions")
-    write_table(lifecycle.replay_actions(tasks, actions), f"{out_root}/tasks")
+    write_table(lifecycle.unmatched_actions(tasks, actions), f"{out_root}/unmatched_actions", tasks_path, actions_path)
+    write_table(lifecycle.replay_actions(tasks, actions), f"{out_root}/tasks", tasks_path, actions_path)
     return spark.read.schema(TASK_SCHEMA).parquet(f"{out_root}/tasks")
 
 
 def task_list_job(spark: SparkSession, tasks_path: str, out_path: str) -> DataFrame:
     """Render each owner's first nine active tasks into the list table."""
-    write_table(reports.task_list(tb.load_tasks(spark, tasks_path)), out_path)
+    write_table(reports.task_list(tb.load_tasks(spark, tasks_path)), out_path, tasks_path)
     return spark.read.parquet(out_path)
 
 
-def _digest_for_day(spark: SparkSession, root: str, day: _dt.date) -> DataFrame:
-    return spark.read.parquet(root).where(F.col("digest_date") == F.lit(day))
+def _write_day(spark: SparkSession, digest: DataFrame, root: str, day: _dt.date, tasks_path: str) -> DataFrame:
+    """Replace one day's folder of a digest table, also by an empty digest, and return it."""
+    path = f"{root}/digest_date={day.isoformat()}"
+    write_table(digest, path, tasks_path)
+    return spark.read.schema(digest.schema).parquet(path).withColumn("digest_date", F.lit(day))
 
 
 def morning_digest_job(
     spark: SparkSession, tasks_path: str, digest_root: str, day: str | _dt.date
 ) -> DataFrame:
-    """The 08:00 digest of ``day``: one partition of the digest table per day."""
-    d = parse_day(day)
-    digest = reports.morning_digest(tb.load_tasks(spark, tasks_path)).withColumn(
-        "digest_date", F.lit(d)
-    )
-    write_table(digest, digest_root, ["digest_date"])
-    return _digest_for_day(spark, digest_root, d).select(
-        "owner_id", "rank", "request_id", "seq", "heading", "body", "digest_date"
-    )
+    """The 08:00 digest of ``day``: one folder of the digest table per day."""
+    digest = reports.morning_digest(tb.load_tasks(spark, tasks_path))
+    return _write_day(spark, digest, digest_root, parse_day(day), tasks_path)
 
 
 def evening_digest_job(
     spark: SparkSession, tasks_path: str, digest_root: str, day: str | _dt.date
 ) -> DataFrame:
-    """The 23:00 digest of ``day``: completions of the 24 hours before, one partition per day."""
+    """The 23:00 digest of ``day``: completions of the 24 hours before, one folder per day."""
     d = parse_day(day)
-    run = _dt.datetime.combine(d, _dt.time(23, 0))
-    digest = reports.evening_digest(tb.load_tasks(spark, tasks_path), run).withColumn(
-        "digest_date", F.lit(d)
-    )
-    write_table(digest, digest_root, ["digest_date"])
-    return _digest_for_day(spark, digest_root, d).select(
-        "owner_id", "rank", "request_id", "seq", "heading", "body", "date_label", "digest_date"
-    )
+    digest = reports.evening_digest(tb.load_tasks(spark, tasks_path), _dt.datetime.combine(d, _dt.time(23, 0)))
+    return _write_day(spark, digest, digest_root, d, tasks_path)
 
 
 def daily_recurrence_job(
@@ -139,7 +122,7 @@ def daily_recurrence_job(
     """The 07:45 run of ``day``: append due templates and write the new task table."""
     tasks = tb.load_tasks(spark, tasks_path)
     templates = tb.load_templates(spark, templates_path)
-    write_table(recurrence.daily_recurrence(tasks, templates, day), out_path)
+    write_table(recurrence.daily_recurrence(tasks, templates, day), out_path, tasks_path, templates_path)
     return spark.read.schema(TASK_SCHEMA).parquet(out_path)
 
 
@@ -164,8 +147,8 @@ def snapshot_check_job(spark: SparkSession, tasks_path: str, out_root: str) -> D
     """Split a snapshot into ``validated`` rows and ``quarantine`` rows with their rules."""
     checked = insights.snapshot_violations(tb.load_tasks(spark, tasks_path))
     bad = F.size("broken_rules") > 0
-    write_table(checked.where(bad), f"{out_root}/quarantine")
-    write_table(checked.where(~bad).drop("broken_rules"), f"{out_root}/validated")
+    write_table(checked.where(bad), f"{out_root}/quarantine", tasks_path)
+    write_table(checked.where(~bad).drop("broken_rules"), f"{out_root}/validated", tasks_path)
     q = spark.read.parquet(f"{out_root}/quarantine")
     return q.select("owner_id", "request_id", "seq", F.explode("broken_rules").alias("rule"))
 
@@ -173,8 +156,8 @@ def snapshot_check_job(spark: SparkSession, tasks_path: str, out_root: str) -> D
 def click_check_job(spark: SparkSession, actions_path: str, out_root: str) -> DataFrame:
     """Split clicks into ``valid_actions`` and ``quarantine`` (with the first broken rule)."""
     actions = spark.read.schema(ACTION_SCHEMA).parquet(actions_path)
-    write_table(lifecycle.validate_actions(actions), f"{out_root}/quarantine")
-    write_table(lifecycle.valid_actions(actions), f"{out_root}/valid_actions")
+    write_table(lifecycle.validate_actions(actions), f"{out_root}/quarantine", actions_path)
+    write_table(lifecycle.valid_actions(actions), f"{out_root}/valid_actions", actions_path)
     return spark.read.parquet(f"{out_root}/quarantine")
 
 
@@ -204,68 +187,21 @@ def history_rebuild(
 ) -> DataFrame:
     """Rebuild the task table by applying commands, clicks and daily runs in time order.
 
-    Time is cut at each 07:45 run of the range. Within a span, the tasks
-    created by that span's accepted commands are appended first, then the
-    span's clicks are replayed, then the run at the end of the span
-    re-creates due templates (templates from commands of earlier spans
-    included). After the last run the remaining commands and clicks are
-    applied.
-
-    Work that does not depend on the day is done once: every command is
-    validated and built in one job, and clicks are deduplicated once. These
-    and each day's task table are written to a folder under the shared
-    checkpoint folder and read back, which keeps each step's plan small and
-    lets a lost executor's work be read back instead of recomputed.
+    The daily runs are those of every day from ``first_day`` to ``last_day``.
+    A click changes only rows that existed when it was made, and recurring
+    commands are templates from their creation on.
     """
     tasks = tb.load_tasks(spark, tasks_path)
     templates = tb.load_templates(spark, templates_path)
-    work = fs.fresh_location(spark, "history-steps")
-    requests = spark.read.schema(REQUEST_SCHEMA).parquet(requests_path)
-    built = _materialize(spark, intake.build_tasks(requests), f"{work}/built")
-    actions = _materialize(
-        spark,
-        lifecycle.dedupe_actions(spark.read.schema(ACTION_SCHEMA).parquet(actions_path)),
-        f"{work}/clicks",
-    )
+    built = intake.build_tasks(spark.read.schema(REQUEST_SCHEMA).parquet(requests_path))
+    clicks = lifecycle.dedupe_actions(spark.read.schema(ACTION_SCHEMA).parquet(actions_path))
     first, last = parse_day(first_day), parse_day(last_day)
-    runs = [
-        _dt.datetime.combine(first + _dt.timedelta(days=i), recurrence.RUN_TIME)
-        for i in range((last - first).days + 1)
-    ]
-    start = None
-    for step, end in enumerate([*runs, None]):
-        tasks = tasks.unionByName(_span(built, "created_at", start, end))
-        tasks = lifecycle.replay_actions(tasks, _span(actions, "ts", start, end))
-        if end is not None:
-            known = templates.unionByName(
-                _span(built, "created_at", None, end).where(F.col("recurring"))
-            )
-            tasks = recurrence.respawn_tasks(tasks, known, end)
-        tasks = _materialize(spark, tasks, f"{work}/step-{step:04d}")
-        start = end
-    write_table(tasks, out_path)
+    runs = [recurrence.run_time(first + _dt.timedelta(days=i)) for i in range((last - first).days + 1)]
+    rebuilt = history.replay_names(tasks, templates, built, clicks, runs)
+    write_table(rebuilt, out_path, tasks_path, templates_path, requests_path, actions_path)
     return spark.read.schema(TASK_SCHEMA).parquet(out_path)
 
 
-def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write an intermediate table to the shared folder and read it back.
-
-    Unlike ``checkpoint()``, the table read back is sized from its files, so
-    size estimates do not compound from one step to the next.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def _span(df: DataFrame, col: str, start, end) -> DataFrame:
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col(col) >= ntz(start))
-    if end is not None:
-        cond = cond & (F.col(col) < ntz(end))
-    return df.where(cond)
-
-
 # Reference SQL (DuckDB) for the results the jobs return with their default days.
 MORNING_DIGEST_JOB_SQL = (
     "SELECT *, DATE '2024-07-01' AS digest_date FROM (" + reports.MORNING_DIGEST_SQL + ")"

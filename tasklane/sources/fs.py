@@ -24,6 +24,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def listing(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files at ``path``: changes when the table there is replaced."""
+    fs, p = _fs_path(spark, path)
+    files = [(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)]
+    return repr(sorted(files))
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
@@ -32,16 +39,15 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, content: str) -> None:
-    """Write a small marker file, replacing it atomically via rename."""
+    """Write a small marker file that must not exist yet; it appears whole or not at all."""
     fs, p = _fs_path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
     out.write(bytearray(content.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -72,7 +72,7 @@ def load_messages(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, MESSAGE_SCHEMA)
 
 
-def _same_location(a: str, b: str) -> bool:
+def same_location(a: str, b: str) -> bool:
     def norm(p: str) -> str:
         return re.sub(r"^file:/*", "/", p.rstrip("/"))
 
@@ -81,14 +81,7 @@ def _same_location(a: str, b: str) -> bool:
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a whole table as Parquet to a location that must not exist yet.
-
-    Writing over a location the frame reads from is refused, since Spark
-    would delete the input before reading it.
-    """
-    for f in df.inputFiles():
-        if _same_location(f, path):
-            raise ValueError(f"refusing to write {path}: the frame reads from it")
+    """Write a whole table as Parquet to a location that must not exist yet."""
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -1,9 +1,9 @@
-"""A task table stored as numbered versions with an atomically switched pointer.
+"""A task table stored as numbered versions.
 
-Each version is a complete Parquet table in its own folder; the ``_CURRENT``
-file names the live one and is replaced by a rename only after the new
-version is fully written. Readers that resolve the pointer therefore see
-either the old table or the new one, never a partial write.
+Each version is a complete Parquet table in its own folder. Spark marks a
+folder with a ``_SUCCESS`` file once the whole table is written; readers take
+the highest version that has one, so they see the old table or the new one
+and never a partial write, and a failed write leaves the old table in place.
 """
 
 from __future__ import annotations
@@ -14,13 +14,17 @@ from tasklane.schema import TASK_SCHEMA
 from tasklane.sources import fs
 from tasklane.sources.tables import save_table
 
-POINTER = "_CURRENT"
 PREFIX = "v-"
 
 
+def _versions(spark: SparkSession, root: str) -> list[str]:
+    """Version folders, complete or not, newest first."""
+    names = [n for n in fs.list_children(spark, root) if n.startswith(PREFIX) and n[len(PREFIX) :].isdigit()]
+    return sorted(names, key=lambda n: int(n[len(PREFIX) :]), reverse=True)
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
-    name = fs.read_text(spark, f"{root}/{POINTER}")
-    return name.strip() if name else None
+    return next((n for n in _versions(spark, root) if fs.exists(spark, f"{root}/{n}/_SUCCESS")), None)
 
 
 def read_current(spark: SparkSession, root: str, schema=TASK_SCHEMA) -> DataFrame:
@@ -31,11 +35,8 @@ def read_current(spark: SparkSession, root: str, schema=TASK_SCHEMA) -> DataFram
 
 
 def publish(spark: SparkSession, root: str, df: DataFrame) -> str:
-    """Write ``df`` as the next version, then switch the pointer to it."""
-    numbers = [
-        int(n[len(PREFIX):]) for n in fs.list_children(spark, root) if n.startswith(PREFIX) and n[len(PREFIX):].isdigit()
-    ]
-    name = f"{PREFIX}{(max(numbers) + 1) if numbers else 1:06d}"
+    """Write ``df`` as the next version, which readers see once it is complete."""
+    newest = next(iter(_versions(spark, root)), f"{PREFIX}0")
+    name = f"{PREFIX}{int(newest[len(PREFIX) :]) + 1:06d}"
     save_table(df, f"{root}/{name}")
-    fs.write_text(spark, f"{root}/{POINTER}", name)
     return name

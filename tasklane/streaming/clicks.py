@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tasklane.functions.time import event_time
 from tasklane.operators import lifecycle
@@ -20,6 +29,19 @@ from tasklane.streaming.common import (
 )
 
 CLICK_COLUMNS = lifecycle.CLICK_COLUMNS
+LOG_SCHEMA = StructType([*ACTION_SCHEMA.fields, StructField("bucket", IntegerType())])
+STATE_SCHEMA = StructType(
+    [
+        StructField("owner_id", LongType()),
+        StructField("task", StringType()),
+        StructField("new_status", StringType()),
+        StructField("new_started_at", TimestampNTZType()),
+        StructField("set_completed", BooleanType()),
+        StructField("new_completed_at", TimestampNTZType()),
+        StructField("add_hours", BooleanType()),
+        StructField("added", LongType()),
+    ]
+)
 
 
 def first_deliveries(clicks: DataFrame, delay: str | None = None) -> DataFrame:
@@ -127,13 +149,19 @@ def start_task_state(
     per-pair state and the updated task rows are written per batch. The log
     is partitioned into ``buckets`` by a hash of the pair, so a batch reads
     back only the buckets its pairs fall in.
-    The state belongs to one snapshot: a new snapshot needs a new checkpoint.
+    The state belongs to one snapshot and one output folder, named in a file
+    beside the checkpoint; a checkpoint that has seen another is refused,
+    since its clicks would be missing.
     """
-    marker = f"{out_root}/_snapshot"
+    marker = f"{checkpoint.rstrip('/')}-state"
+    identity = f"{snapshot_path} {out_root} {fs.listing(spark, snapshot_path)}"
     seen = fs.read_text(spark, marker)
-    if seen is not None and seen.strip() != snapshot_path:
-        raise ValueError("this state was built on another snapshot; use a new checkpoint")
-    fs.write_text(spark, marker, snapshot_path)
+    if seen is None and fs.exists(spark, checkpoint):
+        raise ValueError("this checkpoint belongs to another query; use a new one")
+    if seen is not None and seen.strip() != identity:
+        raise ValueError("this checkpoint belongs to another snapshot or output; use a new one")
+    if seen is None:
+        fs.write_text(spark, marker, identity)
     snapshot = load_tasks(spark, snapshot_path)
     clicks = read_file_stream(spark, source, ACTION_SCHEMA, max_files_per_trigger)
     log_root, state_root, rows_root = f"{out_root}/clicks", f"{out_root}/pair_state", f"{out_root}/rows"
@@ -144,15 +172,16 @@ def start_task_state(
         keyed.write.mode("overwrite").partitionBy("bucket").parquet(f"{log_root}/{BATCH}={batch_id}")
         touched = batch.select(*PAIR).distinct()
         hit = [r[0] for r in keyed.select("bucket").distinct().collect()]
-        logged = read_batches(spark, log_root, upto=batch_id)
+        logged = read_batches(spark, log_root, LOG_SCHEMA, upto=batch_id)
         history = (
             logged.where(F.col("bucket").isin(*hit))
             .drop(BATCH, "bucket")
             .join(touched, PAIR, "left_semi")
         )
-        updates = lifecycle.replay_updates(snapshot, history)
+        own = snapshot.join(touched, PAIR, "left_semi")
+        updates = lifecycle.replay_updates(own, history)
         write_batch(updates, state_root, batch_id)
-        rows = lifecycle.apply_pair_updates(snapshot.join(touched, PAIR, "left_semi"), updates)
+        rows = lifecycle.apply_pair_updates(own, updates)
         write_batch(rows, rows_root, batch_id)
 
     return start(clicks, checkpoint, trigger, foreach_batch=write)
@@ -161,7 +190,7 @@ def start_task_state(
 def task_state(spark: SparkSession, snapshot_path: str, out_root: str) -> DataFrame:
     """The snapshot with the latest state of every pair the stream has seen."""
     snapshot = load_tasks(spark, snapshot_path)
-    states = read_batches(spark, f"{out_root}/pair_state")
+    states = read_batches(spark, f"{out_root}/pair_state", STATE_SCHEMA)
     if states is None:
         return snapshot.select(*TASK_COLUMNS)
     cols = [c for c in states.columns if c not in (BATCH,)]

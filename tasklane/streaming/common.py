@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tasklane.sources import fs
 
@@ -36,7 +37,7 @@ def read_batches(spark: SparkSession, root: str, schema=None, upto: int | None =
         return None
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema.add(BATCH, "long") if BATCH not in schema.names else schema)
+        reader = reader.schema(StructType([*schema.fields, StructField(BATCH, LongType())]))
     df = reader.parquet(root)
     if upto is not None:
         df = df.where(F.col(BATCH) <= F.lit(upto))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tasklane.functions.order import list_order
+from tasklane.functions.order import list_buckets, list_order
 from tasklane.functions.time import add_hours
 from tasklane.operators.sequence import number_within
 from tasklane.schema import COMPLETED, TASK_SCHEMA
@@ -34,7 +34,7 @@ OUT_SCHEMA = (
 def _emit(spark: SparkSession, staged: DataFrame, ends: DataFrame, out_path: str) -> None:
     """Rank and (re)write the given windows, one output partition per window day."""
     rows = staged.join(ends, "window_end", "left_semi").select(*_FIELDS, "window_end")
-    ranked = number_within(rows, ["owner_id", "window_end"], list_order(), "rank")
+    ranked = number_within(rows, ["owner_id", "window_end"], list_order(), list_buckets())
     ranked.select(*OUT_COLUMNS, F.col("window_end").cast("date").alias("window_date")).write.mode(
         "overwrite"
     ).option("partitionOverwriteMode", "dynamic").partitionBy("window_date").parquet(out_path)

@@ -32,9 +32,3 @@ def test_matches_reference_sql(spark, data_root, folder, name, run, sql):
     n = assert_same_rows(run(spark, str(base)), duck(base), sql)
     assert n >= 0
 
-
-def test_deep_picks_fall_back_to_full_numbering(spark, data_root, monkeypatch):
-    """Picks deeper than the top-k limit are answered by the full numbering, exactly."""
-    monkeypatch.setattr(backlog, "TOP_K_LIMIT", 3)
-    base = data_root / "odd"
-    assert_same_rows(catalog.run_task_at_rank(spark, str(base)), duck(base), backlog.TASK_AT_RANK_SQL)

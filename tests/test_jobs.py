@@ -29,7 +29,7 @@ def test_save_refuses_input_location(spark, scratch_dir):
     p = str(scratch_dir / "t")
     spark.createDataFrame([], TASK_SCHEMA).write.parquet(p)
     with pytest.raises(ValueError):
-        jobs.write_table(spark.read.parquet(p), p)
+        jobs.write_table(spark.read.parquet(p), p, p)
 
 
 def test_missing_templates_are_empty_and_missing_tasks_fail(spark, scratch_dir):

@@ -26,7 +26,9 @@ def test_numbering_matches_window_under_skew_and_coalescing(spark):
     try:
         df = _frame(spark)
         order = [F.col("score").desc(), F.col("id").asc()]
-        got = number_within(df, ["g"], order, "n", previous=["id", "tag"])
+        got = number_within(
+            df, ["g"], order, [-F.floor(F.col("score") / 10)], "n", previous=["id", "tag"], order_key=F.struct(-F.col("score"), "id")
+        )
         w = Window.partitionBy("g").orderBy(*order)
         want = df.select(
             "*",
