@@ -39,7 +39,7 @@ class UnitEncoder(dict):
     ``longest`` characters are never kept. Both bound its memory.
     """
 
-    def __init__(self, path: str, max_units: int = 1_000_000, longest: int = 64):
+    def __init__(self, path: str, max_units: int = 800_000, longest: int = 64):
         from tokenizers import Tokenizer
 
         super().__init__({"": b""})
@@ -71,7 +71,7 @@ class UnitEncoder(dict):
         return out
 
 
-def byte_groups(texts: Sequence[str], limit: int = 4_000_000) -> Iterator[list[str]]:
+def byte_groups(texts: Sequence[str], limit: int = 1_000_000) -> Iterator[list[str]]:
     """Consecutive texts in groups of about ``limit`` characters, one text at least."""
     group: list[str] = []
     size = 0

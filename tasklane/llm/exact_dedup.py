@@ -25,12 +25,15 @@ from tasklane.llm.tables import stored, text_of, without
 from tasklane.sources import fs
 from tasklane.streaming.common import run_until_done
 
-# State on disk; without preallocation, since many partitions hold little each.
+# State on disk; all partitions of an executor share a small memory, and files
+# are not preallocated, since many partitions hold little each.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
 }
 
 

@@ -73,7 +73,7 @@ def fingerprint(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            groups = [fingerprints_of(g, words) for g in byte_groups(b["text"].to_pylist(), 2_000_000)]
+            groups = [fingerprints_of(g, words) for g in byte_groups(b["text"].to_pylist())]
             values = np.concatenate([np.zeros(0, "u8"), *groups]).view("i8")
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(values)], ["doc_id", "fingerprint"])
 
