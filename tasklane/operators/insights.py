@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasklane.functions.order import is_active
@@ -295,3 +295,66 @@ SELECT owner_id, week AS week_start, CAST(sum(created) AS BIGINT) AS n_created,
        CAST(sum(due) AS BIGINT) AS n_due
 FROM e WHERE week IS NOT NULL GROUP BY owner_id, week
 """
+
+
+def backlog_history(tasks: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each owner's backlog for every day up to ``as_of``: created, completed, open and overdue.
+
+    Every task adds to the counts on the day it opens or becomes overdue and
+    is taken off on the day it ends; running totals over an owner's days give
+    the rest. Completed rows without a usable completion time are left out.
+    """
+    today = ntz(parse_wall_clock(as_of)).cast("date")
+    done = F.col("status").eqNullSafe(F.lit("Completed"))
+    usable = ~done | F.coalesce(F.col("completed_at") >= F.col("created_at"), F.lit(False))
+    created, ended = F.col("created_at").cast("date"), F.when(done, F.col("completed_at").cast("date"))
+    late = F.greatest(created, F.date_add(F.col("due_at").cast("date"), 1))
+    is_late = F.col("due_at").isNotNull() & (ended.isNull() | (late < ended))
+
+    def change(day: Column, **counts: int) -> Column:
+        names = ["n_created", "n_completed", "late"]
+        return F.struct(day.alias("day"), *[F.lit(counts.get(n, 0)).alias(n) for n in names])
+
+    changes = F.array(
+        change(created, n_created=1),
+        F.when(ended.isNotNull(), change(ended, n_completed=1)),
+        F.when(is_late, change(late, late=1)),
+        F.when(is_late & ended.isNotNull(), change(ended, late=-1)),
+    )
+    daily = (
+        tasks.where(usable)
+        .select("owner_id", F.explode(changes).alias("c"))
+        .where(F.col("c.day") <= today)
+        .groupBy("owner_id", "c.day")
+        .agg(*[F.sum(f"c.{n}").alias(n) for n in ("n_created", "n_completed", "late")])
+    )
+    days = daily.groupBy("owner_id").agg(F.explode(F.sequence(F.min("day"), today)).alias("day"))
+    so_far = Window.partitionBy("owner_id").orderBy("day")
+    return (
+        days.join(daily, ["owner_id", "day"], "left")
+        .na.fill(0, ["n_created", "n_completed", "late"])
+        .select(
+            "owner_id",
+            "day",
+            "n_created",
+            "n_completed",
+            F.sum(F.col("n_created") - F.col("n_completed")).over(so_far).alias("n_open"),
+            F.sum("late").over(so_far).alias("n_overdue"),
+        )
+    )
+
+
+BACKLOG_HISTORY_SQL = """
+WITH t AS (
+  SELECT owner_id, CAST(created_at AS DATE) AS born, CAST(due_at AS DATE) AS due,
+         CASE WHEN status = 'Completed' THEN CAST(completed_at AS DATE) END AS gone
+  FROM todo_tasks WHERE status IS DISTINCT FROM 'Completed' OR completed_at >= created_at),
+days AS (
+  SELECT owner_id, CAST(unnest(generate_series(min(born), DATE '2024-06-30', INTERVAL 1 DAY)) AS DATE) AS day
+  FROM t GROUP BY owner_id)
+SELECT d.owner_id, d.day, count(*) FILTER (WHERE t.born = d.day) AS n_created,
+       count(*) FILTER (WHERE t.gone = d.day) AS n_completed,
+       count(*) FILTER (WHERE t.gone IS NULL OR t.gone > d.day) AS n_open,
+       count(*) FILTER (WHERE (t.gone IS NULL OR t.gone > d.day) AND t.due < d.day) AS n_overdue
+FROM days d JOIN t ON t.owner_id = d.owner_id AND t.born <= d.day GROUP BY d.owner_id, d.day
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tasklane.functions.text import parse_hours_text
 from tasklane.operators.intake import dedupe_requests
 from tasklane.schema import COMPLETED
+from tasklane.sources import fs
 
 LABEL = "logged_hours"
 
@@ -33,7 +34,10 @@ MIN_SUPPORT = 3
 
 @F.pandas_udf(T.StringType())
 def normalize_name(s: pd.Series) -> pd.Series:
-    """Task names compared loosely: NFC, case-folded, runs of white space collapsed."""
+    """Task names compared loosely: NFC, case-folded, runs of white space collapsed.
+
+    Spark has no built-in Unicode composition, which some stored names differ in.
+    """
 
     def one(v):
         if v is None:
@@ -52,16 +56,12 @@ def hours_examples(tasks: DataFrame) -> DataFrame:
     )
 
 
-def is_test_row(split: str = "hash") -> Column:
-    """Which examples are held out for testing.
+def is_test_row() -> Column:
+    """Examples held out for testing: those whose request_id has an odd thousands digit.
 
-    ``parity`` holds out odd ``request_id`` values. Ids from a time-ordered
-    generator may all be even, which leaves nothing to test on, so the
-    default ``hash`` holds out rows whose hashed ``request_id`` is odd.
+    Rows that share a request_id stay on one side.
     """
-    if split == "parity":
-        return F.col("request_id") % 2 != 0
-    return F.xxhash64(F.col("request_id")) % 2 != 0
+    return F.floor(F.abs(F.col("request_id")) / 1000) % 2 == 1
 
 
 def _median(c: str) -> Column:
@@ -101,7 +101,7 @@ def _mae(pred: DataFrame) -> float:
     return pred.agg(F.avg(F.abs(F.col("predicted_hours") - F.col(LABEL)))).first()[0] or 0.0
 
 
-def predict_task_hours(tasks: DataFrame, split: str = "hash") -> DataFrame:
+def predict_task_hours(tasks: DataFrame) -> DataFrame:
     """Predict logged hours of held-out completed tasks from the others (see :func:`is_test_row`).
 
     Candidate back-off chains are compared on a held-out fifth of the
@@ -109,9 +109,12 @@ def predict_task_hours(tasks: DataFrame, split: str = "hash") -> DataFrame:
     category median is one candidate, so the choice is never worse on the
     held-out rows than that baseline.
     """
-    ex = hours_examples(tasks)
-    train = ex.where(~is_test_row(split))
-    test = ex.where(is_test_row(split))
+    columns = ["owner_id", "request_id", "seq", "category", "_est", "_name", LABEL]
+    path = fs.fresh_location(tasks.sparkSession, "hours-examples")
+    hours_examples(tasks).select(*columns).write.parquet(path)
+    ex = tasks.sparkSession.read.parquet(path)  # read by every candidate below
+    train = ex.where(~is_test_row())
+    test = ex.where(is_test_row())
     holdout = F.abs(F.xxhash64("owner_id", "request_id", "seq")) % 5 == 0
     fit_part, val_part = train.where(~holdout), train.where(holdout)
     fallback_fit = fit_part.agg(_median(LABEL)).first()[0] or 0.0
@@ -125,11 +128,11 @@ def predict_task_hours(tasks: DataFrame, split: str = "hash") -> DataFrame:
     return pred.select("owner_id", "request_id", "seq", "predicted_hours")
 
 
-def category_baseline(tasks: DataFrame, split: str = "hash") -> DataFrame:
+def category_baseline(tasks: DataFrame) -> DataFrame:
     """The category-median predictor on the same split, for comparison."""
     ex = hours_examples(tasks)
-    train = ex.where(~is_test_row(split))
-    test = ex.where(is_test_row(split))
+    train = ex.where(~is_test_row())
+    test = ex.where(is_test_row())
     fallback = train.agg(_median(LABEL)).first()[0] or 0.0
     return _predict(test, _fit(train, CHAINS["category"]), fallback).select(
         "owner_id", "request_id", "seq", "predicted_hours", LABEL

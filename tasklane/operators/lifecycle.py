@@ -280,6 +280,21 @@ def daily_timesheet(tasks: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
+def timesheet_by_category(tasks: DataFrame, actions: DataFrame) -> DataFrame:
+    """The daily timesheet split by category, that of the row whose timer counts."""
+    category = F.min_by(F.col("category"), file_order_key()).alias("category")
+    categories = tasks.where(is_active()).groupBy(*PAIR).agg(category)
+    return (
+        work_sessions(tasks, actions)
+        .join(categories, PAIR)
+        .groupBy("owner_id", "category", F.col("end_at").cast("date").alias("work_date"))
+        .agg(
+            F.sum("milli_hours").cast("bigint").alias("milli_hours"),
+            F.count(F.lit(1)).alias("n_intervals"),
+        )
+    )
+
+
 def unmatched_actions(tasks: DataFrame, actions: DataFrame) -> DataFrame:
     """Clicks that change nothing: no active row of their pair, or after its first complete."""
     clicks = dedupe_actions(actions)
@@ -415,6 +430,15 @@ SELECT owner_id, CAST(ts AS DATE) AS work_date, CAST(sum(milli) AS BIGINT) AS mi
 FROM timeline WHERE milli IS NOT NULL GROUP BY owner_id, CAST(ts AS DATE)
 """
 
+TIMESHEET_BY_CATEGORY_SQL = _timeline_sql(True) + f""", first_rows AS (
+  SELECT owner_id, task, category FROM todo_tasks WHERE {ACTIVE_SQL}
+  QUALIFY row_number() OVER (PARTITION BY owner_id, task ORDER BY {FILE_ORDER_SQL}) = 1)
+SELECT t.owner_id, f.category, CAST(t.ts AS DATE) AS work_date, CAST(sum(t.milli) AS BIGINT) AS milli_hours,
+       count(*) AS n_intervals
+FROM timeline t JOIN first_rows f ON f.owner_id = t.owner_id AND f.task = t.task
+WHERE t.milli IS NOT NULL GROUP BY t.owner_id, f.category, CAST(t.ts AS DATE)
+"""
+
 CHANGED_TASK_ROWS_SQL = _replay_sql(True) + """
 SELECT n.* FROM replayed n JOIN todo_tasks o
   ON n.owner_id = o.owner_id AND n.request_id = o.request_id AND n.seq = o.seq

@@ -168,6 +168,14 @@ def run_daily_timesheet(spark: SparkSession, base_dir: str) -> DataFrame:
     return lifecycle.daily_timesheet(_tasks(spark, base_dir), _actions(spark, base_dir))
 
 
+def run_timesheet_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lifecycle.timesheet_by_category(_tasks(spark, base_dir), _actions(spark, base_dir))
+
+
+def run_backlog_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.backlog_history(_tasks(spark, base_dir))
+
+
 def run_unmatched_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     return lifecycle.unmatched_actions(_tasks(spark, base_dir), _actions(spark, base_dir))
 
