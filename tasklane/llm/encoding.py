@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections import ChainMap
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -35,8 +34,9 @@ def units(text: str) -> list[str]:
 class UnitEncoder(dict):
     """Maps a unit to its ids as little-endian unsigned 32-bit bytes.
 
-    The cache is emptied once it holds ``max_units``; units longer than
-    ``longest`` characters are never kept. Both bound its memory.
+    The cache takes no more than about ``max_units``, and no units longer than
+    ``longest`` characters, which bounds its memory. The commonest units turn
+    up first, so what comes too late is rare.
     """
 
     def __init__(self, path: str, max_units: int = 800_000, longest: int = 64):
@@ -49,16 +49,15 @@ class UnitEncoder(dict):
     def encode_all(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of many whole texts, each new unit encoded once in a shared call."""
         cut = [units(x) for x in texts]
-        if len(self) > self.max_units:
-            self.clear()
-        known = self
         new = list(set().union(*cut).difference(self))
         if new:
-            found = dict(zip(new, self._encode_units(new)))
-            self.update((k, v) for k, v in found.items() if len(k) <= self.longest)
-            if any(len(k) > self.longest for k in new):
-                known = ChainMap(self, found)
-        return [b"".join(map(known.__getitem__, x)) for x in cut]
+            self.update(zip(new, self._encode_units(new)))
+        ids = [b"".join(map(self.__getitem__, x)) for x in cut]
+        full = len(self) > self.max_units
+        for x in new:
+            if full or len(x) > self.longest:
+                del self[x]
+        return ids
 
     def _encode_units(self, new: list[str]) -> list[bytes]:
         e = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
