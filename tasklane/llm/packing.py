@@ -212,7 +212,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str | None, capacity: int) -> DataFra
         encode = encoder(tokenizer_path(tokenizer)).encode_all
         for b in batches:
             rows = []
-            texts = (ids for group in byte_groups(b["text"].to_pylist()) for ids in encode(group))
+            texts = (ids for group in byte_groups(b["text"].to_pylist(), 4_000_000) for ids in encode(group))
             for row, ids in enumerate(texts):
                 ids = memoryview(ids + end)
                 n = len(ids) // 4

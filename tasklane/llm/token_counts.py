@@ -27,7 +27,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None, limit: int = 102
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_path(tokenizer)).encode_all
         for b in batches:
-            counts = [len(ids) // 4 for group in byte_groups(b["text"].to_pylist()) for ids in encode(group)]
+            counts = [len(ids) // 4 for group in byte_groups(b["text"].to_pylist(), 4_000_000) for ids in encode(group)]
             yield pa.RecordBatch.from_arrays(
                 [b["doc_id"], b["n_bytes"], pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]
             )
