@@ -348,7 +348,7 @@ def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB): the same rules written with per-pair windows.
-_SEEDS_SQL = f"""
+SEEDS_SQL = f"""
 clicks AS (SELECT DISTINCT * FROM task_actions),
 seeds AS (
   SELECT owner_id, task,
@@ -363,7 +363,7 @@ seeds AS (
 def _timeline_sql(accrue: bool) -> str:
     acc = "true" if accrue else "false"
     return f"""
-WITH {_SEEDS_SQL},
+WITH {SEEDS_SQL},
 c1 AS (
   SELECT c.*, s.seed_running, s.seed_started_at,
          row_number() OVER (PARTITION BY c.owner_id, c.task ORDER BY c.ts, c.action_id) AS n
@@ -448,7 +448,7 @@ WHERE n.status IS DISTINCT FROM o.status OR n.started_at IS DISTINCT FROM o.star
 """
 
 UNMATCHED_ACTIONS_SQL = f"""
-WITH {_SEEDS_SQL},
+WITH {SEEDS_SQL},
 cut AS (
   SELECT owner_id, task, min((ts, action_id)) AS cutoff FROM task_actions
   WHERE action = 'complete' GROUP BY owner_id, task)
@@ -494,7 +494,7 @@ FROM (SELECT t.*, f.owner_id IS NOT NULL AND t.{ACTIVE_SQL} AS hit, f.click_ts F
     counts = "s.seed_running" if (kind == "pause" or accrue) else "false"
     done = "true" if kind == "complete" else "false"
     return f"""
-WITH {_SEEDS_SQL},{first}
+WITH {SEEDS_SQL},{first}
 SELECT t.owner_id, t.request_id, t.seq, t.task, t.created_at, t.category, t.task_group, t.subgroup,
        t.link, t.recurring, t.interval_days, t.due_at, t.priority,
        CASE WHEN hit THEN '{new_status}' ELSE t.status END AS status,

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasklane.functions.order import is_active
+from tasklane.functions.order import day_number, is_active, is_completed
 from tasklane.functions.time import (
     add_days,
     cut_to_seconds,
@@ -24,8 +24,10 @@ from tasklane.functions.time import (
     ntz,
     parse_day,
     parse_wall_clock,
+    seconds_between,
 )
 from tasklane.operators.backlog import ACTIVE_SQL, DEFAULT_AS_OF, last_completion
+from tasklane.operators.sequence import number_within
 from tasklane.schema import NOT_STARTED, PAIR, TASK_COLUMNS, TASK_SCHEMA
 
 # The daily recurrence run happens at this wall-clock time.
@@ -327,3 +329,63 @@ FROM (SELECT *, coalesce(last_completed_at + to_days(interval_days), created_at)
 WHERE due_since <= TIMESTAMP '2024-06-30 23:00:00' - INTERVAL 7 DAY
 """
 )
+
+
+def recurrence_adherence(
+    templates: DataFrame, tasks: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Per template: occurrences kept and missed, and the longest and current streak.
+
+    An occurrence is a task row made from the template. It is kept when it was
+    completed within the template's interval after its creation, and missed
+    when that time has passed without; others are still open and do not count.
+    A streak is a run of kept occurrences with no missed one between them.
+    """
+    t = ntz(parse_wall_clock(as_of))
+    keys = ["owner_id", "request_id", "interval_days"]
+    allowed = F.col("interval_days").cast("bigint") * 86400
+    kept = is_completed() & (seconds_between(F.col("created_at"), F.col("completed_at")) <= allowed)
+    missed = ~F.coalesce(kept, F.lit(False)) & (seconds_between(F.col("created_at"), t) > allowed)
+    occurrences = (
+        tasks.where(~(is_completed() & F.col("completed_at").isNull()))
+        .select("owner_id", "request_id", "seq", "created_at", "status", "completed_at")
+        .join(templates.select(*keys).distinct(), ["owner_id", "request_id"])
+        .select(*keys, "created_at", "seq", kept.cast("int").alias("kept"), missed.cast("int").alias("missed"))
+        .where("kept = 1 OR missed = 1")
+    )
+    order = [F.col("created_at"), F.col("seq"), F.col("missed").desc()]
+    numbered = number_within(occurrences, keys, order, [day_number(F.col("created_at"))], running=["missed"])
+    streaks = numbered.groupBy(*keys, "running_missed").agg(F.coalesce(F.sum("kept"), F.lit(0)).alias("streak"))
+    totals = streaks.groupBy(*keys).agg(
+        F.sum("streak").alias("n_kept"),
+        F.max("running_missed").alias("n_missed"),
+        F.max("streak").alias("longest_streak"),
+        F.max_by("streak", "running_missed").alias("current_streak"),
+    )
+    counts = ["n_kept", "n_missed", "longest_streak", "current_streak"]
+    return templates.join(totals, keys, "left").select(
+        "owner_id", "request_id", "task", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]
+    )
+
+
+RECURRENCE_ADHERENCE_SQL = """
+WITH templates AS (SELECT *, row_number() OVER () AS template FROM todo_templates),
+judged AS (
+  SELECT p.template, t.created_at, t.seq,
+         (t.status = 'Completed' AND date_diff('microsecond', t.created_at, t.completed_at)
+            <= p.interval_days::BIGINT * 86400000000) IS TRUE AS kept,
+         date_diff('microsecond', t.created_at, TIMESTAMP '2024-06-30 23:00:00')
+            > p.interval_days::BIGINT * 86400000000 AS past
+  FROM templates p JOIN todo_tasks t ON t.owner_id = p.owner_id AND t.request_id = p.request_id
+  WHERE NOT (t.status IS NOT DISTINCT FROM 'Completed' AND t.completed_at IS NULL)),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE NOT kept) OVER (
+              PARTITION BY template ORDER BY created_at, seq, kept ROWS UNBOUNDED PRECEDING) AS run
+  FROM judged WHERE kept OR past),
+streaks AS (SELECT template, run, count(*) FILTER (WHERE kept) AS streak FROM runs GROUP BY template, run)
+SELECT owner_id, request_id, task,
+       CAST(coalesce(sum(streak), 0) AS BIGINT) AS n_kept, coalesce(max(run), 0) AS n_missed,
+       coalesce(max(streak), 0) AS longest_streak, coalesce(arg_max(streak, run), 0) AS current_streak
+FROM templates LEFT JOIN streaks USING (template)
+GROUP BY template, owner_id, request_id, task
+"""

@@ -33,6 +33,7 @@ def number_within(
     previous: Sequence[str] = (),
     order_key: Column | None = None,
     prefix: str = "prev_",
+    running: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name`` (1..n within each group, following ``order``).
 
@@ -40,7 +41,8 @@ def number_within(
     ``order`` does, leaving ties. Group columns are never null. For each
     column in ``previous``, also add ``prefix + column``: its value on the
     previous row of the group (null on the first row); ``order_key`` is then
-    the order as one ascending value.
+    the order as one ascending value. For each column in ``running``, add
+    ``running_ + column``: its sum over the group's rows up to this one.
     """
     names = [f"_bucket_{k}" for k in range(len(buckets))]
     keys = [*group_cols, *names]
@@ -48,17 +50,22 @@ def number_within(
     totals = [F.count(F.lit(1)).alias("_n")]
     if previous:
         totals.append(F.max_by(F.struct(*previous), order_key).alias("_last"))
+    totals += [F.sum(c).alias(f"_sum_{c}") for c in running]
     in_group = Window.partitionBy(*group_cols).orderBy(*names)
+    earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
     sums = dealt.groupBy(*keys).agg(*totals)
-    before = F.coalesce(F.sum("_n").over(in_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     sums = sums.select(
-        *keys, before.alias("_before"), *([F.lag("_last").over(in_group).alias("_last_before")] if previous else [])
+        *keys,
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        *([F.lag("_last").over(in_group).alias("_last_before")] if previous else []),
+        *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_sum_before_{c}") for c in running],
     )
     in_bucket = Window.partitionBy(*keys).orderBy(*order)
     numbered = dealt.select(
         "*",
         F.row_number().over(in_bucket).alias("_place"),
         *[F.lag(c).over(in_bucket).alias(f"_lag_{c}") for c in previous],
+        *[F.sum(c).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)).alias(f"_sum_{c}") for c in running],
     )
     return numbered.join(sums, keys).select(
         *df.columns,
@@ -67,6 +74,7 @@ def number_within(
             F.when(F.col("_place") == 1, F.col("_last_before").getField(c)).otherwise(F.col(f"_lag_{c}")).alias(prefix + c)
             for c in previous
         ],
+        *[(F.col(f"_sum_before_{c}") + F.coalesce(f"_sum_{c}", F.lit(0))).alias(f"running_{c}") for c in running],
     )
 
 

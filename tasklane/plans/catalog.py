@@ -10,7 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasklane.operators import backlog, insights, intake, learning, lifecycle, recurrence, reports
+from tasklane.operators import (
+    backlog,
+    insights,
+    intake,
+    learning,
+    lifecycle,
+    planning,
+    recurrence,
+    reports,
+    timesheets,
+)
 from tasklane.plans import jobs
 from tasklane.schema import ACTION_SCHEMA
 from tasklane.streaming import clicks, common, completions, picks
@@ -469,3 +479,21 @@ def run_overdue_digest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_stale_template_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return recurrence.stale_templates(_templates(spark, base_dir), _tasks(spark, base_dir))
+
+
+def run_recurrence_adherence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recurrence.recurrence_adherence(_templates(spark, base_dir), _tasks(spark, base_dir))
+
+
+def run_workload_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return planning.workload_forecast(_tasks(spark, base_dir))
+
+
+def run_timesheet_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timesheets.timesheet_corrections(_tasks(spark, base_dir), _actions(spark, base_dir))
+
+
+def run_archive_tasks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = fs.fresh_location(spark, "archive_tasks")
+    tasks = tb.table_path(base_dir, tb.TASKS)
+    return jobs.archive_tasks_job(spark, tasks, f"{root}/archive", f"{root}/tasks", backlog.DEFAULT_AS_OF)

@@ -13,21 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklane.functions.time import parse_day
-from tasklane.operators import history, insights, intake, lifecycle, recurrence, reports
+from tasklane.operators import archive, history, insights, intake, lifecycle, recurrence, reports
 from tasklane.schema import ACTION_SCHEMA, REQUEST_SCHEMA, TASK_SCHEMA
-from tasklane.sources import versioned
+from tasklane.sources import fs, versioned
 from tasklane.sources import tables as tb
 
 
+def keep_apart(path: str, *inputs: str) -> None:
+    """Refuse an output location that holds, or lies in, a table the job reads."""
+    for source in inputs:
+        if tb.same_location(source, path):
+            raise ValueError(f"refusing to write {path}: the job reads {source}")
+
+
 def write_table(df: DataFrame, path: str, *inputs: str) -> None:
     """Write a whole output table, replacing a previous run's output at ``path``.
 
     ``inputs`` are the locations the job reads; writing into one of them is
     refused, since Spark would delete the input before reading it.
     """
-    for source in inputs:
-        if tb.same_location(source, path):
-            raise ValueError(f"refusing to write {path}: the job reads {source}")
+    keep_apart(path, *inputs)
     df.write.mode("overwrite").parquet(path)
 
 
@@ -143,6 +148,31 @@ def daily_cycle_job(
     return digest.drop("digest_date")
 
 
+def archive_tasks_job(
+    spark: SparkSession,
+    tasks_path: str,
+    archive_path: str,
+    out_path: str,
+    as_of: str | _dt.datetime,
+    days: int = 90,
+) -> DataFrame:
+    """Move long-completed tasks to a monthly archive; write the others to ``out_path``.
+
+    The archive only grows, and is written first: a run that fails leaves every
+    row in the old table. Running it again adds only what the archive lacks.
+    Returns the archive.
+    """
+    keep_apart(archive_path, tasks_path, out_path)
+    keep_apart(out_path, tasks_path)
+    dated = archive.with_archive_month(tb.load_tasks(spark, tasks_path), as_of, days)
+    archived = dated.where("archive_month IS NOT NULL")
+    if fs.exists(spark, archive_path):
+        archived = archived.exceptAll(spark.read.schema(dated.schema).parquet(archive_path))
+    archived.hint("rebalance", "archive_month").write.mode("append").partitionBy("archive_month").parquet(archive_path)
+    write_table(dated.where("archive_month IS NULL").drop("archive_month"), out_path, tasks_path)
+    return spark.read.schema(dated.schema).parquet(archive_path)
+
+
 def snapshot_check_job(spark: SparkSession, tasks_path: str, out_root: str) -> DataFrame:
     """Split a snapshot into ``validated`` rows and ``quarantine`` rows with their rules."""
     checked = insights.snapshot_violations(tb.load_tasks(spark, tasks_path))
