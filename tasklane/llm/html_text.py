@@ -88,7 +88,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
                         del open_[k:]
                         break
         elif tag in _UNREAD:
-            close = re.compile(rf"</{re.escape(tag)}[^>]*(?:>|\\Z)", re.I).search(html, at)
+            close = re.compile(rf"</{re.escape(tag)}[^>]*(?:>|\Z)", re.I).search(html, at)
             at = close.end() if close else end
         elif tag == "a":
             links += 1

@@ -28,6 +28,7 @@ _MAIN = (
     "<section class='story' data-main>", "<div id='main-content' data-main>", "<div role='main' data-main>",
     "<div class='text' data-main>", "<div class='post' data-main>", "<div class='content' data-main>",
     "<div class='article' data-main>", "<div class='story-text' data-main>", "<div class='page-content body' data-main>",
+    "<div data-main>", "<section data-main>",
 )
 # Parts of a page that are not its main text; {t} is replaced by sentences.
 _REST = (
@@ -47,6 +48,8 @@ _REST = (
     "<ol class='comment-list'><li class='comment'>{t}</li><li class='comment'>{t}</li></ol>",
     "<div class='comment'><blockquote>{t}</blockquote>{t}</div>", "<div class='disqus thread'>{t}</div>", "<div class='replies'>{t}</div>",
     "<div class='disclaimer'>{t}</div>", "<div class='alert'>{t}</div>", "<div class='pagination'><ul>{l}</ul></div>",
+    "<div role='navigation'><ul>{l}</ul></div>", "<div role='banner'>{t}</div>", "<div role='contentinfo'>{t}</div>",
+    "<div role='complementary'>{t}</div>", "<div role='dialog'>{t}</div>", "<div class='legal'>{t}</div>",
 )
 
 
@@ -65,9 +68,14 @@ def labelled_pages() -> list[str]:
             inner = _text(2 + k)
             if k % 2:
                 inner = f"<h1>{_SENTENCES[k % 5]}</h1>{inner}<h2>Later</h2><ul>{_text(2, 'li')}</ul>"
+            else:
+                table = f"<table><tr>{_text(2, 'th')}</tr><tr>{_text(2, 'td')}</tr></table>"
+                inner = f"{inner}{table}<pre>{_SENTENCES[0]}</pre>"
             if shift:
                 inner += f"<blockquote>{_text(1)}</blockquote><div>{_text(1)}</div>"
-            before, inside, after = others[:third], others[third : third + 2], others[third + 2 :]
+            before, inside, after = others[:third], others[third : third + 6], others[third + 6 :]
             page = f"{''.join(before)}{opening}{inner}{''.join(inside)}{_text(1)}{closing}{''.join(after)}"
             pages.append(f"<html><body>{page}</body></html>" if shift else f"<body><div class='wrap'>{page}</div>")
+            if k % 2 == 0:  # main text straight in the body
+                pages.append(f"<html><body data-main>{''.join(before)}{inner}{''.join(after)}</body></html>")
     return pages
