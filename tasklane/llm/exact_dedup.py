@@ -93,8 +93,10 @@ def deduplicate(
         "locator",
         digest(content_of(F.col("text"))).alias("digest"),
     )
-    feed = stored(spark, keyed, "dedup-feed")
-    state = digest_state(spark, feed.inputFiles()[0].rpartition("/")[0], feed.schema, files_per_batch)
+    path = fs.fresh_location(spark, "dedup-feed")
+    keyed.write.parquet(path)
+    feed = spark.read.schema(keyed.schema).parquet(path)
+    state = digest_state(spark, path, feed.schema, files_per_batch)
     grouped = feed.join(state, "digest").select("doc_id", "best.doc_id", "group_size", "digest")
     verdict = grouped.toDF("doc_id", "keep_id", "group_size", "digest")
 
