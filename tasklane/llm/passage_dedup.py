@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, by content-defined chunking.
+"""Passages that repeat within or across documents, by content-defined chunking.
 
 A gear hash rolls over the bytes of a text and cuts it wherever the hash of
 the last 16 bytes falls under a threshold, so an insertion moves the cuts
@@ -7,9 +7,8 @@ stand. Chunks with equal digests are copies of each other. Neighbouring
 chunks that are all repeated form a span, and spans too short to be more than
 common phrases are dropped.
 
-The document with the smallest id has the original of a chunk;
-``redundant_bytes`` counts what the others could lose without losing any
-passage. What one document alone repeats is left to it.
+The first occurrence of a chunk (smallest id, then position) is the original;
+``redundant_bytes`` counts what could be deleted without losing any passage.
 Null and empty texts have no chunks; the rows repeated under one id count as
 one document; an empty table gives an empty result.
 """
@@ -55,19 +54,26 @@ def cut_points(data: bytes, mean: int = CHUNK_BYTES) -> np.ndarray:
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """doc_id, start and stop (bytes of the UTF-8 text) and digest of every chunk."""
+    """doc_id, start and stop (bytes of the UTF-8 text) and digest of every chunk.
+
+    ``again`` is true where the same text had the chunk before.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             done = 0
             for group in byte_groups(b["text"].to_pylist()):
-                digests, starts, stops, owners = [], [], [], []
+                digests, starts, stops, owners, again = [], [], [], [], []
                 for k, text in enumerate(group, done):
                     data = text.encode("utf-8", "replace")
                     if data:
                         stop = cut_points(data)
                         start = np.concatenate(([0], stop[:-1]))
-                        digests += [xxhash.xxh3_64_intdigest(data[i:j]) for i, j in zip(start.tolist(), stop.tolist())]
+                        own = [xxhash.xxh3_64_intdigest(data[i:j]) for i, j in zip(start.tolist(), stop.tolist())]
+                        later = np.ones(len(own), bool)
+                        later[np.unique(np.array(own, "u8"), return_index=True)[1]] = False
+                        digests += own
+                        again.append(later)
                         starts.append(start)
                         stops.append(stop)
                         owners.append(np.full(len(stop), k))
@@ -79,13 +85,14 @@ def chunks(docs: DataFrame) -> DataFrame:
                             pa.array(np.concatenate(starts).astype("i4")),
                             pa.array(np.concatenate(stops).astype("i4")),
                             pa.array(np.array(digests, "u8").view("i8")),
+                            pa.array(np.concatenate(again)),
                         ],
-                        ["doc_id", "start", "stop", "digest"],
+                        ["doc_id", "start", "stop", "digest", "again"],
                     )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", text_of(docs).alias("text")).mapInArrow(
-        cut, f"doc_id {id_type}, start int, stop int, digest bigint"
+        cut, f"doc_id {id_type}, start int, stop int, digest bigint, again boolean"
     )
 
 
@@ -98,20 +105,21 @@ def repeated_passages(docs: DataFrame, least_span: int = LEAST_SPAN) -> DataFram
     pieces = chunks(docs)
     # Taking extremes first, with partial results in every task, leaves only
     # repeated digests for the join; a very common chunk is one row there.
-    shared = (
+    repeated = (
         pieces.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        .where("first_id <> last_id")
-        .drop("last_id")
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.max("again").alias("within"))
+        .where("first_id <> last_id OR within")
+        .drop("last_id", "within")
     )
     in_order = Window.partitionBy("doc_id").orderBy("start")
     found = (
-        pieces.join(shared, "digest")
+        pieces.join(repeated, "digest")
         .select(
             "doc_id",
             "start",
             "stop",
             "first_id",
+            (F.col("again") | (F.col("first_id") != F.col("doc_id"))).alias("redundant"),
             F.lag("start").over(in_order).alias("start_before"),
             F.lag("stop").over(in_order).alias("stop_before"),
         )
@@ -126,7 +134,7 @@ def repeated_passages(docs: DataFrame, least_span: int = LEAST_SPAN) -> DataFram
             F.min("start").alias("start"),
             F.max("stop").alias("stop"),
             F.min("first_id").alias("first_id"),
-            F.sum(F.when(F.col("first_id") != F.col("doc_id"), size).otherwise(0)).alias("redundant"),
+            F.sum(F.when(F.col("redundant"), size).otherwise(0)).alias("redundant"),
         )
         .where(size >= least_span)
     )

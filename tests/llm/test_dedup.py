@@ -113,14 +113,24 @@ def test_shared_passages_are_found_and_others_left(spark, documents):
     texts = [fresh(80) for _ in range(30)] + [None, "", "short"]
     texts += [f"{fresh(20 + k)} {passage} {fresh(30)}" for k in range(10)]
     texts += [f"{(line := fresh(40))}\n{line}"]  # repeats only itself
-    found = passage_dedup.repeated_passages(documents(texts, "2 AS start")).collect()
-    assert {r["doc_id"] for r in found} == set(range(33, 43))
-    for r in found:
+    found = {r["doc_id"]: r for r in passage_dedup.repeated_passages(documents(texts, "2 AS start")).collect()}
+    assert set(found) == set(range(33, 44))
+    own = found.pop(43)
+    assert own["repeated_bytes"] == 2 * own["redundant_bytes"] > 1.5 * len(line)
+    assert {s["first_id"] for s in own["spans"]} == {43}
+    for r in found.values():
         at = texts[r["doc_id"]].index(passage)
         assert all(at - 30 <= s["start"] and s["stop"] <= at + len(passage) + 30 for s in r["spans"])
         assert (r["redundant_bytes"] < 50) == (r["doc_id"] == 33)
 
 
+def test_rows_repeated_under_one_id_are_no_repeat(spark, documents):
+    text = " ".join(map(str, range(1000, 1100)))
+    assert passage_dedup.repeated_passages(documents([(1, text), (1, text)])).count() == 0
+    twice = passage_dedup.repeated_passages(documents([(1, f"{text}\n{text}")] * 2)).collect()
+    assert len(twice) == 1 and abs(twice[0]["redundant_bytes"] - len(text)) < 50
+
+
 def test_insertions_move_only_the_chunks_around_them():
     data = np.random.default_rng(2).integers(97, 123, 5000, dtype="u1").tobytes()
 
