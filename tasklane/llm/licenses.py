@@ -72,12 +72,13 @@ def _identifier(token: str) -> str | None:
     return next((label for prefix, label in IDENTIFIERS.items() if re.match(rf"{prefix}(?![a-z])", low)), None)
 
 
-def evaluate(expression: str) -> tuple[set[str], float] | None:
-    """Labels named by a licence expression, and how freely it allows reuse (0 to 1).
+def evaluate(text: str, at: int = 0) -> tuple[set[str], float] | None:
+    """Labels named by the licence expression at a place of a text, and how freely it allows reuse (0 to 1).
 
     ``or`` lets the reader choose the freest side, ``and`` binds to the
     strictest, and the exception after ``with`` only loosens the licence
-    before it. Reading stops where the expression does; None if it is none.
+    before it. Reading stops where the expression does, at the end of its line
+    at the latest; None if it is none.
     """
     output: list[tuple[set[str], float]] = []
     operators: list[str] = []
@@ -87,8 +88,8 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
         (right, r), (left, l) = output.pop(), output.pop()
         output.append((left, l) if op == "with" else (left | right, max(l, r) if op == "or" else min(l, r)))
 
-    at, operand_next, depth = 0, True, 0
-    while m := _TOKEN.match(expression, at):
+    operand_next, depth = True, 0
+    while m := _TOKEN.match(text, at):
         token = m[1]
         op = token.lower() if token.lower() in _PRECEDENCE else None
         if operand_next:
@@ -155,7 +156,7 @@ def scan(text: str) -> tuple[int, int, int | None, int | None, set[str], set[str
             base.add(label)
     low = text.encode("utf-8", "replace").lower().decode() if ":" in text else ""
     for end, _ in tags.iter(low):
-        if found := evaluate(low[end + 1 : end + 300].split("\n", 1)[0]):
+        if found := evaluate(low, end + 1):
             labels |= found[0]
             score = 1.0
     score = max(score, 0.9 if base else 0.6 if labels else 0.0)
