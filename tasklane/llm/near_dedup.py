@@ -8,7 +8,9 @@ is one group.
 Equal fingerprints are merged first, so copies cost nothing. If two
 fingerprints differ in at most ``max_bits`` bits, one of ``max_bits + 1``
 blocks of their bits is equal in both; each fingerprint therefore meets its
-partners in the group of some block. Within a task the groups are sorted by
+partners in the group of some block. The same holds for the bits outside the
+block, so a group too large for one task is split by blocks of those, again
+and again if need be. Within a task the groups are sorted by
 Gray rank, which puts alike fingerprints side by side. Bits that neighbours
 share are factored out into upper nodes, level by level, and a search walks
 down from the top, adding up differences and dropping a whole node once they
@@ -22,6 +24,7 @@ id are one document; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -42,6 +45,8 @@ FAN_OUT = 8
 # Groups up to this size are searched together, larger ones one by one.
 SMALL_GROUP = 64
 ROWS_A_TASK = 2_000_000
+# Larger groups are split; at least 2 ** max_bits, as so few have no bits left to split by.
+LARGEST_GROUP = 200_000
 
 
 def shingle_hashes(text: str, words: int) -> list[int]:
@@ -196,30 +201,57 @@ def _links_in_large(values: np.ndarray, limit: int, step: int = 1024) -> np.ndar
     return root
 
 
-def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, tasks: int = 12) -> DataFrame:
+def finer_masks(mask: int, max_bits: int) -> list[int]:
+    """``mask``, a signed 64-bit number, with each of ``max_bits + 1`` blocks of its clear bits set."""
+    clear = [b for b in range(64) if not mask >> b & 1]
+    blocks = np.array_split(np.array(clear, "u8"), max_bits + 1)
+    return [mask | int(np.bitwise_or.reduce(np.uint64(1) << b).astype("i8")) for b in blocks]
+
+
+def grouped(distinct: DataFrame, max_bits: int, largest: int) -> DataFrame:
+    """fingerprint and mask: those equal in the bits of a mask are one group.
+
+    Any two fingerprints within ``max_bits`` of each other share a group, and
+    no group has more than ``largest`` rows.
+    """
+    block = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("block")
+    masks = F.array(*map(F.lit, finer_masks(0, max_bits)))
+    rows = distinct.select("fingerprint", F.explode(masks.cast("array<bigint>")).alias("mask"))
+    done = []
+    while large := rows.groupBy("mask", block).count().where(F.col("count") > largest).collect():
+        split = F.broadcast(
+            distinct.sparkSession.createDataFrame(
+                [(r["mask"], r["block"], finer_masks(r["mask"], max_bits)) for r in large],
+                "mask bigint, block bigint, finer array<bigint>",
+            )
+        )
+        rows = rows.select("fingerprint", "mask", block)
+        done.append(rows.join(split, ["mask", "block"], "left_anti").select("fingerprint", "mask"))
+        rows = rows.join(split, ["mask", "block"]).select("fingerprint", F.explode("finer").alias("mask"))
+    return reduce(DataFrame.union, done, rows)
+
+
+def fingerprint_links(
+    distinct: DataFrame, max_bits: int = MAX_BITS, tasks: int = 12, largest: int = LARGEST_GROUP
+) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``max_bits`` of each other."""
-    blocks = max_bits + 1
-    width = 64 // blocks
-    turned = F.explode(F.array(*[F.lit(width * k) for k in range(blocks)])).alias("turn")
-    rows = distinct.select("fingerprint", turned).withColumn(
-        "value", F.expr("shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, 64 - turn)")
-    )
-    dealt = rows.repartition(tasks, "turn", F.shiftrightunsigned("value", 64 - width))
+    rows = grouped(distinct, max_bits, largest)
+    dealt = rows.repartition(tasks, "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = [(b["turn"].to_numpy(), b["value"].to_numpy()) for b in batches if len(b)]
+        table = [(b["mask"].to_numpy(), b["fingerprint"].to_numpy()) for b in batches if len(b)]
         if not table:
             return
-        turn, value = np.concatenate([t for t, _ in table]), np.concatenate([v for _, v in table]).view("u8")
-        order = np.lexsort((gray_rank(value), turn))
-        turn, value = turn[order].astype("u8"), value[order]
-        group = np.cumsum(np.concatenate(([0], (np.diff(value >> np.uint64(64 - width)) != 0) | (np.diff(turn) != 0))))
+        mask, value = (np.concatenate(c).view("u8") for c in zip(*table))
+        order = np.lexsort((gray_rank(value), value & mask, mask))
+        mask, value = mask[order], value[order]
+        group = np.cumsum(np.concatenate(([0], (np.diff(value & mask) != 0) | (np.diff(mask) != 0))))
         root = links_within(value, group, max_bits)
         linked = np.flatnonzero(root != np.arange(len(root)))
-        plain = np.where(turn > 0, (value >> turn) | (value << ((np.uint64(64) - turn) % np.uint64(64))), value).view("i8")
-        yield pa.RecordBatch.from_arrays([pa.array(plain[linked]), pa.array(plain[root[linked]])], ["a", "b"])
+        value = value.view("i8")
+        yield pa.RecordBatch.from_arrays([pa.array(value[linked]), pa.array(value[root[linked]])], ["a", "b"])
 
-    return dealt.select("turn", "value").mapInArrow(link, "a bigint, b bigint")
+    return dealt.mapInArrow(link, "a bigint, b bigint")
 
 
 def near_groups(

@@ -94,6 +94,29 @@ def test_gray_index_finds_every_pair():
     assert set(zip(query.tolist(), found.tolist())) == set(map(tuple, want.tolist()))
 
 
+def test_large_groups_are_split_and_keep_every_link(spark):
+    rng = np.random.default_rng(3)
+    values = np.repeat(rng.integers(0, 2**40, 150, dtype="u8"), 4)  # all alike in their upper 24 bits
+    for _ in range(3):
+        values = values ^ (np.uint64(1) << rng.integers(0, 64, 600).astype("u8"))
+    values = np.unique(values)
+    distinct = spark.createDataFrame([(v,) for v in values.view("i8").tolist()], "fingerprint long")
+    groups = near_dedup.grouped(distinct, 3, 20).collect()
+    members = defaultdict(set)
+    for r in groups:
+        members[r["mask"], r["fingerprint"] & r["mask"]].add(r["fingerprint"] % 2**64)
+    assert max(map(len, members.values())) <= 20
+    near = np.argwhere(np.bitwise_count(values[:, None] ^ values[None, :]) <= 3)
+    pairs = {(int(values[a]), int(values[b])) for a, b in near if a < b}
+    assert pairs and all(any({a, b} <= m for m in members.values()) for a, b in pairs)
+
+    def roots(largest):
+        links = near_dedup.fingerprint_links(distinct, 3, 4, largest)
+        return {r["node"]: r["root"] for r in connected(spark, links).collect()}
+
+    assert roots(20) == roots(10_000)
+
+
 def test_components_of_chains_and_hubs(spark):
     chain = [(k, k + 1) for k in range(50)]
     hub = [(1000, k) for k in range(1001, 1200)] + [(1500, 1199), (7, 7)]
