@@ -97,13 +97,14 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame, per_language: int = TRAINING_TEXTS) -> dict[str, np.ndarray]:
     """Prototypes from rows with ``text`` and ``lang``; rows without either are left out.
 
-    Of larger languages about ``per_language`` texts are used, so what the
-    driver receives does not grow with the corpus.
+    Each text counts once, however many copies it has. Of larger languages
+    about ``per_language`` texts are used.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    share = rows.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share"))
+    texts = rows.select("lang", F.xxhash64("text")).distinct()
+    share = texts.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share"))
     chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003
-    sample = rows.join(F.broadcast(share), "lang").where(chosen).select("text", "lang").repartition(12)
+    sample = rows.join(F.broadcast(share), "lang").where(chosen).select("text", "lang").distinct().repartition(12)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
