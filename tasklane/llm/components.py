@@ -1,7 +1,8 @@
-"""Connected components of a graph whose edges are a distributed table."""
+"""Connected components of a graph whose edges are a distributed table, or fit in one task."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +39,15 @@ def connected(spark: SparkSession, edges: DataFrame) -> DataFrame:
         if now == shape:
             return edges.toDF("node", "root").union(edges.select("v", "v").distinct())
         shape = now
+
+
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the sets of ``a`` and ``b``; ``root`` names the smallest member of each set."""
+    while len(a):
+        a, b = root[a], root[b]
+        apart = a != b
+        a, b = np.maximum(a, b)[apart], np.minimum(a, b)[apart]
+        np.minimum.at(root, a, b)
+        while (up := root[root] != root).any():
+            root[up] = root[root[up]]
+    return root

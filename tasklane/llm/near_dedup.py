@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasklane.llm.components import connected
+from tasklane.llm.components import connected, merge_roots
 from tasklane.llm.encoding import byte_groups
 from tasklane.llm.tables import stored, text_of, without
 from tasklane.llm.words import spaced_words
@@ -147,18 +147,6 @@ class GrayIndex:
         return query, node
 
 
-def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Join the sets of ``a`` and ``b``; ``root`` names the smallest member of each set."""
-    while len(a):
-        a, b = root[a], root[b]
-        apart = a != b
-        a, b = np.maximum(a, b)[apart], np.minimum(a, b)[apart]
-        np.minimum.at(root, a, b)
-        while (up := root[root] != root).any():
-            root[up] = root[root[up]]
-    return root
-
-
 def links_within(values: np.ndarray, group: np.ndarray, limit: int) -> np.ndarray:
     """For each fingerprint, the position of a representative it is linked to.
 
@@ -176,7 +164,7 @@ def links_within(values: np.ndarray, group: np.ndarray, limit: int) -> np.ndarra
             at = at[small[at]]
             _, own = np.unique(group[at], return_inverse=True)
             query, found = GrayIndex(values[at], own).near(values[at], own, limit)
-            root = _merge(root, at[query], at[found])
+            root = merge_roots(root, at[query], at[found])
     for start, size in zip(opens[sizes > SMALL_GROUP].tolist(), sizes[sizes > SMALL_GROUP].tolist()):
         root[start : start + size] = start + _links_in_large(values[start : start + size], limit)
     return root
@@ -197,7 +185,7 @@ def _links_in_large(values: np.ndarray, limit: int, step: int = 1024) -> np.ndar
 
         part = values[start : start + step]
         query, found = index.near(part, np.zeros(len(part), "i8"), limit, alike)
-        root = _merge(root.copy(), start + query, found)
+        root = merge_roots(root.copy(), start + query, found)
     return root
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tasklane.llm import (
     decontaminate,
     exact_dedup,
+    fill_in_middle,
     html_text,
     language,
     licenses,
@@ -20,6 +21,8 @@ from tasklane.llm import (
     packing,
     passage_dedup,
     secret_scan,
+    shingle_join,
+    source_divergence,
     token_counts,
 )
 from tasklane.llm.tables import read
@@ -110,3 +113,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document stands in the training sequences."""
     return packing.pack(spark, read(spark, folder, "documents"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that mark each source."""
+    return source_divergence.audit_sources(spark, read(spark, folder, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents rewritten to fill in their middle, as digests, with those of the texts restored from them."""
+    text, form = F.col("text"), F.col("form")
+    return fill_in_middle.fill_in_middle(read(spark, folder, "documents")).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(text, 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(text, form), 256).alias("restored_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document the group of those that share nearly all of its word triples."""
+    return shingle_join.similar_groups(spark, read(spark, folder, "documents"))
