@@ -1,23 +1,26 @@
-"""Token ids of whole texts from a public tokenizer, one cached unit at a time.
+"""Token ids of whole texts from a public tokenizer file.
 
-A byte-level BPE never merges across the start of a run of white space, so a
-text may be cut there without changing its ids. Natural text repeats the
-units between such cuts over and over: each distinct unit is encoded once by
-the tokenizer library and then looked up.
+The file is a byte-level BPE as JSON whose ids follow the order of its merges.
+Its vocabulary is then a table of ranks, which a fast encoder applies to whole
+texts with the same ids as the file's own library. Special strings inside a
+text become their special ids, as that library does by default.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections import ChainMap
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-_CUT = "\x00"
-_UNUSUAL = re.compile(r"\s\s|\x00")
-_BEFORE_SPACE = re.compile(r"(?<!\s)(?=\s)")
+# How the tokenizer splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# No token spans the start of a run of white space.
+_SAFE_CUT = re.compile(r"(?<!\s)(?=\s)")
+# Characters encoded in one call, about.
+LONGEST = 1_000_000
 
 
 def tokenizer_path(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -25,50 +28,48 @@ def tokenizer_path(path: str | None = None, name: str = "byte_bpe_50k.json") ->
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def units(text: str) -> list[str]:
-    """Cut a text where no token can span; joined, the units give the text."""
-    if _UNUSUAL.search(text):
-        return _BEFORE_SPACE.split(text)
-    return text.replace(" ", _CUT + " ").split(_CUT)
-
-
-class UnitEncoder(dict):
-    """Maps a unit to its ids as little-endian unsigned 32-bit bytes.
-
-    The cache is emptied once it holds ``max_units``; units longer than
-    ``longest`` characters are never kept. Both bound its memory.
-    """
-
-    def __init__(self, path: str, max_units: int = 1_000_000, longest: int = 64):
-        from tokenizers import Tokenizer
-
-        super().__init__({"": b""})
-        self.tokenizer = Tokenizer.from_file(path)
-        self.max_units, self.longest = max_units, longest
-
-    def encode_all(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of many whole texts, each new unit encoded once in a shared call."""
-        cut = [units(x) for x in texts]
-        if len(self) > self.max_units:
-            self.clear()
-        known = self
-        new = list(set().union(*cut).difference(self))
-        if new:
-            found = dict(zip(new, self._encode_units(new)))
-            self.update((k, v) for k, v in found.items() if len(k) <= self.longest)
-            if any(len(k) > self.longest for k in new):
-                known = ChainMap(self, found)
-        return [b"".join(map(known.__getitem__, x)) for x in cut]
-
-    def _encode_units(self, new: list[str]) -> list[bytes]:
-        e = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(e.ids, "<u4")
-        ends = np.searchsorted(np.array(e.word_ids, "i8"), np.arange(len(new)), "right") * 4
-        flat, start, out = ids.tobytes(), 0, []
-        for end in ends.tolist():
-            out.append(flat[start:end])
-            start = end
-        return out
+def _letters() -> dict[str, int]:
+    """The printable character that stands for each byte in the vocabulary."""
+    plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
+class TextEncoder:
+    """Encodes whole texts as little-endian unsigned 32-bit ids."""
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        vocabulary, split = spec["model"].get("vocab"), spec["pre_tokenizer"] or {}
+        merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["model"].get("merges", [])]
+        if split.get("type") != "ByteLevel" or split.get("add_prefix_space") or spec["normalizer"] or merged != sorted(merged):
+            raise ValueError(f"{path} is not a byte-level BPE with ids in the order of its merges")
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        letters = _letters()
+        ranks = {bytes(map(letters.__getitem__, t)): k for t, k in vocabulary.items() if t not in special}
+        self.path = path
+        self.encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of one text; a long one is encoded in parts that no token spans."""
+        parts, start = [], 0
+        while len(text) - start > LONGEST and (cut := _SAFE_CUT.search(text, start + LONGEST)):
+            parts.append(text[start : cut.start()])
+            start = cut.start()
+        parts.append(text[start:] if start else text)
+        found = [self._encode_part(p) for p in parts]
+        return (np.concatenate(found) if len(found) > 1 else found[0]).astype("<u4", copy=False)
+
+    def _encode_part(self, text: str) -> np.ndarray:
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # the split pattern gives up on a very long run of white space
+            from tokenizers import Tokenizer
+
+            return np.array(Tokenizer.from_file(self.path).encode(text, add_special_tokens=False).ids, "<u4")
 
 
 def byte_groups(texts: Sequence[str], limit: int = 1_000_000) -> Iterator[list[str]]:
@@ -85,12 +86,11 @@ def byte_groups(texts: Sequence[str], limit: int = 1_000_000) -> Iterator[list[s
         yield group
 
 
-_encoders: dict[str, UnitEncoder] = {}
+_encoders: dict[str, TextEncoder] = {}
 
 
-def encoder(path: str) -> UnitEncoder:
+def encoder(path: str) -> TextEncoder:
     """The encoder of this Python worker, kept between batches and tasks."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if path not in _encoders:
-        _encoders[path] = UnitEncoder(path)
+        _encoders[path] = TextEncoder(path)
     return _encoders[path]

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tasklane.llm.encoding import byte_groups, encoder, tokenizer_path
+from tasklane.llm.encoding import encoder, tokenizer_path
 from tasklane.llm.tables import stored, text_of
 
 END_ID = 2
@@ -209,12 +209,11 @@ def cut_pieces(docs: DataFrame, tokenizer: str | None, capacity: int) -> DataFra
     end = END_ID.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_path(tokenizer)).encode_all
+        encode = encoder(tokenizer_path(tokenizer)).encode
         for b in batches:
             rows = []
-            texts = (ids for group in byte_groups(b["text"].to_pylist(), 4_000_000) for ids in encode(group))
-            for row, ids in enumerate(texts):
-                ids = memoryview(ids + end)
+            for row, text in enumerate(b["text"]):
+                ids = memoryview(encode(text.as_py()).tobytes() + end)
                 n = len(ids) // 4
                 start, stop, piece = 0, (n - 1) % capacity + 1, 0
                 while start < n:

@@ -48,6 +48,8 @@ PARTS_A_SPARE = 10
 # Shingles of a cluster compared in one task, and sets shown to each block of a larger one, about.
 BLOCK_SHINGLES = 1_000_000
 SHOWN_SETS = 16
+# Ids of clustered documents sent to all executors, at most: some 50 MB.
+BROADCAST_IDS = 2_000_000
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -259,6 +261,9 @@ def similar_groups(
         "clusters",
     )
     texts = docs.select("doc_id", text_of(docs).alias("text"))
+    ids = members.select(F.col("set_id").alias("doc_id"))
+    if ids.count() <= BROADCAST_IDS:  # leave other texts out before any is shuffled
+        texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     shown = F.pmod(F.xxhash64("set_id", F.lit(1)), "sets") < SHOWN_SETS
     dealt = members.select(
