@@ -38,6 +38,8 @@ _LABEL = re.compile(r"\bdata-(main|rest)\b")
 _WORD = re.compile(r"[a-z]+")
 # Elements whose content is never page text.
 _UNREAD = {"script", "style", "noscript", "template", "title", "textarea", "select", "button", "svg", "iframe", "object"}
+# Of these, the ones that hold characters only, to the end of the page if they are never closed.
+_RAW = {"script", "style"}
 # Elements that are part of the text around them.
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark meter output q ruby rt"
@@ -58,6 +60,19 @@ class Element:
     linked: int = 0  # of these, inside links
 
 
+def _after_unread(html: str, tag: str, at: int) -> int:
+    """Where the content of an unread element ends; ``at`` itself if it is never closed."""
+    depth = 1
+    for m in re.compile(rf"<(/?){re.escape(tag)}(?![\w-])[^>]*(?:>|\Z)", re.I).finditer(html, at):
+        if m[1]:
+            depth -= 1
+        elif tag not in _RAW and not m[0].endswith("/>"):
+            depth += 1
+        if not depth:
+            return m.end()
+    return len(html) if tag in _RAW else at
+
+
 def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """Block elements, parents first, and the texts in page order with their element."""
     elements, texts, open_ = [Element("", -1)], [], [0]
@@ -66,7 +81,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
         m = _MARKUP.search(html, at)
         stop = m.start() if m else end
         if stop > at:
-            text = html[at:stop]
+            text = unescape(html[at:stop])
             texts.append((open_[-1], text))
             if n := len(text.strip()):
                 e = elements[open_[-1]]
@@ -88,8 +103,8 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
                         del open_[k:]
                         break
         elif tag in _UNREAD:
-            close = re.compile(rf"</{re.escape(tag)}[^>]*(?:>|\Z)", re.I).search(html, at)
-            at = close.end() if close else end
+            if tag in _RAW or not m[3].endswith("/"):
+                at = _after_unread(html, tag, at)
         elif tag == "a":
             links += 1
         elif tag not in _INLINE:
@@ -154,7 +169,7 @@ class PageModel:
     def text(self, html: str) -> str:
         elements, texts = parse(html)
         main = [x > 0 for x in self.marginals(elements)]
-        return " ".join(unescape("".join(t if main[k] else " " for k, t in texts)).split())
+        return " ".join("".join(t if main[k] else " " for k, t in texts).split())
 
 
 def train(pages: list[str], rounds: int = 60, rate: float = 0.3) -> PageModel:
