@@ -237,14 +237,12 @@ def similar_groups(
 ) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest id of its group."""
     described = stored(spark, describe(docs, words, percent), "shingle-sets")
-    sets = stored(
-        spark,
-        described.where("n_shingles > 0")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("set_id"), F.first("n_shingles").alias("n"), F.first("signatures").alias("signatures")),
-        "distinct-sets",
+    copies = described.where("n_shingles > 0").groupBy("digest")
+    sets = stored(spark, copies.agg(F.min("doc_id").alias("set_id"), F.first("n_shingles").alias("n")), "distinct-sets")
+    # Used twice below, from one shuffle.
+    signed = copies.agg(F.min("doc_id").alias("set_id"), F.first("signatures").alias("signatures")).select(
+        "set_id", F.explode("signatures").alias("signature")
     )
-    signed = sets.select("set_id", F.explode("signatures").alias("signature"))
     shared = signed.groupBy("signature").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
     alike = signed.join(shared.where("least < most"), "signature").select("set_id", "least")
     clusters = connected(spark, alike).toDF("set_id", "cluster")
