@@ -149,9 +149,16 @@ WHERE rank <= 9
 
 
 def ranked_for_picks(tasks: DataFrame, picks: DataFrame) -> DataFrame:
-    """The ranked lists of the owners that picked something."""
-    pickers = picks.select("owner_id").distinct()
-    return rank_tasks(tasks.join(pickers, "owner_id", "left_semi"))
+    """Every active row that a pick may mean, with its rank.
+
+    Nearly all picks fall into the short list on screen, whose rows are found
+    without ranking whole lists. Only owners with a pick beyond it have the
+    rest of their list ranked.
+    """
+    beyond = picks.where(F.col("idx") >= LIST_SIZE).select("owner_id").distinct()
+    listed = top_within(active_tasks(tasks), ["owner_id"], list_order(), LIST_SIZE, "rank")
+    rest = rank_tasks(tasks.join(beyond, "owner_id", "left_semi")).where(F.col("rank") > LIST_SIZE)
+    return listed.unionByName(rest)
 
 
 def task_at_rank(tasks: DataFrame, picks: DataFrame) -> DataFrame:

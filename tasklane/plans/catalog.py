@@ -464,9 +464,7 @@ def run_stream_pick_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_stream_daily_completions(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "completions_stream")
     common.run_until_done(completions.start_daily_completions(spark, tb.table_path(base_dir, tb.TASKS), out, ck))
-    # The stored table is the whole input: close the windows still open.
-    completions.flush_open_windows(spark, out)
-    return completions.daily_completions(spark, out)
+    return completions.daily_completions(spark, out, input_ended=True)
 
 
 def run_weekly_review(spark: SparkSession, base_dir: str) -> DataFrame:

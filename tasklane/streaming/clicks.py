@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     BooleanType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -29,7 +28,6 @@ from tasklane.streaming.common import (
 )
 
 CLICK_COLUMNS = lifecycle.CLICK_COLUMNS
-LOG_SCHEMA = StructType([*ACTION_SCHEMA.fields, StructField("bucket", IntegerType())])
 STATE_SCHEMA = StructType(
     [
         StructField("owner_id", LongType()),
@@ -138,17 +136,17 @@ def start_task_state(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    buckets: int = 64,
 ) -> StreamingQuery:
     """Keep task state current as clicks stream in against a fixed snapshot.
 
-    Each micro-batch appends its clicks to a click log, then replays the
-    whole logged history of just the pairs it touched - so a click that
-    arrives after later-stamped clicks of its pair still takes its place in
-    (ts, action_id) order, and repeats collapse by ``action_id``. The new
-    per-pair state and the updated task rows are written per batch. The log
-    is partitioned into ``buckets`` by a hash of the pair, so a batch reads
-    back only the buckets its pairs fall in.
+    The clicks of every pair are kept as state of the stream, repeats merged.
+    A micro-batch gets them back for just the pairs it touches and replays
+    them, so a click that arrives after later-stamped clicks of its pair still
+    takes its place in (ts, action_id) order, and no batch reads what earlier
+    ones wrote. The new per-pair state and the updated task rows are written
+    per batch. State grows with the number of distinct clicks: use the RocksDB
+    state store at scale.
+
     The state belongs to one snapshot and one output folder, named in a file
     beside the checkpoint; a checkpoint that has seen another is refused,
     since its clicks would be missing.
@@ -164,27 +162,18 @@ def start_task_state(
         fs.write_text(spark, marker, identity)
     snapshot = load_tasks(spark, snapshot_path)
     clicks = read_file_stream(spark, source, ACTION_SCHEMA, max_files_per_trigger)
-    log_root, state_root, rows_root = f"{out_root}/clicks", f"{out_root}/pair_state", f"{out_root}/rows"
+    click = F.struct(*[c for c in CLICK_COLUMNS if c not in PAIR])
+    held = clicks.groupBy(*PAIR).agg(F.collect_set(click).alias("clicks"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64(*PAIR), F.lit(buckets))
-        keyed = batch.withColumn("bucket", bucket)
-        keyed.write.mode("overwrite").partitionBy("bucket").parquet(f"{log_root}/{BATCH}={batch_id}")
-        touched = batch.select(*PAIR).distinct()
-        hit = [r[0] for r in keyed.select("bucket").distinct().collect()]
-        logged = read_batches(spark, log_root, LOG_SCHEMA, upto=batch_id)
-        history = (
-            logged.where(F.col("bucket").isin(*hit))
-            .drop(BATCH, "bucket")
-            .join(touched, PAIR, "left_semi")
-        )
-        own = snapshot.join(touched, PAIR, "left_semi")
-        updates = lifecycle.replay_updates(own, history)
-        write_batch(updates, state_root, batch_id)
-        rows = lifecycle.apply_pair_updates(own, updates)
-        write_batch(rows, rows_root, batch_id)
-
-    return start(clicks, checkpoint, trigger, foreach_batch=write)
+        batch = batch.persist()  # the state is read once, however often the replay looks at it
+        own = snapshot.join(batch.select(*PAIR), PAIR, "left_semi")
+        write_batch(lifecycle.replay_updates(own, batch.select(*PAIR, F.inline("clicks"))), f"{out_root}/pair_state", batch_id)
+        updates = spark.read.schema(STATE_SCHEMA).parquet(f"{out_root}/pair_state/{BATCH}={batch_id}")
+        write_batch(lifecycle.apply_pair_updates(own, updates), f"{out_root}/rows", batch_id)
+        batch.unpersist()
+
+    return start(held, checkpoint, trigger, foreach_batch=write, output_mode="update")
 
 
 def task_state(spark: SparkSession, snapshot_path: str, out_root: str) -> DataFrame:

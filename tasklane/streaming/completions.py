@@ -1,43 +1,27 @@
-"""Daily completions by 23:00-to-23:00 windows, emitted as each window closes."""
+"""Daily completions by 23:00-to-23:00 windows, shown as each window closes."""
 
 from __future__ import annotations
 
-import datetime as _dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tasklane.functions.order import list_buckets, list_order
-from tasklane.functions.time import add_hours
-from tasklane.operators.sequence import number_within
+from tasklane.functions.order import list_order
+from tasklane.functions.time import add_hours, epoch, event_time
 from tasklane.schema import COMPLETED, TASK_SCHEMA
-from tasklane.sources import fs
 from tasklane.streaming.common import BATCH, read_batches, read_file_stream, start, write_batch
 
-_FIELDS = ["owner_id", "request_id", "seq", "task", "priority", "due_at", "completed_at"]
-OUT_COLUMNS = ["owner_id", "window_end", "rank", "request_id", "seq", "task", "priority", "due_at", "completed_at"]
-
-
-def window_end(completed_at) -> F.Column:
-    """End of the window [D-1 23:00, D 23:00) holding a completion: D at 23:00."""
-    day = add_hours(completed_at, 1.0).cast("date")
-    return add_hours(day.cast("timestamp_ntz"), 23.0)
-
-
+_TASK = ["request_id", "seq", "task", "priority", "due_at", "completed_at"]
+OUT_COLUMNS = ["owner_id", "window_end", "rank", *_TASK]
 OUT_SCHEMA = (
     "owner_id bigint, window_end timestamp_ntz, rank int, request_id bigint, seq bigint, "
-    "task string, priority int, due_at timestamp_ntz, completed_at timestamp_ntz, window_date date"
+    "task string, priority int, due_at timestamp_ntz, completed_at timestamp_ntz"
 )
 
 
-def _emit(spark: SparkSession, staged: DataFrame, ends: DataFrame, out_path: str) -> None:
-    """Rank and (re)write the given windows, one output partition per window day."""
-    rows = staged.join(ends, "window_end", "left_semi").select(*_FIELDS, "window_end")
-    ranked = number_within(rows, ["owner_id", "window_end"], list_order(), list_buckets())
-    ranked.select(*OUT_COLUMNS, F.col("window_end").cast("date").alias("window_date")).write.mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").partitionBy("window_date").parquet(out_path)
+def day_window(completed_at: Column) -> Column:
+    """The window [D-1 23:00, D 23:00) of a completion, in wall-clock time."""
+    return F.window(event_time(completed_at), "24 hours", startTime="23 hours")
 
 
 def start_daily_completions(
@@ -47,71 +31,53 @@ def start_daily_completions(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    delay_hours: float = 2.0,
+    keep: str | None = None,
 ) -> StreamingQuery:
-    """Stream completed task rows into per-window ranked lists.
-
-    Rows are staged per micro-batch. The watermark is the latest completion
-    seen minus ``delay_hours``; a window is emitted (ranked, one output
-    partition per window) once its end passes the watermark, and re-emitted
-    whole if a late row for it arrives later. Everything is derived from the
-    staged rows, so a re-run batch rewrites the same partitions.
+    """Stream completed task rows into ranked lists, one for each owner and window.
+
+    The rows of every window are kept as state of the stream. A micro-batch
+    gets back just the windows it adds rows to, whole, and writes them ranked;
+    :func:`daily_completions` shows the latest version of those that have
+    closed. So a late row still takes its place, and no batch reads what
+    earlier ones wrote. With ``keep`` set, the state of a window is dropped once
+    completions that much later have been seen, and so are rows that come later.
     """
     rows = (
         read_file_stream(spark, source, TASK_SCHEMA, max_files_per_trigger)
         .where((F.col("status") == F.lit(COMPLETED)) & F.col("completed_at").isNotNull())
-        .select(*_FIELDS)
-        .withColumn("window_end", window_end(F.col("completed_at")))
+        .select("owner_id", *_TASK)
     )
-    staging, out_path = f"{out_root}/staging", f"{out_root}/windows"
+    window = day_window(F.col("completed_at"))
+    if keep is not None:
+        rows = rows.withColumn("_event", event_time(F.col("completed_at"))).withWatermark("_event", keep)
+        window = F.window("_event", "24 hours", startTime="23 hours")
+    held = rows.groupBy("owner_id", window.alias("window")).agg(F.collect_list(F.struct(*_TASK)).alias("tasks"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, staging, batch_id)
-        staged = read_batches(spark, staging, upto=batch_id)
-        lag = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_hours * 3600))
-        marks = staged.agg(
-            (F.max("completed_at") - lag).alias("now"),
-            (F.max(F.when(F.col(BATCH) < batch_id, F.col("completed_at"))) - lag).alias("before"),
-        ).first()
-        now, before = marks["now"], marks["before"]
-        if now is None:
-            return
-        closed = F.col("window_end") <= F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
-        newly = F.lit(True) if before is None else (
-            F.col("window_end") > F.lit(before.isoformat(sep=" ")).cast("timestamp_ntz")
-        )
-        touched = batch.select("window_end").distinct()
-        ends = (
-            staged.select("window_end").distinct().where(closed & newly)
-            .unionByName(touched.where(closed))
-            .distinct()
-        )
-        _emit(spark, staged, ends, out_path)
-
-    return start(rows, checkpoint, trigger, foreach_batch=write)
-
-
-def flush_open_windows(spark: SparkSession, out_root: str) -> None:
-    """Emit every window not emitted yet, once the input is known to be complete."""
-    staged = read_batches(spark, f"{out_root}/staging")
-    if staged is None:
-        return
-    emitted = [
-        _dt.date.fromisoformat(n.split("=", 1)[1])
-        for n in fs.list_children(spark, f"{out_root}/windows")
-        if n.startswith("window_date=")
-    ]
-    ends = staged.select("window_end").distinct()
-    if emitted:
-        ends = ends.where(~F.col("window_end").cast("date").isin(*emitted))
-    _emit(spark, staged, ends, f"{out_root}/windows")
-
-
-def daily_completions(spark: SparkSession, out_root: str) -> DataFrame:
-    out = f"{out_root}/windows"
-    if not fs.exists(spark, out):
-        return spark.createDataFrame([], OUT_SCHEMA).select(*OUT_COLUMNS)
-    return spark.read.schema(OUT_SCHEMA).parquet(out).select(*OUT_COLUMNS)
+        end = epoch() + F.make_dt_interval(secs=F.unix_seconds(F.col("window.end")).cast("decimal(18,6)"))
+        order = Window.partitionBy("owner_id", "window_end").orderBy(*list_order())
+        listed = batch.select("owner_id", end.alias("window_end"), F.inline("tasks"))
+        write_batch(listed.withColumn("rank", F.row_number().over(order)).select(*OUT_COLUMNS), out_root, batch_id)
+
+    return start(held, checkpoint, trigger, foreach_batch=write, output_mode="update")
+
+
+def daily_completions(
+    spark: SparkSession, out_root: str, delay_hours: float = 2.0, input_ended: bool = False
+) -> DataFrame:
+    """The ranked completions of every closed window.
+
+    A window closes once a completion ``delay_hours`` past its end has been
+    seen, or when the input is known to have ended.
+    """
+    listed = read_batches(spark, out_root, spark.createDataFrame([], OUT_SCHEMA).schema)
+    if listed is None:
+        return spark.createDataFrame([], OUT_SCHEMA)
+    latest = listed.groupBy("owner_id", "window_end").agg(F.max(BATCH).alias(BATCH))
+    if not input_ended:
+        seen = listed.agg(F.max("completed_at").alias("seen"))
+        latest = latest.join(F.broadcast(seen), add_hours(F.col("window_end"), delay_hours) <= F.col("seen")).drop("seen")
+    return listed.join(latest, ["owner_id", "window_end", BATCH], "left_semi").select(*OUT_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the final result.

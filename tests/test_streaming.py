@@ -91,7 +91,7 @@ def test_intake_and_dedup_across_batches_and_restart(spark, data_root, scratch_d
         assert_same_rows(result, duck(base), sql)
 
 
-def test_daily_completions_emit_closed_windows_then_flush(spark, data_root, scratch_dir):
+def test_daily_completions_show_closed_windows_with_late_rows(spark, data_root, scratch_dir):
     base = data_root / "odd"
     parts, landing = scratch_dir / "parts", scratch_dir / "landing"
     parts.mkdir()
@@ -103,11 +103,11 @@ def test_daily_completions_emit_closed_windows_then_flush(spark, data_root, scra
         common.run_until_done(
             completions.start_daily_completions(spark, str(landing), out, ck, max_files_per_trigger=1)
         )
-    before = completions.daily_completions(spark, out).count()
-    completions.flush_open_windows(spark, out)
-    after = completions.daily_completions(spark, out)
-    assert 0 < before <= after.count()
+    after = completions.daily_completions(spark, out, input_ended=True)
     assert_same_rows(after, duck(base), completions.DAILY_COMPLETIONS_SQL)
+    last = duck(base).sql("SELECT max(completed_at) FROM todo_tasks WHERE status = 'Completed'").fetchall()[0][0]
+    closed = f"SELECT * FROM ({completions.DAILY_COMPLETIONS_SQL}) WHERE window_end + INTERVAL 2 HOUR <= TIMESTAMP '{last}'"
+    assert_same_rows(completions.daily_completions(spark, out), duck(base), closed)
 
 
 def test_pick_stream_in_batches(spark, data_root, scratch_dir):
