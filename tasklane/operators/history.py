@@ -1,10 +1,14 @@
 """Rebuild task rows from everything that happened, in time order.
 
 What happens to a task name depends only on the rows, templates, commands and
-clicks of that name, so each name is replayed on its own: its events are
-sorted by time within a partition and pass by one at a time, and only the
-name's own task rows are held in memory. At equal times a daily run comes
-first, then commands, then clicks; a click changes only rows that exist.
+clicks of that name. Between two commands or daily runs the clicks of a name
+change the same rows, so each such stretch is summed up first: the time its
+clicks add among themselves, its first click, and the state it ends in. One
+name's clicks are spread over as many tasks as it has days. The names are then
+replayed on their own, from a few events for each day.
+
+At equal times a daily run comes first, then commands, then clicks; a click
+changes only rows that exist.
 """
 
 from __future__ import annotations
@@ -13,9 +17,10 @@ import datetime as _dt
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tasklane.functions.time import cut_to_seconds, micros_between, milli_hours, ntz
 from tasklane.schema import (
     ACTIONS,
     COMPLETE,
@@ -64,23 +69,22 @@ class NameHistory:
         if row["recurring"]:
             self.templates.append(row.copy())
 
-    def click(self, action: str, time: _dt.datetime) -> None:
+    def stretch(self, time: _dt.datetime, clicks: dict) -> None:
+        """Apply clicks with no command or daily run between them, the first of them at ``time``."""
         active = self._active()
         if not active:
             return
-        first, second = active[0], time.replace(microsecond=0)
-        added = 0
-        if action != START and first["status"] == IN_PROGRESS and first["started_at"]:
-            added = max(0, (time - first["started_at"] + _MILLI_HOUR / 2) // _MILLI_HOUR)
+        first, added = active[0], clicks["added"]
+        if clicks["first_action"] != START and first["status"] == IN_PROGRESS and first["started_at"]:
+            added += max(0, (time - first["started_at"] + _MILLI_HOUR / 2) // _MILLI_HOUR)
         for r in active:
             if added and r["logged_hours"] is not None:
                 r["logged_hours"] = (round(r["logged_hours"] * 1000) + added) / 1000
-            if action == START:
-                r |= {"status": IN_PROGRESS, "started_at": second}
-            elif action == COMPLETE:
-                r |= {"status": COMPLETED, "completed": True, "completed_at": second}
+            r["started_at"] = clicks["started_at"] or r["started_at"]
+            if clicks["last_action"] == COMPLETE:
+                r |= {"status": COMPLETED, "completed": True, "completed_at": clicks["completed_at"]}
             else:
-                r["status"] = HIATUS
+                r["status"] = IN_PROGRESS if clicks["last_action"] == START else HIATUS
 
 
 def _fresh(template: dict, now: _dt.datetime) -> dict:
@@ -95,32 +99,77 @@ def _fresh(template: dict, now: _dt.datetime) -> dict:
     }
 
 
-def _events(df: DataFrame, kind: int, at: Column | None = None) -> DataFrame:
+def stretches(clicks: DataFrame, commands: DataFrame, run_time: _dt.datetime) -> DataFrame:
+    """The clicks of each name between two of its commands or daily runs as one row.
+
+    ``commands`` has requested_at; the daily runs fall on the wall-clock time
+    of ``run_time``. Clicks after the first complete of a stretch have no effect.
+    """
+    at, order, action = F.col("at"), F.col("order"), F.col("action")
+    both = clicks.select(*PAIR, F.col("ts").alias("at"), F.col("action_id").alias("order"), "action").union(
+        commands.select(*PAIR, "requested_at", "request_id", F.lit(None).cast("string"))
+    )
+    day = F.floor(micros_between(ntz(run_time), at) / 86_400_000_000).alias("day")
+    is_command = action.isNull()
+    in_day = Window.partitionBy(*PAIR, "day").orderBy(at, (~is_command).cast("int"), order)
+    commands_before = F.count_if(is_command).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+    keys = [*PAIR, "day", "part"]
+    in_part = Window.partitionBy(*keys).orderBy(at, order)
+    completes_before = F.count_if(action == COMPLETE).over(in_part.rowsBetween(Window.unboundedPreceding, -1))
+    stepped = (
+        both.select("*", day)
+        .withColumn("part", commands_before)
+        .where(~is_command)
+        .withColumn("done", F.coalesce(completes_before, F.lit(0)) > 0)
+        .withColumn("timer", F.when(F.lag("action").over(in_part) == START, cut_to_seconds(F.lag("at").over(in_part))))
+        .where(~F.col("done"))
+    )
+    key = F.struct(at, order)
+    return stepped.groupBy(*keys).agg(
+        F.min("at").alias("ts"),
+        F.min("order").alias("action_id"),
+        F.min_by("action", key).alias("first_action"),
+        F.max_by("action", key).alias("last_action"),
+        F.max(F.when(action == START, cut_to_seconds(at))).alias("started_at"),
+        F.max(F.when(action == COMPLETE, cut_to_seconds(at))).alias("completed_at"),
+        F.coalesce(F.sum(F.when(action != START, milli_hours(F.col("timer"), at))), F.lit(0)).alias("added"),
+    )
+
+
+_SUMMARY = ["first_action", "last_action", "started_at", "completed_at", "added"]
+
+
+def _events(df: DataFrame, kind: int, at: Column | None = None, order: str = "request_id") -> DataFrame:
     """The frame's rows as events; columns an event lacks are null."""
+    is_click = kind == _CLICK
     columns = [
-        (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        (F.col(f.name) if f.name in df.columns and (not is_click or f.name in PAIR) else F.lit(None))
+        .cast(f.dataType)
+        .alias(f.name)
         for f in TASK_SCHEMA.fields
     ]
-    action = F.col("action") if kind == _CLICK else F.lit(None).cast("string")
-    order = F.col("action_id") if kind == _CLICK else F.col("request_id")
+    summary = "struct<first_action:string,last_action:string,started_at:timestamp_ntz,completed_at:timestamp_ntz,added:bigint>"
+    clicks = (F.struct(*_SUMMARY) if is_click else F.lit(None)).cast(summary).alias("_clicks")
     at = F.lit(None).cast("timestamp_ntz") if at is None else at
-    return df.select(*columns, F.lit(kind).alias("_kind"), at.alias("_at"), order.alias("_order"), action.alias("_action"))
+    return df.select(*columns, F.lit(kind).alias("_kind"), at.alias("_at"), F.col(order).alias("_order"), clicks)
 
 
 def replay_names(
     tasks: DataFrame, templates: DataFrame, commands: DataFrame, clicks: DataFrame, runs: Sequence[_dt.datetime]
 ) -> DataFrame:
-    """The task table after all commands (as built rows), clicks and daily runs.
+    """The task table after all commands, clicks and daily runs.
 
-    Names that no template, command or click mentions pass through untouched.
+    ``commands`` are task rows as built, with the time of their request as
+    requested_at; ``runs`` are at least one, a day apart. Names that no
+    template, command or click mentions pass through untouched.
     """
     clicks = clicks.where(F.col("action").isin(*ACTIONS))
     named = templates.select(*PAIR).union(commands.select(*PAIR)).union(clicks.select(*PAIR)).distinct()
     events = (
         _events(tasks.join(named, PAIR, "left_semi"), _ROW)
         .union(_events(templates, _TEMPLATE))
-        .union(_events(commands, _COMMAND, F.col("created_at")))
-        .union(_events(clicks, _CLICK, F.col("ts")))
+        .union(_events(commands, _COMMAND, F.col("requested_at")))
+        .union(_events(stretches(clicks, commands, runs[0]), _CLICK, F.col("ts"), "action_id"))
     )
     in_time = [*PAIR, F.col("_at").asc_nulls_first(), "_kind", "_order"]
 
@@ -131,7 +180,7 @@ def replay_names(
             if columns is None:
                 columns = pa.schema([b.schema.field(c) for c in TASK_COLUMNS])
             for e in b.to_pylist():
-                kind, at, _, action = (e.pop(c) for c in ("_kind", "_at", "_order", "_action"))
+                kind, at, _, clicks = (e.pop(c) for c in ("_kind", "_at", "_order", "_clicks"))
                 if (e["owner_id"], e["task"]) != name:
                     history.run_until(None)
                     out += history.rows
@@ -145,7 +194,7 @@ def replay_names(
                 elif kind == _COMMAND:
                     history.command(e)
                 else:
-                    history.click(action, at)
+                    history.stretch(at, clicks)
             yield pa.RecordBatch.from_pylist(out, columns)
             out = []
         history.run_until(None)

@@ -223,7 +223,9 @@ def history_rebuild(
     """
     tasks = tb.load_tasks(spark, tasks_path)
     templates = tb.load_templates(spark, templates_path)
-    built = intake.build_tasks(spark.read.schema(REQUEST_SCHEMA).parquet(requests_path))
+    requests = spark.read.schema(REQUEST_SCHEMA).parquet(requests_path)
+    times = requests.select("owner_id", "request_id", "requested_at").distinct()
+    built = intake.build_tasks(requests).join(times, ["owner_id", "request_id"])
     clicks = lifecycle.dedupe_actions(spark.read.schema(ACTION_SCHEMA).parquet(actions_path))
     first, last = parse_day(first_day), parse_day(last_day)
     runs = [recurrence.run_time(first + _dt.timedelta(days=i)) for i in range((last - first).days + 1)]

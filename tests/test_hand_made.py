@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from datetime import timedelta
 
 import pytest
 
-from tasklane.operators import backlog, insights, lifecycle, recurrence
+from tasklane.operators import backlog, history, insights, intake, lifecycle, recurrence
 from tasklane.plans import jobs
 from tasklane.schema import ACTION_SCHEMA, PICK_SCHEMA, REQUEST_SCHEMA, TASK_COLUMNS, TASK_SCHEMA
 from tasklane.sources import versioned
@@ -91,6 +93,56 @@ def test_clicks_leave_later_tasks_alone(spark, scratch_dir):
     }
 
 
+def _step_by_step(commands, clicks, runs):
+    """Task rows of one name after every event, one click at a time."""
+    events = [(t, 0, 0, "run") for t in runs] + [(t, 1, k, "new") for k, t in commands] + [(t, 2, k, a) for k, (t, a) in clicks]
+    rows = []
+    for t, _, number, what in sorted(events):
+        active = sorted((r for r in rows if r["status"] != "Completed"), key=lambda r: r["seq"])
+        second = t.replace(microsecond=0)
+        done = [r["done"] for r in rows if r["done"]]
+        if what == "new":
+            rows.append({"id": number, "seq": -second.timestamp(), "status": "Not Started", "milli": 0, "start": None, "done": None})
+        elif what == "run" and rows and not active and (t - max(done)).days >= 1:
+            rows += [
+                {"id": k, "seq": second.timestamp(), "status": "Not Started", "milli": 0, "start": None, "done": None}
+                for k, made in commands if made < t
+            ]
+        elif what in ("start", "pause", "complete") and active:
+            spent = 0
+            if what != "start" and active[0]["status"] == "In Progress":
+                spent = max(0, ((t - active[0]["start"]) // timedelta(microseconds=1) + 1_800_000) // 3_600_000)
+            for r in active:
+                r["milli"] += spent
+                r["status"] = {"start": "In Progress", "pause": "Hiatus", "complete": "Completed"}[what]
+                r["start"] = second if what == "start" else r["start"]
+                r["done"] = second if what == "complete" else None
+    return sorted(((r["id"], r["status"], r["milli"] / 1000, r["start"], r["done"]) for r in rows), key=str)
+
+
+def test_history_equals_a_step_by_step_replay(spark):
+    rng = random.Random(3)
+    runs = [D(2024, 7, day, 7, 45) for day in (1, 2, 3, 4)]
+
+    def moment():
+        return D(2024, 7, rng.randrange(1, 5), rng.choice((7, 8, 12)), rng.choice((44, 45, 46)), 0, rng.choice((0, 400_000)))
+
+    names, built, made = {}, [], []
+    for name in (f"n{k}" for k in range(40)):
+        commands = [(len(built) + k, t) for k, t in enumerate(sorted({moment().replace(second=k) for k in range(rng.randrange(1, 3))}))]
+        clicked = [(len(made) + k, (moment(), rng.choice(("start", "start", "pause", "complete")))) for k in range(rng.randrange(12))]
+        names[name] = _step_by_step(commands, clicked, runs)
+        built += [(1, k, t, name, "home", None, None, None, True, "1", None, None, None) for k, t in commands]
+        made += [(1, k, t, name, action, t) for k, (t, action) in clicked]
+    requests = spark.createDataFrame(built, REQUEST_SCHEMA)
+    commands = intake.build_tasks(requests).join(requests.select("request_id", "requested_at"), "request_id")
+    clicked = spark.createDataFrame(made, ACTION_SCHEMA)
+    found = {name: [] for name in names}
+    for r in history.replay_names(tasks(spark), tasks(spark), commands, clicked, runs).collect():
+        found[r["task"]].append((r["request_id"], r["status"], r["logged_hours"], r["started_at"], r["completed_at"]))
+    assert {name: sorted(rows, key=str) for name, rows in found.items()} == names
+
+
 def test_unfinished_versions_are_not_read(spark, scratch_dir):
     root = str(scratch_dir / "table")
     versioned.publish(spark, root, tasks(spark, {}))
