@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasklane.functions.order import click_order, day_number
-from tasklane.functions.time import cut_to_seconds, milli_hours
-from tasklane.operators.lifecycle import SEEDS_SQL, dedupe_actions, pair_seeds, work_sessions
+from tasklane.functions.time import cut_to_seconds, micros_between, milli_hours
+from tasklane.operators.lifecycle import SEEDS_SQL, WORK_SESSIONS_SQL, dedupe_actions, pair_seeds, work_sessions
 from tasklane.schema import ACTIONS, COMPLETE, PAIR, PAUSE, START
 
 
@@ -104,3 +104,62 @@ totals AS (
   GROUP BY owner_id, work_date)
 SELECT * FROM totals WHERE published_milli_hours <> final_milli_hours
 """
+
+
+def overlapping_timers(tasks: DataFrame, actions: DataFrame) -> DataFrame:
+    """Days on which an owner's timers ran on several names at once.
+
+    Work intervals are split at midnight. A sweep over their ends, with +1 for
+    a start and -1 for an end, gives how many names are timed between any two.
+    """
+    start, end = F.col("start_at"), F.col("end_at")
+    days = F.explode(F.sequence(start.cast("date"), end.cast("date"))).alias("work_date")
+    midnight, next_midnight = (F.date_add("work_date", k).cast("timestamp_ntz") for k in (0, 1))
+    parts = (
+        work_sessions(tasks, actions)
+        .where(start < end)
+        .select(*PAIR, start, end, days)
+        .select(*PAIR, "work_date", F.greatest(start, midnight).alias("start_at"), F.least(end, next_midnight).alias("end_at"))
+    )
+    # A timer starts on a whole second, so it may reach back into the last interval of its own name.
+    name = Window.partitionBy(*PAIR, "work_date").orderBy("start_at", "end_at")
+    before = F.max("end_at").over(name.rowsBetween(Window.unboundedPreceding, -1))
+    apart = parts.withColumn("_before", before).withColumn("start_at", F.greatest("start_at", "_before")).where(start < end)
+
+    ends = F.array(F.struct(start.alias("at"), F.lit(1).alias("step")), F.struct(end.alias("at"), F.lit(-1).alias("step")))
+    day = Window.partitionBy("owner_id", "work_date").orderBy("at")
+    swept = (
+        apart.select("owner_id", "work_date", F.inline(ends))
+        .groupBy("owner_id", "work_date", "at")
+        .agg(F.sum("step").alias("step"))
+        .withColumn("names", F.sum("step").over(day))
+        .withColumn("micros", micros_between(F.col("at"), F.lead("at").over(day)))
+    )
+    return (
+        swept.groupBy("owner_id", "work_date")
+        .agg(
+            F.sum(F.when(F.col("names") > 0, F.col("micros"))).alias("worked_micros"),
+            F.sum(F.when(F.col("names") > 1, F.col("micros"))).alias("overlap_micros"),
+            F.max("names").alias("max_names"),
+        )
+        .where("max_names > 1")
+    )
+
+
+# Counts the names timed in each stretch between two neighbouring ends, one stretch at a time.
+OVERLAPPING_TIMERS_SQL = f"""
+WITH sessions AS ({WORK_SESSIONS_SQL}),
+parts AS (
+  SELECT owner_id, task, CAST(d AS DATE) AS work_date, greatest(start_at, d) AS s, least(end_at, d + INTERVAL 1 DAY) AS e
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', start_at), end_at, INTERVAL 1 DAY)) AS d
+        FROM sessions WHERE start_at < end_at)),
+ends AS (SELECT owner_id, work_date, s AS t FROM parts UNION SELECT owner_id, work_date, e FROM parts),
+stretches AS (SELECT *, lead(t) OVER (PARTITION BY owner_id, work_date ORDER BY t) AS u FROM ends),
+timed AS (
+  SELECT x.owner_id, x.work_date, t, epoch_us(u) - epoch_us(t) AS micros, count(DISTINCT task) AS names
+  FROM stretches x JOIN parts p ON p.owner_id = x.owner_id AND p.work_date = x.work_date AND s <= t AND e >= u
+  GROUP BY ALL)
+SELECT owner_id, work_date, CAST(sum(micros) AS BIGINT) AS worked_micros,
+       CAST(sum(micros) FILTER (WHERE names > 1) AS BIGINT) AS overlap_micros, max(names) AS max_names
+FROM timed GROUP BY owner_id, work_date HAVING max(names) > 1
+"""

@@ -16,7 +16,9 @@ from tasklane.operators import (
     intake,
     learning,
     lifecycle,
+    names,
     planning,
+    progress,
     recurrence,
     reports,
     timesheets,
@@ -491,6 +493,22 @@ def run_timesheet_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return timesheets.timesheet_corrections(_tasks(spark, base_dir), _actions(spark, base_dir))
 
 
+def run_overlapping_timers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timesheets.overlapping_timers(_tasks(spark, base_dir), _actions(spark, base_dir))
+
+
+def run_goal_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    return progress.goal_progress(_tasks(spark, base_dir))
+
+
+def run_completion_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return progress.completion_curve(_tasks(spark, base_dir))
+
+
+def run_similar_task_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return names.similar_names(_tasks(spark, base_dir))
+
+
 def run_archive_tasks_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = fs.fresh_location(spark, "archive_tasks")
     tasks = tb.table_path(base_dir, tb.TASKS)

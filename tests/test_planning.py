@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import unicodedata
+from itertools import combinations
 
 import pytest
 from helpers import assert_same_rows, duck, rows_of_spark
 from test_hand_made import tasks
 
-from tasklane.operators import archive, planning, recurrence, timesheets
+from tasklane.operators import archive, names, planning, progress, recurrence, timesheets
 from tasklane.plans import catalog, jobs
 from tasklane.schema import ACTION_SCHEMA, TASK_SCHEMA
 
@@ -18,6 +21,9 @@ CASES = [
     (catalog.run_recurrence_adherence, recurrence.RECURRENCE_ADHERENCE_SQL),
     (catalog.run_timesheet_corrections, timesheets.TIMESHEET_CORRECTIONS_SQL),
     (catalog.run_archive_tasks_job, archive.ARCHIVED_TASKS_SQL),
+    (catalog.run_overlapping_timers, timesheets.OVERLAPPING_TIMERS_SQL),
+    (catalog.run_goal_progress, progress.GOAL_PROGRESS_SQL),
+    (catalog.run_completion_curve, progress.COMPLETION_CURVE_SQL),
 ]
 
 
@@ -108,3 +114,32 @@ def test_archive_keeps_every_row_once(spark, scratch_dir):
     assert spark.read.parquet(newer).count() == 3
     with pytest.raises(ValueError):
         jobs.archive_tasks_job(spark, old, store, old, *args)
+
+
+def _alike(stored):
+    """Every two names of an owner compared."""
+
+    def parts(name):
+        name = " ".join(unicodedata.normalize("NFC", name.lower()).split())
+        return {name[k : k + 3] for k in range(max(1, len(name) - 2))} if name else set()
+
+    found = {}
+    for (owner, a), (other, b) in combinations(sorted(stored), 2):
+        x, y = parts(a), parts(b)
+        if owner == other and x and y and len(x & y) / len(x | y) >= 0.8:
+            found[owner, a, b] = len(x & y) / len(x | y)
+    return found
+
+
+def test_similar_names_match_every_comparison(spark, data_root):
+    rng = random.Random(6)
+    base = ["Water the plants in the kitchen", "Pay rent", "Café bill", "ab", "a", "日本語の勉強", "Call the plumber about the sink"]
+    made = {(k % 3, "".join(c if rng.random() > 0.04 else rng.choice("xyz ") for c in rng.choice(base))) for k in range(240)}
+    made |= {(1, " pay  RENT"), (1, "PAY RENT"), (1, "Cafe\u0301 bill"), (1, ""), (1, " "), (1, "A"), (2, "aaaaaaa"), (2, "aaaaa")}
+    table = tasks(spark, *({"owner_id": owner, "task": name} for owner, name in made))
+    stored = spark.read.parquet(str(data_root / "sf0.001" / "todo_tasks.parquet"))
+    for rows in (table, stored):
+        want = _alike({(r["owner_id"], r["task"]) for r in rows.select("owner_id", "task").distinct().collect()})
+        got = names.similar_names(rows).collect()
+        assert {tuple(r)[:3]: r["similarity"] for r in got} == want and len(got) == len(want)
+        assert got or rows is stored
