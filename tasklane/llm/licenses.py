@@ -53,11 +53,13 @@ IDENTIFIERS = {
     "cc-by-nc-sa": "cc-by-nc-sa", "cc-by-nc-nd": "cc-by-nc-nd", "cc-by-nc": "cc-by-nc", "cc-by-sa": "cc-by-sa",
     "cc-by-nd": "cc-by-nd", "cc-by": "cc-by", "cc0": "public-domain", "unlicense": "public-domain",
     "apache": "apache", "mit": "mit", "bsd": "bsd", "isc": "isc", "agpl": "agpl", "lgpl": "lgpl", "gpl": "gpl",
-    "mpl": "mpl", "epl": "epl",
+    "mpl": "mpl", "epl": "epl", "0bsd": "bsd", "zlib": "zlib", "bsl": "boost", "python": "python", "psf": "python",
+    "postgresql": "postgresql", "artistic": "artistic", "wtfpl": "wtfpl", "ofl": "ofl", "ms-pl": "ms-pl",
+    "eupl": "eupl", "cddl": "cddl", "odbl": "odbl",
 }
 # Labels whose terms restrict reuse most; the rest allow it with notice.
 RESTRICTIVE = {"all-rights-reserved", "cc-by-nc", "cc-by-nd", "cc-by-nc-sa", "cc-by-nc-nd"}
-COPYLEFT = {"gpl", "agpl", "lgpl", "mpl", "epl", "cc-by-sa"}
+COPYLEFT = {"gpl", "agpl", "lgpl", "mpl", "epl", "cc-by-sa", "eupl", "cddl", "odbl"}
 
 _TOKEN = re.compile(r"[ \t]*(\(|\)|[A-Za-z0-9][A-Za-z0-9.+-]*)")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
@@ -77,8 +79,9 @@ def evaluate(text: str, at: int = 0) -> tuple[set[str], float] | None:
 
     ``or`` lets the reader choose the freest side, ``and`` binds to the
     strictest, and the exception after ``with`` only loosens the licence
-    before it. Reading stops where the expression does, at the end of its line
-    at the latest; None if it is none.
+    before it. An unknown licence has no label and is not known to allow
+    anything. Reading stops where the expression does, at the end of its line
+    at the latest; None if it names no known licence.
     """
     output: list[tuple[set[str], float]] = []
     operators: list[str] = []
@@ -100,9 +103,8 @@ def evaluate(text: str, at: int = 0) -> tuple[set[str], float] | None:
                 break
             else:
                 label = _identifier(token)
-                if label is None and not (operators and operators[-1] == "with"):
-                    break
-                output.append(({label} if label else set(), _openness(label) if label else 1.0))
+                is_exception = bool(operators) and operators[-1] == "with"
+                output.append(({label}, _openness(label)) if label else (set(), float(is_exception)))
                 operand_next = False
         elif token == ")":
             if not depth:
@@ -126,7 +128,7 @@ def evaluate(text: str, at: int = 0) -> tuple[set[str], float] | None:
             operators.pop()
         else:
             apply()
-    return output[0] if output else None
+    return output[0] if output and output[0][0] else None
 
 
 @cache
@@ -141,12 +143,12 @@ def _automata() -> tuple[ahocorasick.Automaton, ahocorasick.Automaton]:
     return phrases, tags
 
 
-def scan(text: str) -> tuple[int, int, int | None, int | None, set[str], set[str], float]:
-    """Words, base places, first and last base word, base labels, all labels, score."""
+def scan(text: str) -> tuple[int, int, int | None, int | None, set[str], set[str], float, float | None]:
+    """Words, base places, first and last base word, base labels, all labels, score, openness."""
     phrases, tags = _automata()
     words = plain_words(text)
     joined = f" {b' '.join(words).decode()} "
-    places, base, labels, score = [], set(), set(), 0.0
+    places, base, labels, score, openness = [], set(), set(), 0.0, None
     seen = read = 0  # spaces up to the last match, so that long texts are read once
     for end, (label, n, is_base) in phrases.iter(joined):
         seen, read = seen + joined.count(" ", read, end), end
@@ -158,29 +160,31 @@ def scan(text: str) -> tuple[int, int, int | None, int | None, set[str], set[str
     for end, _ in tags.iter(low):
         if found := evaluate(low, end + 1):
             labels |= found[0]
+            openness = found[1] if openness is None else min(openness, found[1])
             score = 1.0
     score = max(score, 0.9 if base else 0.6 if labels else 0.0)
     first, last = (min(places), max(places)) if places else (None, None)
-    return len(words), len(places), first, last, base, labels, score
+    return len(words), len(places), first, last, base, labels, score, openness
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row per document with its licence notices.
 
     n_words, n_base (places of the base phrases), first_word and last_word
-    (where they start, counted in words from 0), base_labels, labels, and a
-    score: 1 for a readable identifier tag, 0.9 for a base phrase, 0.6 for
-    another phrase, 0 for none.
+    (where they start, counted in words from 0), base_labels, labels, a score
+    (1 for a readable identifier tag, 0.9 for a base phrase, 0.6 for another
+    phrase, 0 for none) and openness: how freely the licence expressions behind
+    the tags allow reuse, from 0 to 1, by the strictest; null without a tag.
     """
-    kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
-    names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+    kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()] * 2
+    names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "openness"]
 
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = []
             for text in b["text"].to_pylist():
-                n, places, first, last, base, labels, score = scan(text)
-                rows.append((n, places, first, last, ",".join(sorted(base)), ",".join(sorted(labels)), score))
+                n, places, first, last, base, labels, score, openness = scan(text)
+                rows.append((n, places, first, last, ",".join(sorted(base)), ",".join(sorted(labels)), score, openness))
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays(
                 [b["doc_id"], *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc_id", *names]
@@ -190,5 +194,5 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text_of(docs).alias("text")).mapInArrow(
         scan_batches,
         f"doc_id {id_type}, n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
-        "base_labels string, labels string, score double",
+        "base_labels string, labels string, score double, openness double",
     )
