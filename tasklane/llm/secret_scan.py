@@ -6,6 +6,9 @@ strings from ordinary identifiers: the log-likelihood ratio of their
 transitions is added up over a candidate, and a high sum marks a secret that
 no pattern knows. Both models are learned from labelled samples.
 
+Long texts are read in parts, cut where no match can reach across, so the time
+a text takes grows with its length, however many matches it holds.
+
 Null and empty texts have no spans; overlapping spans of different kinds are
 all returned; an empty table gives an empty result; repeated rows are scanned
 once each.
@@ -34,10 +37,19 @@ KINDS = ("assign", "access", "hex", "random")
 # What the models judge: long runs of characters that keys are made of.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 ALPHABET = "".join(map(chr, (*range(48, 58), *range(65, 91), *range(97, 123)))) + "+/_=-"
+# Parts of a long text: so many characters, then up to a place no match crosses. That
+# is behind a character no pattern has, behind spaces without a colon or equals sign on
+# either side, or behind a colon or quote that no keyword or sign stands before.
+PART_CHARS = 2000
+PART = (
+    rf"""(?s).{{{PART_CHARS}}}.*?(?:[^A-Za-z0-9+/_.=:"'\x20-]|[^:=\x20]\x20+(?=[^:=\x20])"""
+    r"""|[^dtnyDTNY"':=\x20]["':])|(?s).+"""
+)
 # Documents that training strings are made from, about; and the ratio, in nats,
-# from which a candidate is a secret.
+# from which a candidate is a secret: in all, and for each of its transitions.
 TRAINING_DOCUMENTS = 5000
 LEAST_RATIO = 12.0
+LEAST_MEAN_RATIO = 0.8
 
 
 def _matches(text: Column, pattern: str, kind: int) -> Column:
@@ -105,7 +117,14 @@ def labelled_samples(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Da
     letters = F.translate(F.base64(digest), "+/=", "")
     random = [F.base64(digest), F.lower(F.hex(digest)), F.upper(letters), letters]
     words = F.filter(F.split("text", r"[^A-Za-z]+"), lambda w: F.length(w) > 1)
+    number = F.abs(F.xxhash64("text"))
+    day = F.date_add(F.lit("1990-01-01").cast("date"), F.pmod(number, F.lit(20_000)).cast("int")).cast("string")
+    sign = F.substr(F.lit("=-_+/"), F.pmod(number, F.lit(5)).cast("int") + 1, F.lit(1))
     identifiers = [
+        number.cast("string"),
+        F.concat_ws("-", day, day),
+        F.concat_ws("_", F.get(words, F.lit(0)), F.translate(day, "-", ""), F.pmod(number, F.lit(1000))),
+        F.repeat(sign, F.lit(24)),
         F.array_join(F.slice(words, 1, 4), "_"),
         F.array_join(F.transform(F.slice(words, 5, 4), F.initcap), ""),
         F.upper(F.array_join(F.slice(words, 9, 4), "_")),
@@ -118,7 +137,9 @@ def labelled_samples(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Da
     return chosen.select(F.explode(F.array(*strings)).alias("s")).select("s.text", "s.is_random")
 
 
-def find_secrets(docs: DataFrame, ratios: list[float], least: float = LEAST_RATIO) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, ratios: list[float], least: float = LEAST_RATIO, least_mean: float = LEAST_MEAN_RATIO
+) -> DataFrame:
     """One row per document: doc_id and ``spans``, sorted by start, then kind.
 
     A span has its kind (see KINDS, by number), start and stop in characters,
@@ -127,26 +148,47 @@ def find_secrets(docs: DataFrame, ratios: list[float], least: float = LEAST_RATI
     """
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
 
-    def ratio(hit: Column) -> Column:
-        return F.aggregate(_transitions(hit), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
+    def is_random(span: Column) -> Column:
+        ratio = F.aggregate(_transitions(span["hit"]), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
+        return ratio >= F.greatest(F.lit(least), least_mean * (F.length(span["hit"]) - 1))
 
     def assigned(span: Column) -> Column:
         return F.length(F.regexp_extract(span["hit"], ASSIGN, 1)) >= LEAST_VALUE
 
+    def scanned(at: Column, part: Column) -> Column:
+        known = F.concat(F.filter(_matches(part, ASSIGN, 0), assigned), _matches(part, ACCESS, 1), _matches(part, HEX, 2))
+        random = F.filter(_matches(part, CANDIDATE, 3), is_random)
+        return F.struct(at.alias("at"), known.alias("known"), random.alias("random"))
+
+    def spans(part: Column) -> Column:
+        known = part["known"]
+        apart = F.filter(
+            part["random"], lambda r: ~F.exists(known, lambda k: (k["start"] < r["stop"]) & (r["start"] < k["stop"]))
+        )
+        return F.transform(
+            F.concat(known, apart),
+            lambda s: F.struct(
+                (s["start"] + part["at"]).alias("start"), s["kind"].alias("kind"), (s["stop"] + part["at"]).alias("stop")
+            ),
+        )
+
+    # What a lambda uses more than once is passed to it as an element: anything else is worked out anew for each.
     text = F.col("text")
-    rows = docs.select("doc_id", text_of(docs).alias("text")).select(
-        "doc_id",
-        F.concat(
-            F.filter(_matches(text, ASSIGN, 0), assigned), _matches(text, ACCESS, 1), _matches(text, HEX, 2)
-        ).alias("known"),
-        F.filter(_matches(text, CANDIDATE, 3), lambda s: ratio(s["hit"]) >= least).alias("random"),
-    )
-    apart = F.filter(
-        "random", lambda r: ~F.exists("known", lambda k: (k["start"] < r["stop"]) & (r["start"] < k["stop"]))
+    parts = F.when(F.length(text) <= PART_CHARS, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(PART), F.lit(0)))
+    span = "struct<start:int,kind:int,stop:int,hit:string>"
+    none = F.array().cast(f"array<struct<at:int,known:array<{span}>,random:array<{span}>>>")
+    found = F.aggregate(
+        parts,
+        F.struct(F.lit(0).alias("at"), none.alias("parts")),
+        lambda so_far, part: F.struct(
+            (so_far["at"] + F.length(part)).alias("at"),
+            F.concat(so_far["parts"], F.array(scanned(so_far["at"], part))).alias("parts"),
+        ),
+        lambda so_far: so_far["parts"],
     )
-    return rows.select(
+    return docs.select("doc_id", text_of(docs).alias("text")).select(
         "doc_id",
         F.transform(
-            F.array_sort(F.concat("known", apart)), lambda s: F.struct(s["kind"], s["start"], s["stop"])
+            F.sort_array(F.flatten(F.transform(found, spans))), lambda s: F.struct(s["kind"], s["start"], s["stop"])
         ).alias("spans"),
     )
