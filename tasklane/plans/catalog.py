@@ -418,6 +418,24 @@ def run_history_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def run_picks_at_click_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.picks_at_click_time(
+        spark,
+        tb.table_path(base_dir, tb.TASKS),
+        tb.table_path(base_dir, tb.TEMPLATES),
+        tb.table_path(base_dir, tb.REQUESTS),
+        tb.table_path(base_dir, tb.ACTIONS),
+        tb.table_path(base_dir, tb.PICKS),
+        fs.fresh_location(spark, "picks"),
+        REBUILD_FIRST_DAY,
+        REBUILD_LAST_DAY,
+    )
+
+
+def run_recover_tasks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.recover_tasks_job(spark, tb.table_path(base_dir, tb.MESSAGES), fs.fresh_location(spark, "recovered"))
+
+
 # -- streams, run over the stored tables until they are consumed -----------------
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklane.functions.time import parse_day
-from tasklane.operators import archive, history, insights, intake, lifecycle, recurrence, reports
+from tasklane.operators import archive, history, insights, intake, lifecycle, recovery, recurrence, reports, timeline
 from tasklane.schema import ACTION_SCHEMA, REQUEST_SCHEMA, TASK_SCHEMA
 from tasklane.sources import fs, versioned
 from tasklane.sources import tables as tb
@@ -234,6 +234,45 @@ def history_rebuild(
     return spark.read.schema(TASK_SCHEMA).parquet(out_path)
 
 
+def picks_at_click_time(
+    spark: SparkSession,
+    tasks_path: str,
+    templates_path: str,
+    requests_path: str,
+    actions_path: str,
+    picks_path: str,
+    out_root: str,
+    first_day: str | _dt.date,
+    last_day: str | _dt.date,
+) -> DataFrame:
+    """Resolve each list pick against its owner's list as it stood when the pick was made.
+
+    Rebuilds the task table as :func:`history_rebuild` does, into ``tasks``
+    under ``out_root``, and reads from it when each task was on the list.
+    """
+    after = history_rebuild(
+        spark, tasks_path, templates_path, requests_path, actions_path, f"{out_root}/tasks", first_day, last_day
+    )
+    rows = timeline.lifetimes(
+        tb.load_tasks(spark, tasks_path), after, tb.load_requests(spark, requests_path), tb.load_actions(spark, actions_path)
+    )
+    return timeline.tasks_at_times(spark, rows, tb.load_picks(spark, picks_path))
+
+
+def recover_tasks_job(spark: SparkSession, messages_path: str, out_root: str) -> DataFrame:
+    """Recover the task table from messages: ``tasks`` as last shown, and ``quarantine``.
+
+    The quarantine holds every message field that shows no readable task, with the reason.
+    """
+    fields = recovery.shown_fields(tb.load_messages(spark, messages_path))
+    unread = fields.where("problem IS NOT NULL")
+    unread = unread.select("message_id", "owner_id", "sent_at", "embed", "field", "title", "name", "value", "problem")
+    write_table(unread, f"{out_root}/quarantine", messages_path)
+    tasks = recovery.latest_showings(fields)
+    write_table(tasks, f"{out_root}/tasks", messages_path)
+    return spark.read.schema(tasks.schema).parquet(f"{out_root}/tasks")
+
+
 # Reference SQL (DuckDB) for the results the jobs return with their default days.
 MORNING_DIGEST_JOB_SQL = (
     "SELECT *, DATE '2024-07-01' AS digest_date FROM (" + reports.MORNING_DIGEST_SQL + ")"
