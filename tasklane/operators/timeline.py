@@ -24,7 +24,7 @@ from tasklane.schema import COMPLETE, PAIR, ROW_KEY
 from tasklane.sources import fs
 
 # The places of an owner's tasks are read in digits of so many bits.
-DIGIT_BITS = 4
+DIGIT_BITS = 3
 
 
 def lifetimes(before: DataFrame, after: DataFrame, requests: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -90,16 +90,16 @@ def tasks_at_times(spark: SparkSession, rows: DataFrame, picks: DataFrame) -> Da
             "owner_id",
             node.alias("node"),
             "at",
-            *[F.when(value == v, F.col("change")).otherwise(0).alias(c) for v, c in zip(values, counts)],
+            *[F.when(value <= v, F.col("change")).otherwise(0).alias(c) for v, c in zip(values, counts)],
         ).join(found.select("owner_id", "node").distinct(), ["owner_id", "node"], "left_semi")
         both = steps.unionByName(found, allowMissingColumns=True)
         is_pick = F.col("pick_id").isNotNull()
         summed = number_within(
             both, ["owner_id", "node"], [F.col("at"), is_pick], [day_number(F.col("at"))], "_", running=counts
         ).where(is_pick)
-        up_to = [sum((F.col(f"running_{c}") for c in counts[1 : v + 1]), F.col("running_n0")) for v in values]
+        up_to = [F.col(f"running_{c}") for c in counts]  # alive tasks up to each value of the digit
         left = F.col("left")
-        passed = sum((F.when(n <= left, 1).otherwise(0) for n in up_to[1:]), F.when(up_to[0] <= left, 1).otherwise(0))
+        passed = F.size(F.filter(F.array(*up_to), lambda n: n <= left))
         found = _stored(
             spark,
             summed.where(up_to[-1] > left).select(
