@@ -211,8 +211,8 @@ def heavy_click_owners(actions: DataFrame, share: float = 0.01) -> DataFrame:
     """Owners producing at least ``share`` of all distinct clicks, with their counts.
 
     Distinct clicks are counted with two partial aggregations (per owner and
-    click id, then per owner), so repeats collapse map-side. The total is one
-    number; it is brought to the driver to set the threshold.
+    click id, then per owner), so repeats collapse map-side. The total is a
+    subquery over the same shuffled counts.
     """
     per_owner = (
         actions.select("owner_id", "action_id")
@@ -220,9 +220,8 @@ def heavy_click_owners(actions: DataFrame, share: float = 0.01) -> DataFrame:
         .groupBy("owner_id")
         .agg(F.count(F.lit(1)).alias("est_clicks"))
     )
-    per_owner = per_owner.persist()
-    total = per_owner.agg(F.sum("est_clicks")).first()[0] or 0
-    return per_owner.where(F.col("est_clicks") >= F.lit(share * total))
+    total = per_owner.agg(F.sum("est_clicks")).scalar()
+    return per_owner.where(F.col("est_clicks") >= F.lit(share) * total)
 
 
 HEAVY_CLICK_OWNERS_SQL = """

@@ -159,7 +159,8 @@ def archive_tasks_job(
     """Move long-completed tasks to a monthly archive; write the others to ``out_path``.
 
     The archive only grows, and is written first: a run that fails leaves every
-    row in the old table. Running it again adds only what the archive lacks.
+    row in the old table. Running it again adds only what the archive lacks, for
+    which it reads the months that it adds to.
     Returns the archive.
     """
     keep_apart(archive_path, tasks_path, out_path)
@@ -167,7 +168,9 @@ def archive_tasks_job(
     dated = archive.with_archive_month(tb.load_tasks(spark, tasks_path), as_of, days)
     archived = dated.where("archive_month IS NOT NULL")
     if fs.exists(spark, archive_path):
-        archived = archived.exceptAll(spark.read.schema(dated.schema).parquet(archive_path))
+        months = [r["archive_month"] for r in archived.select("archive_month").distinct().collect()]
+        kept = spark.read.schema(dated.schema).parquet(archive_path)
+        archived = archived.exceptAll(kept.where(F.col("archive_month").isin(months)))
     archived.hint("rebalance", "archive_month").write.mode("append").partitionBy("archive_month").parquet(archive_path)
     write_table(dated.where("archive_month IS NULL").drop("archive_month"), out_path, tasks_path)
     return spark.read.schema(dated.schema).parquet(archive_path)
