@@ -17,18 +17,20 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklane.llm.encoding import byte_groups
-from tasklane.llm.tables import text_of, without
+from tasklane.llm.tables import stored, text_of, without
 from tasklane.llm.words import plain_words
 
 # Bytes of benchmark text sent to the executors at a time; a larger benchmark
-# takes several passes over the corpus.
+# takes several passes over the corpus, one after the other.
 BLOCK_BYTES = 32_000_000
 SAMPLE = 8
 
@@ -169,8 +171,10 @@ def find_benchmark_passages(
     tests = benchmark.select("item_id", text_of(benchmark).alias("text"))
     size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // block_bytes) + 1
+    if blocks > 1:  # so that every pass numbers the rows alike
+        rows = stored(spark, rows, "numbered-texts")
 
-    def passes(block: int) -> DataFrame:
+    def search_block(block: int) -> tuple[DataFrame, Broadcast]:
         part = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         items = spark.sparkContext.broadcast([tuple(r) for r in part.collect()])
         made: list[Windows] = []
@@ -192,13 +196,17 @@ def find_benchmark_passages(
                     ["row", "doc_id", "n_words", "spans", "items"],
                 )
 
-        return rows.mapInArrow(search, schema)
-
-    hits = passes(0)
-    if blocks > 1:
-        for block in range(1, blocks):
-            hits = hits.union(passes(block))
-        hits = hits.groupBy("row", "doc_id", "n_words").agg(
+        return rows.mapInArrow(search, schema), items
+
+    if blocks == 1:
+        hits, _ = search_block(0)
+    else:
+        found = []
+        for block in range(blocks):
+            hits, items = search_block(block)
+            found.append(stored(spark, hits, "benchmark-passages"))
+            items.destroy()
+        hits = reduce(DataFrame.union, found).groupBy("row", "doc_id", "n_words").agg(
             F.flatten(F.collect_list("spans")).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         )
