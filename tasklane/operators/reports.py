@@ -3,9 +3,8 @@
 The morning digest is every owner's full active list; the evening digest
 lists what was completed in the trailing 24 hours, ranked like the list
 (priority, then due date), not by completion time. Owners with nothing to
-report have no rows. Full lists are numbered with the range-partitioned
-sequence of :mod:`tasklane.operators.sequence`, so a huge owner is spread
-over many tasks.
+report have no rows. Full lists are numbered bucket by bucket (see
+:mod:`tasklane.operators.sequence`), so a huge owner is spread over many tasks.
 """
 
 from __future__ import annotations
