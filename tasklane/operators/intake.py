@@ -81,8 +81,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def build_tasks(requests: DataFrame) -> DataFrame:
-    """Task rows for the accepted commands, with the creation defaults."""
+def build_tasks(requests: DataFrame, *keep: str) -> DataFrame:
+    """Task rows for the accepted commands, with the creation defaults, and the commands' columns ``keep``."""
     created = cut_to_seconds(F.col("requested_at"))
     accepted = check_requests(requests).where(F.col("reject_reason").isNull())
     return accepted.select(
@@ -105,7 +105,8 @@ def build_tasks(requests: DataFrame) -> DataFrame:
         F.lit(0.0).alias("logged_hours"),
         F.lit(False).alias("completed"),
         F.lit(None).cast("timestamp_ntz").alias("completed_at"),
-    ).select(*[F.col(f.name).cast(f.dataType) for f in TASK_SCHEMA.fields])
+        *keep,
+    ).select(*[F.col(f.name).cast(f.dataType) for f in TASK_SCHEMA.fields], *keep)
 
 
 def append_tasks(tasks: DataFrame, requests: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tasklane.functions.time import parse_day
 from tasklane.operators import archive, history, insights, intake, lifecycle, recovery, recurrence, reports, timeline
-from tasklane.schema import ACTION_SCHEMA, REQUEST_SCHEMA, TASK_SCHEMA
+from tasklane.schema import ACTION_SCHEMA, TASK_COLUMNS, TASK_SCHEMA
 from tasklane.sources import fs, versioned
 from tasklane.sources import tables as tb
 
@@ -208,6 +208,24 @@ def upsert_task_state(spark: SparkSession, table_root: str, actions_path: str) -
     return versioned.read_current(spark, table_root)
 
 
+def _replay(
+    spark: SparkSession,
+    tasks_path: str,
+    templates_path: str,
+    requests_path: str,
+    actions_path: str,
+    first_day: str | _dt.date,
+    last_day: str | _dt.date,
+) -> DataFrame:
+    """The task table after all commands, clicks and daily runs, with the times each row was active."""
+    tasks = tb.load_tasks(spark, tasks_path)
+    templates = tb.load_templates(spark, templates_path)
+    built = intake.build_tasks(tb.load_requests(spark, requests_path), "requested_at")
+    first, last = parse_day(first_day), parse_day(last_day)
+    runs = [recurrence.run_time(first + _dt.timedelta(days=i)) for i in range((last - first).days + 1)]
+    return history.replay_lives(tasks, templates, built, tb.load_actions(spark, actions_path), runs)
+
+
 def history_rebuild(
     spark: SparkSession,
     tasks_path: str,
@@ -224,16 +242,8 @@ def history_rebuild(
     A click changes only rows that existed when it was made, and recurring
     commands are templates from their creation on.
     """
-    tasks = tb.load_tasks(spark, tasks_path)
-    templates = tb.load_templates(spark, templates_path)
-    requests = spark.read.schema(REQUEST_SCHEMA).parquet(requests_path)
-    times = requests.select("owner_id", "request_id", "requested_at").distinct()
-    built = intake.build_tasks(requests).join(times, ["owner_id", "request_id"])
-    clicks = lifecycle.dedupe_actions(spark.read.schema(ACTION_SCHEMA).parquet(actions_path))
-    first, last = parse_day(first_day), parse_day(last_day)
-    runs = [recurrence.run_time(first + _dt.timedelta(days=i)) for i in range((last - first).days + 1)]
-    rebuilt = history.replay_names(tasks, templates, built, clicks, runs)
-    write_table(rebuilt, out_path, tasks_path, templates_path, requests_path, actions_path)
+    inputs = (tasks_path, templates_path, requests_path, actions_path)
+    write_table(_replay(spark, *inputs, first_day, last_day).select(*TASK_COLUMNS), out_path, *inputs)
     return spark.read.schema(TASK_SCHEMA).parquet(out_path)
 
 
@@ -251,14 +261,12 @@ def picks_at_click_time(
     """Resolve each list pick against its owner's list as it stood when the pick was made.
 
     Rebuilds the task table as :func:`history_rebuild` does, into ``tasks``
-    under ``out_root``, and reads from it when each task was on the list.
+    under ``out_root``, with two more columns: from when until when each task
+    was on the list.
     """
-    after = history_rebuild(
-        spark, tasks_path, templates_path, requests_path, actions_path, f"{out_root}/tasks", first_day, last_day
-    )
-    rows = timeline.lifetimes(
-        tb.load_tasks(spark, tasks_path), after, tb.load_requests(spark, requests_path), tb.load_actions(spark, actions_path)
-    )
+    inputs = (tasks_path, templates_path, requests_path, actions_path)
+    write_table(_replay(spark, *inputs, first_day, last_day), f"{out_root}/tasks", *inputs, picks_path)
+    rows = spark.read.schema(history.LIFE_SCHEMA).parquet(f"{out_root}/tasks").where("alive_from IS NOT NULL")
     return timeline.tasks_at_times(spark, rows, tb.load_picks(spark, picks_path))
 
 

@@ -143,6 +143,18 @@ def test_history_equals_a_step_by_step_replay(spark):
     assert {name: sorted(rows, key=str) for name, rows in found.items()} == names
 
 
+def test_history_moves_clicks_once_and_completed_rows_never(spark):
+    table = tasks(spark, {"task": "a"}, {"task": "b", "status": "Completed", "completed_at": D(2024, 6, 2)})
+    commands = intake.build_tasks(spark.createDataFrame([], REQUEST_SCHEMA), "requested_at")
+    steps = [(D(2024, 7, 1, 9), "a", "start"), (D(2024, 7, 1, 10), "a", "pause"), (D(2024, 7, 1, 11), "b", "start")]
+    clicked = clicks(spark, *steps)
+    found = history.replay_names(table, tasks(spark), commands, clicked.union(clicked), [D(2024, 7, 1, 7, 45)])
+    # One move each for clicks, last completions and all events, and at most two to drop repeated commands.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and 3 <= plan.count("Exchange hashpartitioning") <= 5
+    assert {r["task"]: (r["status"], r["logged_hours"]) for r in found.collect()} == {"a": ("Hiatus", 1.0), "b": ("Completed", 0.0)}
+
+
 def test_unfinished_versions_are_not_read(spark, scratch_dir):
     root = str(scratch_dir / "table")
     versioned.publish(spark, root, tasks(spark, {}))
