@@ -8,8 +8,9 @@ the one with that many tasks before it alive at that time.
 It is found digit by digit. All tasks an owner ever had are numbered in list
 order; for each digit of that number, from the highest, running counts of the
 tasks alive below each of its values tell which value holds the position. Each
-step reads tasks and picks once, in order of time, and only where picks still
-point; no pick is compared with every task.
+step reads tasks and picks once, in order of time; no pick is compared with
+every task. Only long lists have high digits: the others skip those steps, so
+one very long list does not make every list cost more.
 """
 
 from __future__ import annotations
@@ -17,41 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasklane.functions.order import day_number, is_completed, list_buckets, list_order
-from tasklane.functions.time import cut_to_seconds
+from tasklane.functions.order import day_number, list_buckets, list_order
 from tasklane.operators.sequence import number_within
-from tasklane.schema import COMPLETE, PAIR, ROW_KEY
+from tasklane.schema import ROW_KEY
 from tasklane.sources import fs
 
 # The places of an owner's tasks are read in digits of so many bits.
-DIGIT_BITS = 3
-
-
-def lifetimes(before: DataFrame, after: DataFrame, requests: DataFrame, clicks: DataFrame) -> DataFrame:
-    """The rows of ``after`` active at some time since ``before``, with alive_from and alive_until.
-
-    ``after`` is the task table once the requests and clicks were applied to
-    ``before``. Its times are whole seconds; requests and clicks give the exact ones.
-    """
-    done = before.where(is_completed()).select(*ROW_KEY).distinct()
-    asked = requests.groupBy("owner_id", "request_id").agg(F.min("requested_at").alias("requested_at"))
-    rows = after.join(done, ROW_KEY, "left_anti").join(asked, ["owner_id", "request_id"], "left")
-    made_by_hand = (F.col("seq") < 0) & F.col("requested_at").isNotNull()
-    rows = rows.withColumn("alive_from", F.when(made_by_hand, F.col("requested_at")).otherwise(F.col("created_at")))
-    completes = (
-        clicks.where(F.col("action") == COMPLETE)
-        .groupBy(*PAIR, cut_to_seconds(F.col("ts")).alias("completed_at"))
-        .agg(F.sort_array(F.collect_set("ts")).alias("times"))  # of one name within one second
-    )
-    exact = F.get(F.filter("times", lambda t: t >= F.col("alive_from")), F.lit(0))
-    return rows.join(completes, [*PAIR, "completed_at"], "left").select(
-        *ROW_KEY,
-        "task",
-        "priority",
-        "due_at",
-        "alive_from",
-        F.when(is_completed(), F.coalesce(exact, F.col("completed_at"))).alias("alive_until"),
-    )
+DIGIT_BITS = 4
+# Steps that every list takes: enough for 256 tasks.
+COMMON_DIGITS = 2
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -63,7 +38,7 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def tasks_at_times(spark: SparkSession, rows: DataFrame, picks: DataFrame) -> DataFrame:
     """Each pick with the task at its zero-based position when it was made.
 
-    ``rows`` come from :func:`lifetimes`. A pick sees what happened up to and
+    ``rows`` are task rows with the times alive_from and alive_until. A pick sees what happened up to and
     at its own time. Where its list was shorter, or the position is negative
     or null, ``found`` is false and the task columns are null.
     """
@@ -81,36 +56,46 @@ def tasks_at_times(spark: SparkSession, rows: DataFrame, picks: DataFrame) -> Da
     found = picks.where("idx >= 0").select(
         "owner_id", "pick_id", F.col("ts").alias("at"), F.lit(0).alias("node"), F.col("idx").cast("long").alias("left")
     )
+    first_day = picks.agg(F.min(day_number(F.col("ts")))).first()[0] or 0
     for digit in reversed(range(digits)):
         low = digit * DIGIT_BITS
+        day = day_number(F.col("at"))
+        if digit < COMMON_DIGITS:  # so few tasks together that all days up to the first pick can be one
+            day = F.greatest(day, F.lit(first_day))
         value = F.shiftright(place, low).bitwiseAND(2**DIGIT_BITS - 1)
         # A shift by all 32 bits of an integer would leave it as it is.
         node = F.shiftright(place.cast("long"), low + DIGIT_BITS).cast("int")
-        steps = changes.select(
+        here, waiting = changes, None
+        if digit >= COMMON_DIGITS:
+            long_lists = F.broadcast(numbered.where(place >= 2**low).select("owner_id").distinct())
+            here = changes.join(long_lists, "owner_id", "left_semi")
+            waiting = found.join(long_lists, "owner_id", "left_anti")
+            found = found.join(long_lists, "owner_id", "left_semi")
+        here = here.withColumn("node", node)
+        if digit == 0:  # most of the tasks lie where no pick points
+            here = here.join(found.select("owner_id", "node").distinct(), ["owner_id", "node"], "left_semi")
+        steps = here.select(
             "owner_id",
-            node.alias("node"),
+            "node",
             "at",
             *[F.when(value <= v, F.col("change")).otherwise(0).alias(c) for v, c in zip(values, counts)],
-        ).join(found.select("owner_id", "node").distinct(), ["owner_id", "node"], "left_semi")
+        )
         both = steps.unionByName(found, allowMissingColumns=True)
         is_pick = F.col("pick_id").isNotNull()
         summed = number_within(
-            both, ["owner_id", "node"], [F.col("at"), is_pick], [day_number(F.col("at"))], "_", running=counts
+            both, ["owner_id", "node"], [F.col("at"), is_pick], [day], "_", running=counts
         ).where(is_pick)
         up_to = [F.col(f"running_{c}") for c in counts]  # alive tasks up to each value of the digit
         left = F.col("left")
         passed = F.size(F.filter(F.array(*up_to), lambda n: n <= left))
-        found = _stored(
-            spark,
-            summed.where(up_to[-1] > left).select(
-                "owner_id",
-                "pick_id",
-                "at",
-                (F.col("node") * 2**DIGIT_BITS + passed).cast("int").alias("node"),
-                (left - F.greatest(F.lit(0), *[F.when(n <= left, n) for n in up_to])).alias("left"),
-            ),
-            "picked",
+        found = summed.where(up_to[-1] > left).select(
+            "owner_id",
+            "pick_id",
+            "at",
+            (F.col("node") * 2**DIGIT_BITS + passed).cast("int").alias("node"),
+            (left - F.greatest(F.lit(0), *[F.when(n <= left, n) for n in up_to])).alias("left"),
         )
+        found = _stored(spark, found if waiting is None else found.unionByName(waiting), "picked")
     hits = found.select("owner_id", "pick_id", F.col("node").alias("place")).join(numbered, ["owner_id", "place"])
     tasks = hits.select("pick_id", F.lit(True).alias("hit"), "request_id", "seq", "task")
     return picks.join(tasks, "pick_id", "left").select(

@@ -8,7 +8,7 @@ import random
 import pytest
 from helpers import assert_same_rows, duck
 
-from tasklane.operators import recovery, timeline
+from tasklane.operators import recovery, sequence, timeline
 from tasklane.plans import catalog, jobs
 from tasklane.schema import ACTION_SCHEMA, MESSAGE_SCHEMA, PICK_SCHEMA, REQUEST_SCHEMA, TASK_SCHEMA
 
@@ -65,6 +65,22 @@ def test_positions_at_any_time_match_brute_force(spark):
     assert len(got) == len(picks)
 
 
+def test_short_lists_skip_the_steps_of_long_ones(spark, monkeypatch):
+    owners = []
+
+    def number_within(df, *args, **kwargs):
+        owners.append({r["owner_id"] for r in df.select("owner_id").distinct().collect()})
+        return sequence.number_within(df, *args, **kwargs)
+
+    monkeypatch.setattr(timeline, "number_within", number_within)
+    rows = [(1 if k < 300 else 2, k, -k, f"t{k}", 1, None, START, None) for k in range(303)]
+    schema = "owner_id long, request_id long, seq long, task string, priority int, due_at timestamp_ntz, alive_from timestamp_ntz, alive_until timestamp_ntz"
+    picks = [(1, 1, START, 299), (2, 2, START, 1), (2, 3, START, 3)]
+    found = timeline.tasks_at_times(spark, spark.createDataFrame(rows, schema), spark.createDataFrame(picks, PICK_SCHEMA))
+    assert {r["pick_id"]: r["task"] for r in found.collect()} == {1: "t0", 2: "t301", 3: None}
+    assert owners == [{1, 2}, {1}, {1, 2}, {1, 2}]
+
+
 def test_picks_see_what_happened_before_them(spark, scratch_dir):
     def at(hour, micros=0):
         return START.replace(hour=hour, microsecond=micros)
