@@ -37,15 +37,15 @@ from tasklane.schema import (
 CLICK_COLUMNS = ["action_id", "owner_id", "ts", "task", "action", "received_at"]
 
 
-def dedupe_actions(actions: DataFrame) -> DataFrame:
-    """One row per ``action_id``.
+def dedupe_actions(actions: DataFrame, *more: str) -> DataFrame:
+    """One row per ``action_id``, with the click's columns and any ``more`` that its copies agree on.
 
     A click delivered twice is an identical row, so whole-row ``distinct``
     gives one row per id; it plans as a hash aggregate with a map-side
     partial step, where ``dropDuplicates`` on the id would sort the wide
     rows to pick a first value per column.
     """
-    return actions.select(*CLICK_COLUMNS).distinct()
+    return actions.select(*CLICK_COLUMNS, *more).distinct()
 
 
 DEDUPE_ACTIONS_SQL = (
@@ -179,6 +179,19 @@ def pair_cutoffs(tasks: DataFrame, actions: DataFrame) -> DataFrame:
     return pair_seeds(tasks).join(first_complete, PAIR, "left")
 
 
+def standing_clicks(actions: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Distinct clicks of pairs in ``cutoffs``, up to each pair's cutoff, with their ``day`` and the pair's seed.
+
+    Clicks that cannot count are dropped before repeats are merged, so they are
+    moved once at most. The rest are dealt out by pair and day: all that reads
+    them shares that one shuffle, and a much clicked name is spread over its days.
+    """
+    known = actions.select(*CLICK_COLUMNS).join(cutoffs, PAIR)
+    standing = known.where(F.col("cutoff").isNull() | (click_order_key() <= F.col("cutoff")))
+    dealt = standing.withColumn("day", day_number(F.col("ts"))).repartition(*PAIR, "day")
+    return dedupe_actions(dealt, "day", "seed_running", "seed_started_at")
+
+
 def applied_clicks(tasks: DataFrame, actions: DataFrame, accrue: bool = True) -> DataFrame:
     """Every click that takes effect, numbered per pair, with the time it logs.
 
@@ -189,14 +202,12 @@ def applied_clicks(tasks: DataFrame, actions: DataFrame, accrue: bool = True) ->
     ``timer`` (start of the interval a pause or complete closes, else null)
     and ``milli`` (thousandths of an hour it adds, else null).
     """
-    known = dedupe_actions(actions).where(F.col("action").isin(*ACTIONS))
-    clicks = known.join(pair_cutoffs(tasks, actions), PAIR, "inner")
-    clicks = clicks.where(F.col("cutoff").isNull() | (click_order_key() <= F.col("cutoff")))
+    clicks = standing_clicks(actions.where(F.col("action").isin(*ACTIONS)), pair_cutoffs(tasks, actions))
     with_prev = number_within(
-        clicks.select("owner_id", "task", "action_id", "ts", "action", "seed_running", "seed_started_at"),
+        clicks.select("owner_id", "task", "action_id", "ts", "action", "day", "seed_running", "seed_started_at"),
         PAIR,
         click_order(),
-        [day_number(F.col("ts"))],
+        [F.col("day")],
         "n",
         previous=["action", "ts"],
         order_key=click_order_key(),

@@ -166,11 +166,14 @@ def start_task_state(
     held = clicks.groupBy(*PAIR).agg(F.collect_set(click).alias("clicks"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # the state is read once, however often the replay looks at it
-        own = snapshot.join(batch.select(*PAIR), PAIR, "left_semi")
+        # The state and the snapshot are read once, however often the replay looks at them.
+        batch = batch.repartition(*PAIR).persist()
+        batch.count()  # with its size known, the pairs of a small batch are broadcast and the snapshot stays in place
+        own = snapshot.join(batch.select(*PAIR), PAIR, "left_semi").persist()
         write_batch(lifecycle.replay_updates(own, batch.select(*PAIR, F.inline("clicks"))), f"{out_root}/pair_state", batch_id)
         updates = spark.read.schema(STATE_SCHEMA).parquet(f"{out_root}/pair_state/{BATCH}={batch_id}")
         write_batch(lifecycle.apply_pair_updates(own, updates), f"{out_root}/rows", batch_id)
+        own.unpersist()
         batch.unpersist()
 
     return start(held, checkpoint, trigger, foreach_batch=write, output_mode="update")

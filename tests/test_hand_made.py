@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from datetime import timedelta
 
 import pytest
@@ -55,6 +56,41 @@ def test_full_ranks_shuffle_their_rows_once(spark):
     assert "rangepartitioning(" not in plan and len(by_bucket) <= 3
 
 
+def test_replay_reads_tasks_once_and_merges_repeats_in_place(spark, scratch_dir):
+    stored, log = str(scratch_dir / "tasks"), str(scratch_dir / "clicks")
+    tasks(spark, {}).write.parquet(stored)
+    clicks(spark, (D(2024, 7, 1, 9), "t0", "start")).write.parquet(log)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # with it, the plan shows no reuse before it has run
+    try:
+        updates = lifecycle.replay_updates(spark.read.parquet(stored), spark.read.parquet(log))
+        plan = updates._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum("FileScan" in line and "started_at" in line for line in plan) == 1
+    # Repeats are merged where the clicks lie, not by a shuffle over every column.
+    assert not any(re.search(r"Exchange hashpartitioning\([^)]*received_at", line) for line in plan)
+
+
+def test_replay_of_odd_clicks(spark):
+    """Made-up clicks: repeated, without a time or a name, and of an unknown kind."""
+    log = [
+        (1, 1, D(2024, 7, 1, 9), "t0", "start", D(2024, 7, 1, 9)),
+        (1, 1, D(2024, 7, 1, 9), "t0", "start", D(2024, 7, 1, 9)),
+        (1, 2, None, "t0", "pause", None),
+        (1, 3, D(2024, 7, 1, 10), "t0", "snooze", None),
+        (1, 4, D(2024, 7, 1, 11), "t0", "pause", None),
+        (1, 4, D(2024, 7, 1, 11), "t0", "pause", None),
+        (1, 5, D(2024, 7, 1, 11), None, "complete", None),
+        (None, 6, D(2024, 7, 1, 11), "t0", "complete", None),
+        # A complete without a time comes before all clicks that have one.
+        (1, 7, D(2024, 7, 1, 9), "t1", "start", None),
+        (1, 8, None, "t1", "complete", None),
+    ]
+    replayed = lifecycle.replay_actions(tasks(spark, {}, {}, {}), spark.createDataFrame(log, ACTION_SCHEMA))
+    got = [(r["task"], r["status"], r["logged_hours"], r["completed_at"]) for r in replayed.orderBy("task").collect()]
+    assert got == [("t0", "Hiatus", 2.0, None), ("t1", "Completed", 0.0, None), ("t2", "Not Started", 0.0, None)]
+
+
 def test_intervals_of_any_size(spark):
     done = {"status": "Completed", "completed_at": D(2024, 6, 20)}
     table = tasks(spark, done, done, done)

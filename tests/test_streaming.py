@@ -72,6 +72,21 @@ def test_task_state_survives_restart(spark, data_root, scratch_dir):
         clicks.start_task_state(spark, str(data_root / "sf0.001" / "todo_tasks.parquet"), str(landing), out, ck)
 
 
+def test_task_state_reads_the_snapshot_once_a_batch(spark, data_root, scratch_dir, monkeypatch):
+    base, from_files = data_root / "sf0.001", []
+
+    def write(df, root, batch_id):
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        from_files.append(sum(leaves.apply(k).nodeName().startswith("LogicalRelation") for k in range(leaves.size())))
+        common.write_batch(df, root, batch_id)
+
+    monkeypatch.setattr(clicks, "write_batch", write)
+    args = [str(base / f"{name}.parquet") for name in ("todo_tasks", "task_actions")]
+    common.run_until_done(clicks.start_task_state(spark, *args, str(scratch_dir / "out"), str(scratch_dir / "ck")))
+    # What is kept of the snapshot serves both outputs; the second also reads the first.
+    assert from_files == [0, 1]
+
+
 def test_intake_and_dedup_across_batches_and_restart(spark, data_root, scratch_dir):
     base = data_root / "odd"
     for table, sql, starter, reader in [
