timesheet_corrections: drop settled clicks first and move the log once

Symptom: The query shuffled the whole click log five times to compare published and final timesheets, though most clicks came after a complete or named no active task.
Evidence: The plan dealt the log out once for the final timesheet and, for the published one, merged its repeats by a shuffle over every column and then shuffled it again by name, both with and without late clicks.
Fix: Clicks after a complete that was received on its own day count in no timesheet and are dropped in the join that looks up their task; late clicks are set aside after it instead of before, so that both timesheets read one shuffle of the log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1205 -> 635 s, shuffle 9.94 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 1.70 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 641 -> 512 MB; at 6 GB of input CPU 5540 -> 2301 s, shuffle 60.60 -> 17.02 GB, spill 0.00 -> 0.00 GB, read 13.74 -> 10.20 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 570 -> 772 MB; with hot keys, at 1 GB of input CPU 1200 -> 694 s, shuffle 9.62 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 1.69 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 607 -> 495 MB.

@@ -6,6 +6,9 @@ complete - take one away. Replaying the whole log once per day would cost the
 log's length times its days. Instead, each pair carries one line per day: the
 last click before that day, and whether the task was complete, as known at
 the day's end. Only the day's own clicks are then replayed on top of it.
+
+A complete received on its own day was known to every timesheet from then on,
+so whatever was clicked after it is dropped before anything is replayed.
 """
 
 from __future__ import annotations
@@ -15,27 +18,30 @@ from pyspark.sql import functions as F
 
 from tasklane.functions.order import click_order, day_number
 from tasklane.functions.time import cut_to_seconds, micros_between, milli_hours
-from tasklane.operators.lifecycle import SEEDS_SQL, WORK_SESSIONS_SQL, dedupe_actions, pair_seeds, work_sessions
+from tasklane.operators.lifecycle import SEEDS_SQL, WORK_SESSIONS_SQL, pair_cutoffs, standing_clicks, work_sessions
 from tasklane.schema import ACTIONS, COMPLETE, PAIR, PAUSE, START
 
 
 def published_sessions(tasks: DataFrame, actions: DataFrame) -> DataFrame:
     """Work intervals as known at the end of the day they end on: owner_id, work_date, milli_hours."""
-    day = day_number(F.col("ts"))
-    clicks = (
-        dedupe_actions(actions)
-        .where(F.col("action").isin(*ACTIONS) & F.col("ts").isNotNull())
-        .select(*PAIR, "action_id", "ts", "action", day.alias("day"), day_number(F.col("received_at")).alias("seen"))
-        .join(pair_seeds(tasks), PAIR)
+    seen = day_number(F.col("received_at"))
+    punctual = actions.where(F.col("ts").isNotNull() & (seen <= day_number(F.col("ts"))))
+    # Late clicks and those without a time are left in, though they close no interval here: all
+    # that reads the log, work_sessions too, then starts from the same rows and shares their shuffle.
+    clicks = standing_clicks(actions.where(F.col("action").isin(*ACTIONS)), pair_cutoffs(tasks, punctual)).select(
+        *PAIR, "action_id", "ts", "action", "day", seen.alias("seen"), (seen <= F.col("day")).alias("in_time"),
+        "seed_running", "seed_started_at",
     )
-    in_time = F.col("seen") <= F.col("day")
-    # A click is history from the day after it, or from the day it was received if that is later.
-    history = F.struct(
-        F.greatest(F.col("day") + 1, F.col("seen")).alias("day"),
-        F.struct("ts", "action_id", "action").alias("last"),
-        (F.col("action") == COMPLETE).alias("done"),
+    # A click is history from the day after it, or from the day it was received if that is later; without a time, never.
+    history = F.when(
+        F.col("ts").isNotNull(),
+        F.struct(
+            F.greatest(F.col("day") + 1, F.col("seen")).alias("day"),
+            F.struct("ts", "action_id", "action").alias("last"),
+            (F.col("action") == COMPLETE).alias("done"),
+        ),
     )
-    asked = F.when(in_time, F.struct("day", F.lit(None).alias("last"), F.lit(False).alias("done")))
+    asked = F.when(F.col("in_time"), F.struct("day", F.lit(None).alias("last"), F.lit(False).alias("done")))
     lines = clicks.select(*PAIR, F.explode(F.array_compact(F.array(history, asked))).alias("x"))
     up_to_day = Window.partitionBy(*PAIR).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     known = (
@@ -44,16 +50,17 @@ def published_sessions(tasks: DataFrame, actions: DataFrame) -> DataFrame:
         .select(*PAIR, "day", F.max("last").over(up_to_day).alias("last"), F.max("done").over(up_to_day).alias("done"))
         .where(~F.col("done"))
     )
-    in_day = Window.partitionBy(*PAIR, "day").orderBy(*click_order())
+    in_day = Window.partitionBy(*PAIR, "day", "in_time").orderBy(*click_order())
     earlier = in_day.rowsBetween(Window.unboundedPreceding, -1)
-    replayed = clicks.where(in_time).join(known, [*PAIR, "day"]).select(
+    replayed = clicks.join(known, [*PAIR, "day"]).select(
         "*",
         F.coalesce(F.lag(F.struct("ts", "action_id", "action")).over(in_day), "last").alias("before"),
         F.coalesce(F.max(F.col("action") == COMPLETE).over(earlier), F.lit(False)).alias("over"),
     )
-    timer = F.when(F.col("before").isNull() & F.col("seed_running"), F.col("seed_started_at")).when(
+    running = F.when(F.col("before").isNull() & F.col("seed_running"), F.col("seed_started_at")).when(
         F.col("before.action") == START, cut_to_seconds(F.col("before.ts"))
     )
+    timer = F.when(F.col("in_time"), running)
     return (
         replayed.where(~F.col("over") & F.col("action").isin(PAUSE, COMPLETE))
         .select("owner_id", F.col("ts").cast("date").alias("work_date"), milli_hours(timer, F.col("ts")).alias("milli_hours"))

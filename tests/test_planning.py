@@ -96,6 +96,42 @@ def test_late_clicks_correct_a_timesheet(spark):
     ]
 
 
+def test_corrections_with_odd_clicks(spark):
+    """Made-up clicks: repeated, never received, without a time, and made after a complete."""
+    day, late = D(2024, 6, 1), D(2024, 6, 5)
+    log = [
+        (1, 1, day.replace(hour=9), "t0", "start", day.replace(hour=9)),
+        (1, 1, day.replace(hour=9), "t0", "start", day.replace(hour=9)),
+        (1, 2, day.replace(hour=10), "t0", "pause", None),
+        (1, 3, None, "t1", "complete", day),
+        (1, 4, day.replace(hour=9), "t1", "start", day),
+        (1, 5, day.replace(hour=11), "t1", "pause", day),
+        (1, 6, day.replace(hour=8), "t2", "start", day),
+        (1, 7, day.replace(hour=9), "t2", "complete", day),
+        (1, 8, D(2024, 6, 2, 9), "t2", "start", D(2024, 6, 2)),
+        (1, 9, D(2024, 6, 2, 10), "t2", "pause", D(2024, 6, 2)),
+        (1, 10, D(2024, 6, 1, 8, 30), "t2", "complete", late),
+        (1, 11, D(2024, 6, 3, 9), None, "start", late),
+    ]
+    got = timesheets.timesheet_corrections(tasks(spark, {}, {}, {}), spark.createDataFrame(log, ACTION_SCHEMA)).collect()
+    # Published: two hours of t1 and one of t2. Final: one hour of t0 and half an hour of t2.
+    assert [tuple(r) for r in got] == [(1, day.date(), 3000, 1500)]
+
+
+def test_both_timesheets_share_one_shuffle_of_the_clicks(spark, data_root):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}  # as for large tables
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        found = catalog.run_timesheet_corrections(spark, str(data_root / "sf0.001"))
+        plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    # The other reads of the log only look for each name's first complete.
+    assert sum("FileScan" in line and "received_at" in line and "action#" in line for line in plan) == 2
+
+
 def test_archive_keeps_every_row_once(spark, scratch_dir):
     def done(month, name="a"):
         return {"task": name, "status": "Completed", "completed_at": D(2024, month, 5)}
