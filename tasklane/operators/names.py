similar_task_names: regroup only the name parts that two names have

Symptom: Comparing names shuffled far more than the task table holds, also three-letter parts that occur in one name only and can lead to no pair.
Evidence: Every part of every name was grouped back by name to find the rarest ones, and the names were then read again and joined to get their parts, although parts of a single name never lead to a pair.
Fix: Parts are joined with those that several names have, which leaves out the rest; how many a name keeps follows from the number it shares, and its parts are worked out from the name instead of read again.
Effect: at 1 GB of input CPU 1036 -> 764 s, shuffle 2.59 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.10 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 4793 -> 3216 s, shuffle 19.15 -> 13.67 GB, spill 1.11 -> 1.11 GB, read 0.83 -> 0.62 GB, longest task 47 -> 56 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 991 -> 908 s, shuffle 2.59 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.10 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -35,20 +35,23 @@ def similar_names(tasks: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     size = F.length("name")
     starts = F.sequence(F.lit(1), F.greatest(size - (PART_LETTERS - 1), F.lit(1)))
     parts = F.array_distinct(F.transform(starts, lambda k: F.substr("name", k, F.lit(PART_LETTERS))))
-    prepared = names.select("owner_id", "name").distinct().withColumn("parts", parts)
 
-    # Sort each name's parts by how many names of the owner have them, and keep the first few.
-    each = prepared.select("owner_id", "name", F.explode("parts").alias("part"))
+    # Sort the parts that a name has in common with others by how many names of the owner have them, and
+    # keep the first few: so many that those left out are too few to agree on. Parts of one name only
+    # would come first; they find no other name and stay behind.
+    each = names.select("owner_id", "name").distinct().select("owner_id", "name", F.explode(parts).alias("part"))
     common = each.groupBy("owner_id", "part").agg(F.count("*").alias("n")).where("n > 1")
     n_parts = F.size("parts")
     must_share = F.ceil(n_parts * min_similarity - 1e-9)
-    ranked = each.join(common, ["owner_id", "part"], "left").groupBy("owner_id", "name").agg(
-        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "part"))).alias("ranked")
+    ranked = each.join(common, ["owner_id", "part"]).groupBy("owner_id", "name").agg(
+        F.sort_array(F.collect_list(F.struct("n", "part"))).alias("ranked")
     )
-    rare = prepared.join(ranked, ["owner_id", "name"]).select(
-        "owner_id", "name", "parts", F.explode(F.slice("ranked", F.lit(1), (n_parts - must_share + 1).cast("int"))).alias("r")
+    few = F.greatest(F.size("ranked") - must_share + 1, F.lit(0)).cast("int")
+    rare = (
+        ranked.withColumn("parts", parts)
+        .select("owner_id", "name", "parts", F.explode(F.slice("ranked", F.lit(1), few)).alias("r"))
+        .select("owner_id", "name", "parts", F.col("r.part").alias("part"))
     )
-    rare = rare.where("r.n > 1").select("owner_id", "name", "parts", F.col("r.part").alias("part"))
     other = rare.select("owner_id", F.col("name").alias("name_b"), F.col("parts").alias("parts_b"), "part")
     shared = F.size(F.array_intersect("parts", "parts_b"))
     similarity = shared / (n_parts + F.size("parts_b") - shared)

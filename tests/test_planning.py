@@ -152,7 +152,7 @@ def test_archive_keeps_every_row_once(spark, scratch_dir):
         jobs.archive_tasks_job(spark, old, store, old, *args)
 
 
-def _alike(stored):
+def _alike(stored, least=0.8):
     """Every two names of an owner compared."""
 
     def parts(name):
@@ -162,11 +162,19 @@ def _alike(stored):
     found = {}
     for (owner, a), (other, b) in combinations(sorted(stored), 2):
         x, y = parts(a), parts(b)
-        if owner == other and x and y and len(x & y) / len(x | y) >= 0.8:
+        if owner == other and x and y and len(x & y) / len(x | y) >= least:
             found[owner, a, b] = len(x & y) / len(x | y)
     return found
 
 
+def test_similar_names_move_only_parts_that_two_names_have(spark):
+    table = tasks(spark, *({"owner_id": owner, "task": name} for owner in (1, None) for name in ("Pay rent", "pay  rent", "Pay rent", "x")))
+    found = names.similar_names(table)
+    assert "LeftOuter" not in found._jdf.queryExecution().optimizedPlan().toString()
+    # Tasks without an owner have no names to agree with.
+    assert [tuple(r) for r in found.collect()] == [(1, "Pay rent", "pay  rent", 1.0)]
+
+
 def test_similar_names_match_every_comparison(spark, data_root):
     rng = random.Random(6)
     base = ["Water the plants in the kitchen", "Pay rent", "Café bill", "ab", "a", "日本語の勉強", "Call the plumber about the sink"]
@@ -174,6 +182,9 @@ def test_similar_names_match_every_comparison(spark, data_root):
     made |= {(1, " pay  RENT"), (1, "PAY RENT"), (1, "Cafe\u0301 bill"), (1, ""), (1, " "), (1, "A"), (2, "aaaaaaa"), (2, "aaaaa")}
     table = tasks(spark, *({"owner_id": owner, "task": name} for owner, name in made))
     stored = spark.read.parquet(str(data_root / "sf0.001" / "todo_tasks.parquet"))
+    for least in (0.3, 1.0):
+        got = {tuple(r)[:3]: r["similarity"] for r in names.similar_names(table, least).collect()}
+        assert got == _alike(made, least)
     for rows in (table, stored):
         want = _alike({(r["owner_id"], r["task"]) for r in rows.select("owner_id", "task").distinct().collect()})
         got = names.similar_names(rows).collect()
